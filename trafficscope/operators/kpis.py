@@ -162,8 +162,7 @@ def country_kpi_trends(log: DataFrame, as_of: datetime, time_range: str = "7d")
 
 # --- alerts and signals ------------------------------------------------------------------
 
-def _alert_rules(bot: Column, conversion: Column, lead: Column):
-    """(metric, severity, threshold, value, message) per rule; severity null = not firing."""
+def _rules(bot: Column, conversion: Column, lead: Column):
     return [
         ("bot_percentage",
          F.when(bot >= 60, "critical").when(bot >= 45, "warning"),
@@ -176,17 +175,31 @@ def _alert_rules(bot: Column, conversion: Column, lead: Column):
     ]
 
 
-def _rule_inputs(kpis: DataFrame):
-    return (F.coalesce(F.col("bot_percentage"), F.lit(0.0)),
-            F.coalesce(F.col("conversion_rate"), F.lit(0.0)),
-            F.coalesce(F.col("avg_lead_score"), F.lit(0.0)))
+def alert_rules():
+    """(metric, severity, threshold, value, message) per rule over a KPI row.
+
+    ``severity`` is null when the rule does not fire. Bot share >= 60 is critical, else
+    >= 45 a warning; conversion rate < 5 and mean lead score < 40 are warnings. A null
+    mean lead score reads as 0.
+    """
+    return _rules(F.coalesce(F.col("bot_percentage"), F.lit(0.0)),
+                  F.coalesce(F.col("conversion_rate"), F.lit(0.0)),
+                  F.coalesce(F.col("avg_lead_score"), F.lit(0.0)))
+
+
+def alert_count_columns() -> list[Column]:
+    """``critical_count`` and ``warning_count`` of a KPI row."""
+    rules = alert_rules()
+    critical = sum((F.when(sev == "critical", 1).otherwise(0) for _, sev, _, _, _ in rules), F.lit(0))
+    warning = sum((F.when(sev == "warning", 1).otherwise(0) for _, sev, _, _, _ in rules), F.lit(0))
+    return [critical.cast("long").alias("critical_count"), warning.cast("long").alias("warning_count")]
 
 
 def kpi_alerts(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Zero to three alert rows per KPI row: bot share, conversion rate, mean lead score."""
     by = list(by)
     entries = []
-    for metric, severity, threshold, value, text in _alert_rules(*_rule_inputs(kpis)):
+    for metric, severity, threshold, value, text in alert_rules():
         entry = F.struct(F.lit(metric).alias("metric"), severity.alias("severity"),
                          value.cast("double").alias("value"), threshold.cast("double").alias("threshold"),
                          F.format_string(text, value, threshold).alias("message"))
@@ -197,12 +210,7 @@ def kpi_alerts(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
 
 def alert_counts(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Critical alerts and warnings per KPI row (zeros kept)."""
-    by = list(by)
-    rules = _alert_rules(*_rule_inputs(kpis))
-    critical = sum((F.when(sev == "critical", 1).otherwise(0) for _, sev, _, _, _ in rules), F.lit(0))
-    warning = sum((F.when(sev == "warning", 1).otherwise(0) for _, sev, _, _, _ in rules), F.lit(0))
-    return kpis.select(*by, critical.cast("long").alias("critical_count"),
-                       warning.cast("long").alias("warning_count"))
+    return kpis.select(*list(by), *alert_count_columns())
 
 
 def kpi_signals(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:

@@ -324,3 +324,30 @@ SELECT count(country) AS total_traffic,
        count(DISTINCT CASE WHEN {HAS_COUNTRY} AND country = 'Namibia' THEN country END) AS market_count
 FROM traffic_log
 """
+
+_NAN_FREE = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+INGEST_TRAFFIC_LOG_SQL = f"""
+SELECT row_seq, log_id, ts, ip_address, country, campaign_source, {LABEL} AS traffic_type, conversion_flag,
+       {_NAN_FREE.format(c='lead_score')}, pages_viewed, {_NAN_FREE.format(c='time_on_site')},
+       {_NAN_FREE.format(c='engagement_score')}, {_NAN_FREE.format(c='bot_score')},
+       CAST(requests_per_ip AS DOUBLE) AS requests_per_ip, requests_per_session, hour_of_day, is_weekend,
+       is_business_hours, {_NAN_FREE.format(c='seconds_since_last_request')},
+       {_NAN_FREE.format(c='avg_time_per_page')}, is_bounce, CAST(error_count AS DOUBLE) AS error_count,
+       CAST(bot_indicator_user_agent AS DOUBLE) AS bot_indicator_user_agent,
+       CAST(bot_indicator_high_freq AS DOUBLE) AS bot_indicator_high_freq,
+       CAST(bot_indicator_fast_requests AS DOUBLE) AS bot_indicator_fast_requests,
+       session_id, user_agent, device_type
+FROM traffic_log
+"""
+
+DATASET_PROFILE_SQL = """
+SELECT count(*) AS records_count, CAST(28 AS INTEGER) AS column_count,
+       ['row_seq', 'log_id', 'ts', 'ip_address', 'country', 'campaign_source', 'traffic_type',
+        'conversion_flag', 'lead_score', 'pages_viewed', 'time_on_site', 'engagement_score', 'bot_score',
+        'requests_per_ip', 'requests_per_session', 'hour_of_day', 'is_weekend', 'is_business_hours',
+        'seconds_since_last_request', 'avg_time_per_page', 'is_bounce', 'error_count',
+        'bot_indicator_user_agent', 'bot_indicator_high_freq', 'bot_indicator_fast_requests',
+        'session_id', 'user_agent', 'device_type'] AS columns
+FROM traffic_log
+"""
