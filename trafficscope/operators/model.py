@@ -18,15 +18,31 @@ from ..functions.numeric import num_of
 from ..functions.text import strip_ws
 from ..sources.schema import MODEL_FEATURES, TRAFFIC_CLASSES
 
-# Decimal number text (white space around it allowed), and the special float words.
-_DECIMAL = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-_SPECIAL = r"(?i)^\s*[+-]?(inf|infinity|nan)\s*$"
 # A JSON number too large for a double is re-serialised as one of these quoted words.
-_OVERFLOW = r'^"(-?Infinity|NaN)"$'
+_OVERFLOW = ['"Infinity"', '"-Infinity"', '"NaN"']
 
 ERROR_CODES = ["invalid_body", "missing", "not_numeric", "not_finite"]
 
 
+def _unquote_overflow(text: Column) -> Column:
+    return F.when(text.isin(*_OVERFLOW), F.translate(text, '"', "")).otherwise(text)
+
+
+def _status(text: Column) -> Column:
+    """0 valid, 1 missing, 2 not a decimal number, 3 NaN or infinite.
+
+    Spark's cast accepts what a decimal number or ``inf`` / ``nan`` looks like, plus a few
+    Java spellings (``1d``, ``2f``, hex floats) that are rejected here.
+    """
+    value = text.try_cast("double")
+    t = F.lower(F.trim(text))
+    java_only = t.endswith("d") | (t.endswith("f") & ~t.endswith("inf")) | t.contains("x")
+    return (F.when(text.isNull(), 1)
+            .when(value.isNull() | java_only, 2)
+            .when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), 3)
+            .otherwise(0))
+
+
 # --- validation --------------------------------------------------------------------------
 
 def validate_features(requests: DataFrame, body_col: str = "body") -> DataFrame:
@@ -41,38 +57,36 @@ def validate_features(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """
     body = F.col(body_col)
     schema = "struct<" + ",".join(f"`{f}`:string" for f in MODEL_FEATURES) + ">"
-    parsed = F.from_json(body, schema)
     trimmed = F.trim(body)
-    parseable = F.get_json_object(body, "$").isNotNull() & (trimmed != F.lit("null"))
-    is_object = trimmed.startswith("{")
-    rows = requests.withColumn("_doc", parsed)
-
-    raw = {f: F.regexp_replace(F.col("_doc")[f], _OVERFLOW, "$1") for f in MODEL_FEATURES}
-    missing = {f: (~is_object) | raw[f].isNull() for f in MODEL_FEATURES}
-    value = {f: raw[f].try_cast("double") for f in MODEL_FEATURES}
-    numeric = {f: (raw[f].rlike(_DECIMAL) | raw[f].rlike(_SPECIAL)) & value[f].isNotNull()
-               for f in MODEL_FEATURES}
-    finite = {f: ~F.isnan(value[f]) & (F.abs(value[f]) != F.lit(float("inf"))) for f in MODEL_FEATURES}
-
-    def names(cond: dict) -> Column:
-        return F.array_compact(F.array(*[F.when(cond[f], F.lit(f)) for f in MODEL_FEATURES]))
-
-    missing_names = names(missing)
-    not_numeric_names = names({f: ~missing[f] & ~numeric[f] for f in MODEL_FEATURES})
-    not_finite_names = names({f: ~missing[f] & numeric[f] & ~finite[f] for f in MODEL_FEATURES})
-    valid_body = F.coalesce(parseable, F.lit(False))
-    error = (F.when(~valid_body, "invalid_body")
-             .when(F.size(missing_names) > 0, "missing")
-             .when(F.size(not_numeric_names) > 0, "not_numeric")
-             .when(F.size(not_finite_names) > 0, "not_finite"))
-    empty = F.array().cast("array<string>")
-    bad = (F.when(~valid_body, empty).when(F.size(missing_names) > 0, missing_names)
-           .when(F.size(not_numeric_names) > 0, not_numeric_names)
-           .when(F.size(not_finite_names) > 0, not_finite_names).otherwise(empty))
-    features = F.when(error.isNull(), F.array(*[value[f] for f in MODEL_FEATURES]))
+    valid_body = F.coalesce(F.get_json_object(body, "$").isNotNull() & (trimmed != F.lit("null")), F.lit(False))
+    is_object = F.coalesce(trimmed.startswith("{"), F.lit(False))
+    # one text value per feature, in order; a non-object body has none of them
+    raw = F.when(is_object, F.array(*[_unquote_overflow(F.col("_doc")[f]) for f in MODEL_FEATURES])) \
+        .otherwise(F.array_repeat(F.lit(None).cast("string"), len(MODEL_FEATURES)))
+    # per feature: (status, value) with status 0 ok, 1 missing, 2 not numeric, 3 not finite
+    checked = F.transform(raw, lambda x: F.struct(_status(x).alias("status"), x.try_cast("double").alias("value")))
+    # intermediate columns keep each parse and check to one evaluation per row
+    rows = (requests.withColumn("_doc", F.from_json(body, schema))
+            .withColumn("_valid", valid_body)
+            .withColumn("_checked", checked))
+    status = F.transform(F.col("_checked"), lambda c: c["status"])
+    rows = rows.withColumn("_first", F.array_min(F.filter(status, lambda code: code > 0)))
+    first_failure, valid = F.col("_first"), F.col("_valid")
+    names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
+    failing = F.transform(F.arrays_zip(names.alias("n"), status.alias("s")),
+                          lambda z: F.when(z["s"] == first_failure, z["n"]))
+    error = F.when(~valid, F.lit("invalid_body"))
+    for code, name in enumerate(ERROR_CODES[1:], start=1):
+        error = error.when(first_failure == code, F.lit(name))
+    bad = F.when(~valid | first_failure.isNull(), F.array().cast("array<string>")) \
+        .otherwise(F.array_compact(failing))
+    features = F.when(valid & first_failure.isNull(), F.transform(F.col("_checked"), lambda c: c["value"]))
     keep = [c for c in requests.columns if c != body_col]
-    return rows.select(*keep, error.alias("error_code"), bad.alias("bad_features"),
-                       features.alias("features"))
+    # The verdict comes out of a one-element generator: a later filter on it (valid vs
+    # quarantined) then stays above the checks instead of being pushed below them, where
+    # it would repeat the JSON parse once per feature reference.
+    verdict = F.struct(error.alias("error_code"), bad.alias("bad_features"), features.alias("features"))
+    return rows.select(*keep, F.inline(F.array(verdict)))
 
 
 def features_to_columns(df: DataFrame, features_col: str = "features") -> DataFrame:
@@ -124,18 +138,26 @@ def split_column(seed: int = 42, test_percent: int = 20, key: str = "log_id") ->
     return F.when(bucket < test_percent, "test").otherwise("train")
 
 
-def classifier_pipeline(seed: int = 42, num_trees: int = 40, max_depth: int = 10) -> Pipeline:
+def classifier_pipeline(seed: int = 42, num_trees: int = 30, max_depth: int = 8) -> Pipeline:
     forest = RandomForestClassifier(featuresCol="_scaled", labelCol="label", predictionCol="_pred_index",
                                     probabilityCol="_probability", rawPredictionCol="_raw",
                                     numTrees=num_trees, maxDepth=max_depth, seed=seed)
     return Pipeline(stages=[feature_assembler(), feature_scaler(), forest])
 
 
-def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 10
+def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 30, max_depth: int = 8
                      ) -> tuple[PipelineModel, DataFrame]:
-    """Fit scaler and forest on the training split; return the model and split-labelled rows."""
+    """Fit scaler and forest on the training split; return the model and split-labelled rows.
+
+    The forest makes one pass over its input per tree level, so an input read as fewer
+    partitions than the cluster has cores is spread out first.
+    """
     rows = log_features(labelled_rows(log)).withColumn("split", split_column(seed))
-    model = classifier_pipeline(seed, num_trees, max_depth).fit(rows.where(F.col("split") == "train"))
+    train = rows.where(F.col("split") == "train")
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
+    model = classifier_pipeline(seed, num_trees, max_depth).fit(train)
     return model, rows
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
-from ..sources.requests import distinct_requests
 
 # User-agent substrings that mark automated clients, matched without regard to case.
 AUTOMATED_AGENT_MARKERS = ["bot", "crawl", "spider", "scrapy", "curl", "python-requests",
@@ -36,26 +35,30 @@ def agent_pattern(markers: list[str] | None = None) -> str:
     return "(?i)(" + "|".join(re.escape(m) for m in (markers or AUTOMATED_AGENT_MARKERS)) + ")"
 
 
-def addressed_requests(requests: DataFrame) -> DataFrame:
-    """Distinct requests that carry an address (addresses compared as exact text)."""
-    return distinct_requests(requests).where(F.col("ip_address").isNotNull())
-
-
 def _micros(c: Column) -> Column:
     return F.unix_micros(c)
 
 
 def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, columns: list[str] | None = None) -> DataFrame:
     """Distinct addressed requests with their position in the address's history.
 
-    Adds ``requests_per_ip``, ``prev_ts`` (null for the first request), ``gap_seconds``,
+    Keeps ``columns`` of the input (all by default) besides id, time and address. Adds
+    ``requests_per_ip``, ``prev_ts`` (null for the first request), ``gap_seconds``,
     ``session_no`` (a new session starts when the gap exceeds ``gap_seconds``) and
     ``request_no`` (position in the session). Order is ``(ts, request_id)``.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
-    rows = addressed_requests(requests).withColumn(
-        "_bucket", F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)))
+    addressed = requests.where(F.col("ip_address").isNotNull())
+    if columns is not None:
+        keep = ["request_id", "ts", "ip_address"]
+        addressed = addressed.select(*keep, *[c for c in columns if c not in keep])
+    # One shuffle on (address, bucket) serves the de-duplication (copies are identical
+    # rows, so they meet in the same bucket), the windows and the summary aggregation.
+    rows = (addressed.withColumn("_bucket", F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)))
+            .repartition("ip_address", "_bucket")
+            .distinct())
+    kept = [c for c in rows.columns if c != "_bucket"]
     in_bucket = Window.partitionBy("ip_address", "_bucket").orderBy("ts", "request_id")
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lag_ts = F.lag("ts").over(in_bucket)
@@ -98,7 +101,7 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
                  .when(F.col("_first_start"), F.col("_rows_before") + F.lit(1))
                  .otherwise(F.col("_carry_start")))
     out = joined.select(
-        *[c for c in requests.columns],
+        *kept,
         "requests_per_ip",
         prev_ts.alias("prev_ts"),
         ((_micros(F.col("ts")) - _micros(prev_ts)) / F.lit(1_000_000.0)).alias("gap_seconds"),
@@ -111,7 +114,7 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
 
 def request_velocity(requests: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per request: the address's distinct request count and seconds since its previous request."""
-    rows = ordered_requests(requests, bucket_seconds=bucket_seconds)
+    rows = ordered_requests(requests, bucket_seconds=bucket_seconds, columns=[])
     return rows.select("request_id", "ip_address", "ts", "requests_per_ip",
                        F.col("gap_seconds").alias("seconds_since_last_request"))
 
@@ -122,7 +125,7 @@ def sessionize_requests(requests: DataFrame, gap_seconds: float = 1800.0,
 
     A gap of more than ``gap_seconds`` starts a new session; exactly the limit continues it.
     """
-    rows = ordered_requests(requests, gap_seconds, bucket_seconds)
+    rows = ordered_requests(requests, gap_seconds, bucket_seconds, columns=[])
     return rows.select("request_id", "ip_address", "ts", "session_no", "request_no")
 
 
@@ -152,7 +155,7 @@ def bot_indicators(requests: DataFrame, max_requests: int = 100, min_gap: float
                    markers: list[str] | None = None,
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Automated agent, high-volume address and fast repeat request flags per request."""
-    rows = ordered_requests(requests, bucket_seconds=bucket_seconds)
+    rows = ordered_requests(requests, bucket_seconds=bucket_seconds, columns=["user_agent"])
     return rows.select("request_id", *indicator_columns(max_requests, min_gap, markers))
 
 
@@ -164,7 +167,8 @@ def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_reque
     One aggregation over sessionized requests; it merges partially in every task, so a
     month-long crawler session is reduced before it is shuffled.
     """
-    rows = ordered_requests(requests, gap_seconds, bucket_seconds).select(
+    rows = ordered_requests(requests, gap_seconds, bucket_seconds,
+                            columns=["path", "status", "user_agent"]).select(
         "ip_address", "session_no", "request_no", "ts", "path", "status", "requests_per_ip", "gap_seconds",
         *indicator_columns(max_requests, min_gap, markers))
     sessions = rows.groupBy("ip_address", "session_no").agg(

@@ -32,18 +32,27 @@ def scale_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.scale_features(load_traffic_log(spark, data_dir)).select("row_seq", "scaled")
 
 
+# Models loaded in this process, by storage path; replaced whenever a model is saved.
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def _train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     model, rows = m.train_classifier(load_traffic_log(spark, data_dir))
-    m.save_model(model, model_path(spark, data_dir))
+    path = model_path(spark, data_dir)
+    m.save_model(model, path)
+    _LOADED[path] = model
     return model, rows
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved classifier of ``data_dir``, trained and saved first if there is none."""
-    try:
-        return m.load_model(model_path(spark, data_dir))
-    except Exception:  # no saved model yet
-        return _train_and_save(spark, data_dir)[0]
+    """The saved classifier of ``data_dir`` (loaded once per process), trained first if none."""
+    path = model_path(spark, data_dir)
+    if path not in _LOADED:
+        try:
+            _LOADED[path] = m.load_model(path)
+        except Exception:  # no saved model yet
+            return _train_and_save(spark, data_dir)[0]
+    return _LOADED[path]
 
 
 def train_traffic_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,16 @@ def read_web_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return read_table(spark, path, WEB_REQUESTS_SCHEMA, fmt, aliases=aliases)
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``.
+def distinct_requests(requests: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``request_id``, keeping ``columns`` (all by default, id always).
 
-    A line delivered twice repeats its id and every column, so keeping any copy is exact.
-    ``dropDuplicates`` merges copies map-side before the shuffle on the id.
+    A line delivered twice repeats its id and every column, so the distinct rows of any
+    column set that includes the id are exactly one row per request. ``distinct`` runs as
+    a hash aggregation merged map-side; keeping only the needed columns narrows it.
     """
-    return requests.dropDuplicates(["request_id"])
+    if columns is not None:
+        requests = requests.select("request_id", *[c for c in columns if c != "request_id"])
+    return requests.distinct()
 
 
 def ingest_web_requests(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
