@@ -29,7 +29,7 @@ def _utc(instant: datetime) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
-def _ts_literal(instant: datetime):
+def ts_literal(instant: datetime):
     """A timestamp literal for an instant, independent of the session time zone."""
     micros = int(round(_utc(instant).timestamp() * 1_000_000))
     return F.timestamp_micros(F.lit(micros))
@@ -63,7 +63,7 @@ def time_window(time_range: str, as_of: datetime, periods_back: int = 0):
 
 def filter_between(log: DataFrame, start: datetime, end: datetime, ts_col: str = "ts") -> DataFrame:
     """Rows with ``start <= ts < end``; the bounds are literals, so Parquet can skip row groups."""
-    return log.where((F.col(ts_col) >= _ts_literal(start)) & (F.col(ts_col) < _ts_literal(end)))
+    return log.where((F.col(ts_col) >= ts_literal(start)) & (F.col(ts_col) < ts_literal(end)))
 
 
 def filter_time_range(log: DataFrame, time_range: str, as_of: datetime, ts_col: str = "ts") -> DataFrame:

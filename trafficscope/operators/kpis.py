@@ -17,24 +17,29 @@ from ..functions.calendar import utc_day
 from ..functions.numeric import col_or_null, nan_to_null, pct, r1
 from ..functions.rules import kpi_signal
 from ..functions.text import has_text, traffic_label
-from .filters import filter_between, time_window
+from .filters import filter_between, time_window, ts_literal
 
 KPI_METRICS = ["total_requests", "bot_percentage", "conversion_rate", "avg_lead_score", "high_value_count"]
 RATE_METRICS = ["bot_percentage", "conversion_rate", "avg_lead_score"]
 
 
-def kpi_partials(log: DataFrame) -> list[Column]:
-    """Additive aggregates behind a KPI block (all merge map-side before any shuffle)."""
+def kpi_partials(log: DataFrame, where: Column | None = None, suffix: str = "") -> list[Column]:
+    """Additive aggregates behind a KPI block (all merge map-side before any shuffle).
+
+    With ``where``, only rows meeting it count, so several periods can be aggregated in
+    one pass; ``suffix`` tells their columns apart.
+    """
     label = traffic_label(col_or_null(log, "traffic_type", "string"))
     flag = col_or_null(log, "conversion_flag", "string")
     lead = nan_to_null(col_or_null(log, "lead_score"))
+    inside = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     return [
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(label == F.lit("Bot")).alias("_bots"),
-        F.count_if(flag == F.lit("yes")).alias("_conversions"),
-        F.sum(lead).alias("_lead_sum"),
-        F.count(lead).alias("_lead_n"),
-        F.count_if(label == F.lit("High-Value")).alias("_high_value"),
+        F.count_if(inside).alias(f"_rows{suffix}"),
+        F.count_if(inside & (label == F.lit("Bot"))).alias(f"_bots{suffix}"),
+        F.count_if(inside & (flag == F.lit("yes"))).alias(f"_conversions{suffix}"),
+        F.sum(F.when(inside, lead)).alias(f"_lead_sum{suffix}"),
+        F.count(F.when(inside, lead)).alias(f"_lead_n{suffix}"),
+        F.count_if(inside & (label == F.lit("High-Value"))).alias(f"_high_value{suffix}"),
     ]
 
 
@@ -50,10 +55,15 @@ def kpi_block(rows: Column, bots: Column, conversions: Column, lead_sum: Column,
     ]
 
 
+def block_of(suffix: str = "") -> list[Column]:
+    """KPI columns from the partial aggregates named with ``suffix``."""
+    return kpi_block(*[F.col(f"_{name}{suffix}") for name in
+                       ("rows", "bots", "conversions", "lead_sum", "lead_n", "high_value")])
+
+
 def finish_kpis(partials: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Turn a frame of partial aggregates into KPI columns, keeping ``by``."""
-    return partials.select(*by, *kpi_block(F.col("_rows"), F.col("_bots"), F.col("_conversions"),
-                                           F.col("_lead_sum"), F.col("_lead_n"), F.col("_high_value")))
+    return partials.select(*by, *block_of())
 
 
 def summary_kpis(log: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
@@ -136,28 +146,59 @@ def kpi_trends(current: DataFrame, previous: DataFrame, by: list[str] | tuple =
                          *trend_columns(F.col("metric"), F.col("current"), F.col("previous")))
 
 
+def period_comparison(log: DataFrame, time_range: str, as_of: datetime, by: list[str] | tuple = (),
+                      fill_missing: bool = False) -> DataFrame:
+    """KPIs of a trailing range and of the range before it, compared in one pass.
+
+    Rows of both ranges are read once (the time bounds reach the scan) and aggregated
+    with conditional counts per period, so there is no second aggregation and no join.
+    ``all`` compares the whole log with an empty previous period. With ``fill_missing``
+    a period without rows, or a null mean lead score, counts as 0.
+    """
+    by = list(by)
+    current_range = time_window(time_range, as_of)
+    if current_range is None:
+        rows, is_current = log, F.lit(True)
+    else:
+        previous_range = time_window(time_range, as_of, periods_back=1)
+        rows = filter_between(log, previous_range[0], current_range[1])
+        is_current = F.col("ts") >= ts_literal(current_range[0])
+    return _compare(rows, is_current, by, fill_missing)
+
+
+def _compare(rows: DataFrame, is_current: Column, by: list[str], fill_missing: bool) -> DataFrame:
+    parts = kpi_partials(rows, is_current, "_cur") + kpi_partials(rows, ~is_current, "_prev")
+    agg = rows.groupBy(*by).agg(*parts) if by else rows.agg(*parts)
+    cur = dict(zip(KPI_METRICS, block_of("_cur")))
+    prev = dict(zip(KPI_METRICS, block_of("_prev")))
+    pairs = []
+    for metric in KPI_METRICS:
+        c, p = cur[metric].cast("double"), prev[metric].cast("double")
+        if fill_missing:
+            c, p = F.coalesce(c, F.lit(0.0)), F.coalesce(p, F.lit(0.0))
+        pairs.append(F.struct(F.lit(metric).alias("metric"), c.alias("current"), p.alias("previous")))
+    long = agg.select(*by, F.inline(F.array(*pairs)))
+    return long.select(*by, "metric", "current", "previous",
+                       *trend_columns(F.col("metric"), F.col("current"), F.col("previous")))
+
+
 def dashboard_summary(log: DataFrame, time_range: str, as_of: datetime) -> DataFrame:
     """Main dashboard: the five KPIs for a trailing range against the range before it.
 
     One row per metric with current and previous values, change, percent, direction,
-    favourable and a status signal (counts carry no signal). ``all`` compares the whole
-    log with an empty previous period.
+    favourable and a status signal (counts carry no signal).
     """
-    window = time_window(time_range, as_of)
-    if window is None:
-        current_rows, previous_rows = log, log.where(F.lit(False))
-    else:
-        current_rows = filter_between(log, *window)
-        previous_rows = filter_between(log, *time_window(time_range, as_of, periods_back=1))
-    trends = kpi_trends(summary_kpis(current_rows), summary_kpis(previous_rows))
+    trends = period_comparison(log, time_range, as_of)
     return trends.withColumn("signal", kpi_signal(F.col("metric"), F.col("current")))
 
 
 def country_kpi_trends(log: DataFrame, as_of: datetime, time_range: str = "7d") -> DataFrame:
-    """Change of each KPI per country between the trailing span and the one before it."""
-    current = country_kpis(filter_between(log, *time_window(time_range, as_of)))
-    previous = country_kpis(filter_between(log, *time_window(time_range, as_of, periods_back=1)))
-    return kpi_trends(current, previous, by=["country"], fill_missing=True).drop("favourable")
+    """Change of each KPI per country between the trailing span and the one before it.
+
+    One row per country with rows in either span and metric; an empty span reads 0.
+    """
+    return period_comparison(country_groups(log), time_range, as_of, by=["country"],
+                             fill_missing=True).drop("favourable")
 
 
 # --- alerts and signals ------------------------------------------------------------------

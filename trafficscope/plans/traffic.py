@@ -351,3 +351,44 @@ SELECT count(*) AS records_count, CAST(28 AS INTEGER) AS column_count,
         'session_id', 'user_agent', 'device_type'] AS columns
 FROM traffic_log
 """
+
+_METRIC_PAIRS = " UNION ALL ".join(
+    f"SELECT {{key}}'{m}' AS metric, CAST(c.{m} AS DOUBLE) AS current, CAST(p.{m} AS DOUBLE) AS previous FROM {{src}}"
+    for m in kpis.KPI_METRICS)
+
+_TREND = """
+  CASE WHEN previous IS NULL OR previous = 0 THEN 0.0 ELSE coalesce(current, 0.0) - previous END AS change,
+  CASE WHEN previous IS NULL OR previous = 0 THEN 0.0
+       ELSE (coalesce(current, 0.0) - previous) / previous * 100.0 END AS percent"""
+
+_DIRECTION = "CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down' ELSE 'neutral' END"
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH c AS (SELECT {kpi_select()} FROM traffic_log WHERE {_WEEK}),
+p AS (SELECT {kpi_select()} FROM traffic_log WHERE {_WEEK_BEFORE}),
+pairs AS ({_METRIC_PAIRS.format(key='', src='c, p')}),
+t AS (SELECT metric, current, previous, {_TREND} FROM pairs),
+d AS (SELECT *, {_DIRECTION} AS direction FROM t)
+SELECT metric, current, previous, change, percent, direction,
+  CASE WHEN direction = 'neutral' THEN NULL WHEN metric = 'bot_percentage' THEN direction = 'down'
+       ELSE direction = 'up' END AS favourable,
+  CASE WHEN metric = 'bot_percentage' THEN
+         CASE WHEN coalesce(current, 0) >= 60 THEN 'CRITICAL' WHEN coalesce(current, 0) >= 45 THEN 'WARNING' ELSE 'GOOD' END
+       WHEN metric = 'conversion_rate' THEN
+         CASE WHEN coalesce(current, 0) <= 3 THEN 'LOW' WHEN coalesce(current, 0) <= 5 THEN 'FAIR' ELSE 'GOOD' END
+       WHEN metric = 'avg_lead_score' THEN
+         CASE WHEN coalesce(current, 0) <= 30 THEN 'LOW' WHEN coalesce(current, 0) <= 40 THEN 'FAIR' ELSE 'GOOD' END
+  END AS signal
+FROM d
+"""
+
+COUNTRY_KPI_TRENDS_SQL = f"""
+WITH c AS (SELECT country, {kpi_select()} FROM traffic_log WHERE {HAS_COUNTRY} AND {_WEEK} GROUP BY country),
+p AS (SELECT country, {kpi_select()} FROM traffic_log WHERE {HAS_COUNTRY} AND {_WEEK_BEFORE} GROUP BY country),
+pairs AS ({" UNION ALL ".join(
+    f"SELECT country, '{m}' AS metric, coalesce(CAST(c.{m} AS DOUBLE), 0.0) AS current, "
+    f"coalesce(CAST(p.{m} AS DOUBLE), 0.0) AS previous FROM c FULL OUTER JOIN p USING (country)"
+    for m in kpis.KPI_METRICS)}),
+t AS (SELECT country, metric, current, previous, {_TREND} FROM pairs)
+SELECT country, metric, current, previous, change, percent, {_DIRECTION} AS direction FROM t
+"""
