@@ -55,8 +55,12 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
         addressed = addressed.select(*keep, *[c for c in columns if c not in keep])
     # One shuffle on (address, bucket) serves the de-duplication (copies are identical
     # rows, so they meet in the same bucket), the windows and the summary aggregation.
-    rows = (addressed.withColumn("_bucket", F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)))
-            .repartition("ip_address", "_bucket")
+    # Its width is fixed to the session's shuffle partitions: the per-row window work is
+    # CPU-heavy for its size, so adaptive coalescing into a few large tasks would idle cores.
+    width = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.coalesce(F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)), F.lit(-1))
+    rows = (addressed.withColumn("_bucket", bucket)
+            .repartition(width, "ip_address", "_bucket")
             .distinct())
     kept = [c for c in rows.columns if c != "_bucket"]
     in_bucket = Window.partitionBy("ip_address", "_bucket").orderBy("ts", "request_id")
@@ -94,7 +98,9 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
     carried = buckets.select("ip_address", "_bucket", "_prev_last_ts", "_first_start", "_rows_before",
                              "_starts_before", "_carry_start", "requests_per_ip")
 
-    joined = rows.join(carried, ["ip_address", "_bucket"], "inner")
+    # A merge join keeps the rows where they are (already partitioned and sorted by
+    # address and bucket); only the summary moves, and the row side is never broadcast.
+    joined = rows.join(carried.hint("merge"), ["ip_address", "_bucket"], "inner")
     prev_ts = F.coalesce(F.col("_lag_ts"), F.col("_prev_last_ts"))
     global_pos = F.col("_rows_before") + F.col("_pos")
     start_pos = (F.when(F.col("_ilast_run").isNotNull(), F.col("_rows_before") + F.col("_ilast_run"))

@@ -33,7 +33,7 @@ def sessionize_requests_job(spark: SparkSession, data_dir: str, gap_seconds: flo
 
 def calendar_features_job(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Hour, weekend and business-hours flags of every distinct request."""
-    rows = sessions.calendar_features(distinct_requests(_requests(spark, data_dir)), tz)
+    rows = sessions.calendar_features(distinct_requests(_requests(spark, data_dir), ["ts"]), tz)
     return rows.select("request_id", "hour_of_day", "is_weekend", "is_business_hours")
 
 
