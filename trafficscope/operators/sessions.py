@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
+from ..session import shuffle_width
 
 # User-agent substrings that mark automated clients, matched without regard to case.
 AUTOMATED_AGENT_MARKERS = ["bot", "crawl", "spider", "scrapy", "curl", "python-requests",
@@ -57,7 +58,7 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
     # rows, so they meet in the same bucket), the windows and the summary aggregation.
     # Its width is fixed to the session's shuffle partitions: the per-row window work is
     # CPU-heavy for its size, so adaptive coalescing into a few large tasks would idle cores.
-    width = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(requests.sparkSession)
     bucket = F.coalesce(F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)), F.lit(-1))
     rows = (addressed.withColumn("_bucket", bucket)
             .repartition(width, "ip_address", "_bucket")

@@ -49,11 +49,22 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="trafficscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:  # a core setting some deployments refuse to change at run time
+            pass
     return root.rstrip("/")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or the default parallelism if it is not a number."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`shared_root`."""
     return "/".join([shared_root(spark), "trafficscope", *parts])
