@@ -28,6 +28,8 @@ CASES = [
     (traffic.regional_portfolio_job, traffic.REGIONAL_PORTFOLIO_SQL),
     (traffic.dashboard_summary_job, traffic.DASHBOARD_SUMMARY_SQL),
     (traffic.country_kpi_trends_job, traffic.COUNTRY_KPI_TRENDS_SQL),
+    (traffic.campaign_kpi_trends_job, traffic.CAMPAIGN_KPI_TRENDS_SQL),
+    (traffic.hourly_traffic_profile_job, traffic.HOURLY_TRAFFIC_PROFILE_SQL),
     (traffic.ingest_traffic_log_job, traffic.INGEST_TRAFFIC_LOG_SQL),
     (traffic.dataset_profile_job, traffic.DATASET_PROFILE_SQL),
     (threats.select_bots_job, threats.SELECT_BOTS_SQL),

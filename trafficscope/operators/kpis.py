@@ -201,6 +201,25 @@ def country_kpi_trends(log: DataFrame, as_of: datetime, time_range: str = "7d")
                              fill_missing=True).drop("favourable")
 
 
+def campaign_kpi_trends(log: DataFrame, as_of: datetime, time_range: str = "7d") -> DataFrame:
+    """Change of each KPI per campaign source between the trailing span and the one before it.
+
+    Campaigns are exact text (null left out). One row per campaign with rows in either
+    span and metric; an empty span reads 0.
+    """
+    return period_comparison(log.where(F.col("campaign_source").isNotNull()), time_range, as_of,
+                             by=["campaign_source"], fill_missing=True).drop("favourable")
+
+
+def hourly_traffic_profile(log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """KPI block per weekday (1 = Monday ... 7 = Sunday) and hour of event time."""
+    from ..functions.calendar import hour_of_day, weekday_index
+
+    slots = log.withColumn("weekday", weekday_index(F.col("ts"), tz) + 1) \
+        .withColumn("hour", hour_of_day(F.col("ts"), tz))
+    return summary_kpis(slots, by=["weekday", "hour"])
+
+
 # --- alerts and signals ------------------------------------------------------------------
 
 def _rules(bot: Column, conversion: Column, lead: Column):

@@ -122,6 +122,17 @@ def country_kpi_trends_job(spark: SparkSession, data_dir: str, time_range: str =
     return kpis.country_kpi_trends(load_traffic_log(spark, data_dir), as_of, time_range)
 
 
+def campaign_kpi_trends_job(spark: SparkSession, data_dir: str, time_range: str = "7d",
+                            as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Week-over-week change of each KPI per campaign source."""
+    return kpis.campaign_kpi_trends(load_traffic_log(spark, data_dir), as_of, time_range)
+
+
+def hourly_traffic_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per UTC weekday and hour, to time campaigns and staffing."""
+    return kpis.hourly_traffic_profile(load_traffic_log(spark, data_dir))
+
+
 # --- regions ---------------------------------------------------------------------------
 
 def regional_performance_job(spark: SparkSession, data_dir: str, country: str = "",
@@ -382,13 +393,26 @@ SELECT metric, current, previous, change, percent, direction,
 FROM d
 """
 
-COUNTRY_KPI_TRENDS_SQL = f"""
-WITH c AS (SELECT country, {kpi_select()} FROM traffic_log WHERE {HAS_COUNTRY} AND {_WEEK} GROUP BY country),
-p AS (SELECT country, {kpi_select()} FROM traffic_log WHERE {HAS_COUNTRY} AND {_WEEK_BEFORE} GROUP BY country),
-pairs AS ({" UNION ALL ".join(
-    f"SELECT country, '{m}' AS metric, coalesce(CAST(c.{m} AS DOUBLE), 0.0) AS current, "
-    f"coalesce(CAST(p.{m} AS DOUBLE), 0.0) AS previous FROM c FULL OUTER JOIN p USING (country)"
-    for m in kpis.KPI_METRICS)}),
-t AS (SELECT country, metric, current, previous, {_TREND} FROM pairs)
-SELECT country, metric, current, previous, change, percent, {_DIRECTION} AS direction FROM t
+def _group_trends_sql(key: str, condition: str) -> str:
+    """Week-over-week KPI trends per group: two per-week aggregates joined on the key."""
+    pairs = " UNION ALL ".join(
+        f"SELECT {key}, '{m}' AS metric, coalesce(CAST(c.{m} AS DOUBLE), 0.0) AS current, "
+        f"coalesce(CAST(p.{m} AS DOUBLE), 0.0) AS previous FROM c FULL OUTER JOIN p USING ({key})"
+        for m in kpis.KPI_METRICS)
+    return f"""
+WITH c AS (SELECT {key}, {kpi_select()} FROM traffic_log WHERE {condition} AND {_WEEK} GROUP BY {key}),
+p AS (SELECT {key}, {kpi_select()} FROM traffic_log WHERE {condition} AND {_WEEK_BEFORE} GROUP BY {key}),
+pairs AS ({pairs}),
+t AS (SELECT {key}, metric, current, previous, {_TREND} FROM pairs)
+SELECT {key}, metric, current, previous, change, percent, {_DIRECTION} AS direction FROM t
 """
+
+
+COUNTRY_KPI_TRENDS_SQL = _group_trends_sql("country", HAS_COUNTRY)
+
+CAMPAIGN_KPI_TRENDS_SQL = _group_trends_sql("campaign_source", "campaign_source IS NOT NULL")
+
+HOURLY_TRAFFIC_PROFILE_SQL = (
+    "SELECT CAST(isodow(ts AT TIME ZONE 'UTC') AS INTEGER) AS weekday, "
+    "CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour, " + kpi_select() +
+    " FROM traffic_log GROUP BY 1, 2")
