@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode-aware, tabs and newlines included (like str.strip()).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every white-space character as Python's str.isspace() defines it (tabs, newlines, the
+# ASCII separators and the Unicode spaces); none lies above U+3000.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space; null stays null."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space like ``str.strip()``; null stays null."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def has_text(c: Column) -> Column:
     """True when ``c`` is not null and holds something other than white space."""
-    return F.coalesce(c.rlike(r"(?U)\S"), F.lit(False))
+    return F.coalesce(strip_ws(c) != F.lit(""), F.lit(False))
 
 
 def traffic_label(c: Column) -> Column:
