@@ -111,10 +111,11 @@ def test_ip_threats(log):
 
 
 def test_threat_summary_and_actions(log):
-    selected, mode = threats.bot_selection(log)
     listing = threats.threat_list(threats.ip_threats(log))
-    summary = threats.threat_summary(threats.bot_request_total(log, mode, selected), listing).first()
+    summary = threats.threat_summary(log).first()
     assert tuple(summary) == (4, 3, 70.0, 2, 1)
+    severity = threats.threat_severity(listing).first()
+    assert tuple(severity) == (1, 1, 1, 40.0, 100.0)
     actions = {r["action"]: (r["count"], r["percentage"]) for r in threats.threat_actions(listing).collect()}
     assert actions == {"block": (2, 66.7), "monitor": (1, 33.3)}
 

@@ -20,7 +20,7 @@ def threat_verdict(score: Column) -> Column:
     return F.when(score >= 75, "MALICIOUS").when(score >= 50, "SUSPICIOUS").otherwise("SAFE")
 
 
-def threat_severity(score: Column) -> Column:
+def severity_label(score: Column) -> Column:
     """>= 75 Critical, >= 50 High, otherwise Medium."""
     return F.when(score >= 75, "Critical").when(score >= 50, "High").otherwise("Medium")
 

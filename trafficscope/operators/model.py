@@ -234,3 +234,16 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def score_with_saved_model(records: DataFrame, path: str) -> DataFrame:
+    """Load the saved scaler and forest from ``path`` and score the valid requests.
+
+    ``records`` carry a JSON ``body``; invalid requests get no row (see
+    :func:`validate_features` for their reasons).
+    """
+    model = load_model(path)
+    checked = validate_features(records)
+    valid = features_to_columns(checked.where(F.col("error_code").isNull()))
+    keep = [c for c in records.columns if c != "body"]
+    return predict_traffic(valid, model).select(*keep, "prediction", "confidence", "probabilities")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import col_or_null, nan_to_null, num_of, r1
 from ..functions.rules import (scan_action, scan_verdict, threat_action, threat_confidence,
-                               threat_severity, threat_verdict)
+                               severity_label, threat_verdict)
 from ..functions.scores import abuse_score
 from ..functions.text import is_bot_label
 from ..sources.schema import BOT_INDICATORS
@@ -69,31 +69,32 @@ def select_bots(log: DataFrame, q: float = 0.8, n: int = 500, seed: int = 42) ->
 def classify_threats(ips: DataFrame, score_col: str = "abuse_score") -> DataFrame:
     """Add verdict, severity, recommended action and confidence from the abuse score."""
     s = F.col(score_col)
-    return ips.select("*", threat_verdict(s).alias("verdict"), threat_severity(s).alias("severity"),
+    return ips.select("*", threat_verdict(s).alias("verdict"), severity_label(s).alias("severity"),
                       threat_action(s).alias("recommended_action"),
                       threat_confidence(s).alias("confidence"))
 
 
-def ip_threats_from_bots(bots: DataFrame) -> DataFrame:
+def ip_threats_from_bots(bots: DataFrame, keys: list | None = None) -> DataFrame:
     """Per non-null address: highest abuse score, bot-row count and last-seen details.
 
     Country and indicators come from the address's bot row with the largest ``row_seq``
     (``max_by``), not from its highest-scoring row. The aggregation is partial per task,
     so an address holding a third of the rows is reduced before the shuffle.
     """
+    keys = list(keys or [])
     scored = bots.select(
-        "ip_address", "row_seq",
+        *keys, "ip_address", "row_seq",
         abuse_score(bots).alias("_score"),
         F.struct(col_or_null(bots, "country", "string").alias("country"),
                  *[num_of(bots, c).cast("int").alias(c) for c in BOT_INDICATORS]).alias("_last"),
     ).where(F.col("ip_address").isNotNull())
-    grouped = scored.groupBy("ip_address").agg(
+    grouped = scored.groupBy(*keys, "ip_address").agg(
         F.max("_score").alias("abuse_score"),
         F.count(F.lit(1)).alias("requests"),
         F.max_by("_last", "row_seq").alias("_last"),
     )
     country = F.coalesce(F.col("_last.country"), F.lit(NO_COUNTRY))
-    out = grouped.select("ip_address", "abuse_score", "requests",
+    out = grouped.select(*keys, "ip_address", "abuse_score", "requests",
                          country.alias("country"), country.alias("country_code"),
                          *[F.col(f"_last.{c}").alias(c) for c in BOT_INDICATORS])
     return classify_threats(out)
@@ -129,11 +130,18 @@ def top_threats(threats: DataFrame, limit: int = 60, cap: int = 200, sort_by: st
     return top_k(head, [key, F.asc("ip_address")], min(limit, cap)).select("rank", *THREAT_COLUMNS)
 
 
-def threat_summary(total_bot_requests: DataFrame, threats: DataFrame) -> DataFrame:
+def threat_summary(log: DataFrame, cap: int | None = 200) -> DataFrame:
+    """Threat headline of a visit log: bot requests and a summary of its top ``cap`` addresses."""
+    selected, mode = bot_selection(log)
+    listing = threat_list(ip_threats_from_bots(selected), cap)
+    return summarise_threats(bot_request_total(log, mode, selected), listing)
+
+
+def summarise_threats(total_bot_requests: DataFrame, threats: DataFrame) -> DataFrame:
     """Headline: bot requests, unique addresses, mean score, block and monitor counts.
 
     ``total_bot_requests`` is a one-row frame with that column; the rest is over
-    ``threats`` (the stored, capped list).
+    ``threats`` (a stored, capped list).
     """
     agg = threats.agg(
         F.count(F.lit(1)).alias("unique_bot_ips"),
@@ -169,7 +177,7 @@ def threat_actions(threats: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def threat_severity_counts(threats: DataFrame) -> DataFrame:
+def threat_severity(threats: DataFrame) -> DataFrame:
     """Critical (>= 75), High (50-75) and Medium (< 50) counts with the score range."""
     s = F.col("abuse_score")
     return threats.agg(

@@ -112,9 +112,10 @@ def batch_predict_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved scaler and classifier from storage and score the valid requests."""
     path = model_path(spark, data_dir)
-    try:
-        model = m.load_model(path)
-    except Exception:  # not trained yet: train and save, then load what was saved
-        _train_and_save(spark, data_dir)
-        model = m.load_model(path)
-    return score_requests(_requests(spark, data_dir), model)[0]
+    if path not in _LOADED:
+        try:
+            _LOADED[path] = m.load_model(path)
+        except Exception:  # not trained yet: train and save first
+            _train_and_save(spark, data_dir)
+    return m.score_with_saved_model(_requests(spark, data_dir), path).select(
+        "request_id", "prediction", "confidence", "probabilities")

@@ -73,7 +73,7 @@ def threat_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bot requests, unique bot addresses, mean abuse score, block and monitor counts."""
     log = load_traffic_log(spark, data_dir)
     selected, mode = threats.bot_selection(log)
-    return threats.threat_summary(threats.bot_request_total(log, mode, selected),
+    return threats.summarise_threats(threats.bot_request_total(log, mode, selected),
                                   stored_threats(spark, data_dir))
 
 
@@ -84,7 +84,7 @@ def threat_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity counts and score range of the stored threats."""
-    return threats.threat_severity_counts(stored_threats(spark, data_dir))
+    return threats.threat_severity(stored_threats(spark, data_dir))
 
 
 def ip_scan_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
