@@ -8,23 +8,31 @@ or a missing column reads as 0) before any clipping.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from .numeric import clip, num_of, s1
+from . import reuse_per_context
+from .numeric import clip, num, s1
 from ..sources.schema import BOT_INDICATORS
 
-
-def indicator_flags(df: DataFrame) -> Column:
-    """Sum of the three bot indicators, each read through ``num``."""
-    a, b, c = (num_of(df, name) for name in BOT_INDICATORS)
-    return a + b + c
+SCORE_INPUTS = ("bot_score", "requests_per_ip", "error_count", *BOT_INDICATORS)
 
 
 def _weighted_score(df: DataFrame, w_bot: float, w_rate: float, w_err: float, w_flags: float) -> Column:
+    present = tuple(name for name in SCORE_INPUTS if name in df.columns)
+    return _score(present, w_bot, w_rate, w_err, w_flags)
+
+
+@reuse_per_context
+def _score(present: tuple, w_bot: float, w_rate: float, w_err: float, w_flags: float) -> Column:
+    def value(name: str) -> Column:
+        return num(F.col(name)) if name in present else F.lit(0.0)
+
+    flags = value(BOT_INDICATORS[0]) + value(BOT_INDICATORS[1]) + value(BOT_INDICATORS[2])
     raw = (
-        num_of(df, "bot_score") * w_bot
-        + clip(num_of(df, "requests_per_ip"), 0.0, 25.0) * w_rate
-        + num_of(df, "error_count") * w_err
-        + indicator_flags(df) * w_flags
+        value("bot_score") * w_bot
+        + clip(value("requests_per_ip"), 0.0, 25.0) * w_rate
+        + value("error_count") * w_err
+        + flags * w_flags
     )
     return s1(clip(raw, 0.0, 100.0))
 

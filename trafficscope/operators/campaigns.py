@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import reuse_per_context
 from ..functions.numeric import pct
 from ..functions.rules import roi_grade, tier
 from .filters import filter_segment
@@ -34,18 +35,23 @@ def campaign_performance(log: DataFrame, country: str | None = None, ranked: boo
         rows = rows.withColumn("campaign_source", F.lit(None).cast("string"))
     grouped = (rows.where(F.col("campaign_source").isNotNull())
                .groupBy("campaign_source").agg(*kpi_partials(rows)))
-    report = grouped.select(
-        "campaign_source",
+    report = grouped.select("campaign_source", *campaign_columns())
+    if not ranked:
+        return report
+    return rank_rows(report, base_order()).select("rank", *CAMPAIGN_COLUMNS)
+
+
+@reuse_per_context
+def campaign_columns() -> list:
+    """Report columns from KPI partials (shared with the streaming report)."""
+    return [
         F.col("_rows").alias("traffic"),
         F.col("_high_value").alias("high_value_count"),
         F.col("_bots").alias("bot_count"),
         F.col("_conversions").alias("conversions"),
         pct(F.col("_conversions"), F.col("_rows")).alias("conversion_rate"),
         pct(F.col("_high_value"), F.col("_rows")).alias("hv_percentage"),
-    )
-    if not ranked:
-        return report
-    return rank_rows(report, base_order()).select("rank", *CAMPAIGN_COLUMNS)
+    ]
 
 
 def campaign_roi(campaigns: DataFrame, cost_per_click: float = 1.5, deal_value: float = 1500.0,
@@ -56,6 +62,12 @@ def campaign_roi(campaigns: DataFrame, cost_per_click: float = 1.5, deal_value:
     share; any zero denominator gives 0. Outputs are unrounded. ``as_shipped=True``
     reproduces the original dashboard, where the high-value share never arrived (read as 0).
     """
+    extra = tuple(c for c in ("high_value_count", "bot_count") if c in campaigns.columns)
+    return campaigns.select(*_roi_columns(float(cost_per_click), float(deal_value), as_shipped, extra))
+
+
+@reuse_per_context
+def _roi_columns(cost_per_click: float, deal_value: float, as_shipped: bool, extra: tuple) -> list:
     hv = F.lit(0.0) if as_shipped else F.col("hv_percentage").cast("double")
     total_cost = F.col("traffic") * F.lit(float(cost_per_click))
     revenue = F.col("conversions") * F.lit(float(deal_value))
@@ -63,20 +75,17 @@ def campaign_roi(campaigns: DataFrame, cost_per_click: float = 1.5, deal_value:
     cpa = F.when(F.col("conversions") == 0, F.lit(0.0)).otherwise(total_cost / F.col("conversions"))
     cr = F.col("conversion_rate").cast("double")
     efficiency = F.when((cr == 0) | (hv == 0), F.lit(0.0)).otherwise(cr / hv * F.lit(100.0))
-    out = campaigns.select(
-        "campaign_source", "traffic", "conversions", "conversion_rate",
+    return [
+        F.col("campaign_source"), F.col("traffic"), F.col("conversions"), F.col("conversion_rate"),
         hv.alias("hv_percentage"),
         total_cost.alias("total_cost"), revenue.alias("projected_revenue"),
         roi.alias("roi"), cpa.alias("cpa"), efficiency.alias("efficiency"),
-        *[c for c in ("high_value_count", "bot_count") if c in campaigns.columns],
-    )
-    return out.select(
-        "*",
-        roi_grade(F.col("roi")).alias("grade"),
+        *[F.col(c) for c in extra],
+        roi_grade(roi).alias("grade"),
         tier(F.col("conversion_rate"), 8, 5, 3).alias("conversion_band"),
-        tier(F.col("roi"), 300, 150, 50).alias("roi_band"),
-        tier(F.col("efficiency"), 75, 50, 25).alias("efficiency_band"),
-    )
+        tier(roi, 300, 150, 50).alias("roi_band"),
+        tier(efficiency, 75, 50, 25).alias("efficiency_band"),
+    ]
 
 
 def campaign_bands(roi: DataFrame) -> DataFrame:

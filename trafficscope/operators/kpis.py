@@ -13,11 +13,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import reuse_per_context
 from ..functions.calendar import utc_day
 from ..functions.numeric import col_or_null, nan_to_null, pct, r1
 from ..functions.rules import kpi_signal
 from ..functions.text import has_text, traffic_label
-from .filters import filter_between, time_window, ts_literal
+from .filters import filter_between, time_window
 
 KPI_METRICS = ["total_requests", "bot_percentage", "conversion_rate", "avg_lead_score", "high_value_count"]
 RATE_METRICS = ["bot_percentage", "conversion_rate", "avg_lead_score"]
@@ -29,9 +30,22 @@ def kpi_partials(log: DataFrame, where: Column | None = None, suffix: str = "")
     With ``where``, only rows meeting it count, so several periods can be aggregated in
     one pass; ``suffix`` tells their columns apart.
     """
-    label = traffic_label(col_or_null(log, "traffic_type", "string"))
-    flag = col_or_null(log, "conversion_flag", "string")
-    lead = nan_to_null(col_or_null(log, "lead_score"))
+    present = tuple(c in log.columns for c in ("traffic_type", "conversion_flag", "lead_score"))
+    if where is None:
+        return _partials(present, suffix)
+    return _partials_where(present, where, suffix)
+
+
+@reuse_per_context
+def _partials(present: tuple, suffix: str) -> list[Column]:
+    return _partials_where(present, None, suffix)
+
+
+def _partials_where(present: tuple, where: Column | None, suffix: str) -> list[Column]:
+    has_label, has_flag, has_lead = present
+    label = traffic_label(F.col("traffic_type") if has_label else F.lit(None).cast("string"))
+    flag = F.col("conversion_flag") if has_flag else F.lit(None).cast("string")
+    lead = nan_to_null(F.col("lead_score") if has_lead else F.lit(None).cast("double"))
     inside = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     return [
         F.count_if(inside).alias(f"_rows{suffix}"),
@@ -55,6 +69,7 @@ def kpi_block(rows: Column, bots: Column, conversions: Column, lead_sum: Column,
     ]
 
 
+@reuse_per_context
 def block_of(suffix: str = "") -> list[Column]:
     """KPI columns from the partial aggregates named with ``suffix``."""
     return kpi_block(*[F.col(f"_{name}{suffix}") for name in
@@ -158,17 +173,29 @@ def period_comparison(log: DataFrame, time_range: str, as_of: datetime, by: list
     by = list(by)
     current_range = time_window(time_range, as_of)
     if current_range is None:
-        rows, is_current = log, F.lit(True)
+        rows, split = log, None
     else:
         previous_range = time_window(time_range, as_of, periods_back=1)
         rows = filter_between(log, previous_range[0], current_range[1])
-        is_current = F.col("ts") >= ts_literal(current_range[0])
-    return _compare(rows, is_current, by, fill_missing)
+        split = int(round(current_range[0].timestamp() * 1_000_000))
+    present = tuple(c in rows.columns for c in ("traffic_type", "conversion_flag", "lead_score"))
+    parts = _period_partials(present, split)
+    agg = rows.groupBy(*by).agg(*parts) if by else rows.agg(*parts)
+    long = agg.select(*by, _period_pairs(fill_missing))
+    return long.select(*by, "metric", "current", "previous", *_named_trend_columns())
 
 
-def _compare(rows: DataFrame, is_current: Column, by: list[str], fill_missing: bool) -> DataFrame:
-    parts = kpi_partials(rows, is_current, "_cur") + kpi_partials(rows, ~is_current, "_prev")
-    agg = rows.groupBy(*by).agg(*parts) if by else rows.agg(*parts)
+@reuse_per_context
+def _period_partials(present: tuple, split_micros: int | None) -> list[Column]:
+    """Partials of the current period (from ``split_micros`` on) and of the one before."""
+    is_current = F.lit(True) if split_micros is None else \
+        F.col("ts") >= F.timestamp_micros(F.lit(split_micros))
+    return _partials_where(present, is_current, "_cur") + _partials_where(present, ~is_current, "_prev")
+
+
+@reuse_per_context
+def _period_pairs(fill_missing: bool) -> Column:
+    """One (metric, current, previous) row per KPI from ``_cur`` and ``_prev`` partials."""
     cur = dict(zip(KPI_METRICS, block_of("_cur")))
     prev = dict(zip(KPI_METRICS, block_of("_prev")))
     pairs = []
@@ -177,9 +204,12 @@ def _compare(rows: DataFrame, is_current: Column, by: list[str], fill_missing: b
         if fill_missing:
             c, p = F.coalesce(c, F.lit(0.0)), F.coalesce(p, F.lit(0.0))
         pairs.append(F.struct(F.lit(metric).alias("metric"), c.alias("current"), p.alias("previous")))
-    long = agg.select(*by, F.inline(F.array(*pairs)))
-    return long.select(*by, "metric", "current", "previous",
-                       *trend_columns(F.col("metric"), F.col("current"), F.col("previous")))
+    return F.inline(F.array(*pairs))
+
+
+@reuse_per_context
+def _named_trend_columns() -> list[Column]:
+    return trend_columns(F.col("metric"), F.col("current"), F.col("previous"))
 
 
 def dashboard_summary(log: DataFrame, time_range: str, as_of: datetime) -> DataFrame:
@@ -189,7 +219,12 @@ def dashboard_summary(log: DataFrame, time_range: str, as_of: datetime) -> DataF
     favourable and a status signal (counts carry no signal).
     """
     trends = period_comparison(log, time_range, as_of)
-    return trends.withColumn("signal", kpi_signal(F.col("metric"), F.col("current")))
+    return trends.withColumn("signal", _current_signal())
+
+
+@reuse_per_context
+def _current_signal() -> Column:
+    return kpi_signal(F.col("metric"), F.col("current"))
 
 
 def country_kpi_trends(log: DataFrame, as_of: datetime, time_range: str = "7d") -> DataFrame:
@@ -235,6 +270,7 @@ def _rules(bot: Column, conversion: Column, lead: Column):
     ]
 
 
+@reuse_per_context
 def alert_rules():
     """(metric, severity, threshold, value, message) per rule over a KPI row.
 
@@ -247,6 +283,7 @@ def alert_rules():
                   F.coalesce(F.col("avg_lead_score"), F.lit(0.0)))
 
 
+@reuse_per_context
 def alert_count_columns() -> list[Column]:
     """``critical_count`` and ``warning_count`` of a KPI row."""
     rules = alert_rules()
@@ -257,15 +294,18 @@ def alert_count_columns() -> list[Column]:
 
 def kpi_alerts(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Zero to three alert rows per KPI row: bot share, conversion rate, mean lead score."""
-    by = list(by)
+    return kpis.select(*list(by), _fired_alerts())
+
+
+@reuse_per_context
+def _fired_alerts() -> Column:
     entries = []
     for metric, severity, threshold, value, text in alert_rules():
         entry = F.struct(F.lit(metric).alias("metric"), severity.alias("severity"),
                          value.cast("double").alias("value"), threshold.cast("double").alias("threshold"),
                          F.format_string(text, value, threshold).alias("message"))
         entries.append(F.when(severity.isNotNull(), entry))
-    fired = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return kpis.select(*by, F.inline(fired))
+    return F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull()))
 
 
 def alert_counts(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:

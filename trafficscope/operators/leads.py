@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import col_or_null, nan_to_null
+from ..functions import reuse_per_context
+from ..functions.numeric import nan_to_null
 from ..functions.rules import urgency_action_time, urgency_label, urgency_score
 from ..functions.scores import anomaly_score
 from ..functions.text import traffic_label
@@ -27,12 +28,17 @@ def lead_urgency(leads: DataFrame) -> DataFrame:
     """Add ``urgency_score``, ``urgency_label`` and ``action_time`` to scored leads."""
     if "anomaly_score" not in leads.columns:
         leads = with_anomaly_score(leads)
-    score = urgency_score(nan_to_null(col_or_null(leads, "lead_score")),
-                          nan_to_null(col_or_null(leads, "engagement_score")),
-                          F.col("anomaly_score"))
-    return (leads.withColumn("urgency_score", score)
-            .withColumn("urgency_label", urgency_label(F.col("urgency_score")))
-            .withColumn("action_time", urgency_action_time(F.col("urgency_score"))))
+    present = tuple(c in leads.columns for c in ("lead_score", "engagement_score"))
+    return leads.select("*", *_urgency_columns(present))
+
+
+@reuse_per_context
+def _urgency_columns(present: tuple) -> list:
+    lead = nan_to_null(F.col("lead_score")) if present[0] else F.lit(None).cast("double")
+    engagement = nan_to_null(F.col("engagement_score")) if present[1] else F.lit(None).cast("double")
+    score = urgency_score(lead, engagement, F.col("anomaly_score"))
+    return [score.alias("urgency_score"), urgency_label(score).alias("urgency_label"),
+            urgency_action_time(score).alias("action_time")]
 
 
 def priority_opportunities(log: DataFrame, country: str | None = None, campaign: str | None = None,

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import reuse_per_context
 from ..functions.numeric import num_of
 from ..functions.text import strip_ws
 from ..sources.schema import MODEL_FEATURES, TRAFFIC_CLASSES
@@ -55,6 +56,18 @@ def validate_features(requests: DataFrame, body_col: str = "body") -> DataFrame:
     first failing check in feature order; ``features`` holds the 16 doubles when valid.
     Extra fields are ignored.
     """
+    parts = _validation_parts(body_col)
+    # intermediate columns keep each parse and check to one evaluation per row
+    rows = (requests.withColumn("_doc", parts["doc"])
+            .withColumn("_valid", parts["valid"])
+            .withColumn("_checked", parts["checked"])
+            .withColumn("_first", parts["first"]))
+    keep = [c for c in requests.columns if c != body_col]
+    return rows.select(*keep, parts["verdict"])
+
+
+@reuse_per_context
+def _validation_parts(body_col: str) -> dict:
     body = F.col(body_col)
     schema = "struct<" + ",".join(f"`{f}`:string" for f in MODEL_FEATURES) + ">"
     trimmed = F.trim(body)
@@ -65,12 +78,7 @@ def validate_features(requests: DataFrame, body_col: str = "body") -> DataFrame:
         .otherwise(F.array_repeat(F.lit(None).cast("string"), len(MODEL_FEATURES)))
     # per feature: (status, value) with status 0 ok, 1 missing, 2 not numeric, 3 not finite
     checked = F.transform(raw, lambda x: F.struct(_status(x).alias("status"), x.try_cast("double").alias("value")))
-    # intermediate columns keep each parse and check to one evaluation per row
-    rows = (requests.withColumn("_doc", F.from_json(body, schema))
-            .withColumn("_valid", valid_body)
-            .withColumn("_checked", checked))
     status = F.transform(F.col("_checked"), lambda c: c["status"])
-    rows = rows.withColumn("_first", F.array_min(F.filter(status, lambda code: code > 0)))
     first_failure, valid = F.col("_first"), F.col("_valid")
     names = F.array(*[F.lit(f) for f in MODEL_FEATURES])
     failing = F.transform(F.arrays_zip(names.alias("n"), status.alias("s")),
@@ -81,12 +89,17 @@ def validate_features(requests: DataFrame, body_col: str = "body") -> DataFrame:
     bad = F.when(~valid | first_failure.isNull(), F.array().cast("array<string>")) \
         .otherwise(F.array_compact(failing))
     features = F.when(valid & first_failure.isNull(), F.transform(F.col("_checked"), lambda c: c["value"]))
-    keep = [c for c in requests.columns if c != body_col]
     # The verdict comes out of a one-element generator: a later filter on it (valid vs
     # quarantined) then stays above the checks instead of being pushed below them, where
     # it would repeat the JSON parse once per feature reference.
     verdict = F.struct(error.alias("error_code"), bad.alias("bad_features"), features.alias("features"))
-    return rows.select(*keep, F.inline(F.array(verdict)))
+    return {
+        "doc": F.from_json(body, schema),
+        "valid": valid_body,
+        "checked": checked,
+        "first": F.array_min(F.filter(status, lambda code: code > 0)),
+        "verdict": F.inline(F.array(verdict)),
+    }
 
 
 def features_to_columns(df: DataFrame, features_col: str = "features") -> DataFrame:

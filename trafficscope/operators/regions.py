@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import reuse_per_context
 from ..functions.numeric import col_or_null, pct, r1
 from ..functions.text import has_text
 from ..functions.rules import band_higher_better, band_lower_better, health_label, health_score
@@ -29,21 +30,26 @@ def regional_performance(log: DataFrame, country: str | None = None, campaign: s
     if "country" not in log.columns:
         segment = segment.withColumn("country", F.lit(None).cast("string"))
     grouped = country_groups(segment).groupBy("country").agg(*kpi_partials(segment))
-    report = grouped.select(
-        "country",
+    report = grouped.select("country", *regional_columns(float(conversion_value)))
+    if not ranked:
+        return report
+    ranked_report = rank_rows(report, [F.desc("total_traffic"), F.asc("country")])
+    return ranked_report.select("rank", *REGIONAL_COLUMNS)
+
+
+@reuse_per_context
+def regional_columns(conversion_value: float) -> list:
+    """Report columns from KPI partials (shared with the streaming report)."""
+    return [
         F.col("_rows").alias("total_traffic"),
         F.col("_bots").alias("bot_traffic"),
         pct(F.col("_bots"), F.col("_rows")).alias("bot_percentage"),
         F.col("_conversions").alias("conversions"),
         pct(F.col("_conversions"), F.col("_rows")).alias("conversion_rate"),
         r1(F.try_divide(F.col("_lead_sum"), F.col("_lead_n").cast("double"))).alias("avg_lead_score"),
-        (F.col("_conversions") * F.lit(float(conversion_value))).alias("projected_revenue"),
+        (F.col("_conversions") * F.lit(conversion_value)).alias("projected_revenue"),
         F.col("_high_value").alias("high_value_count"),
-    )
-    if not ranked:
-        return report
-    ranked_report = rank_rows(report, [F.desc("total_traffic"), F.asc("country")])
-    return ranked_report.select("rank", *REGIONAL_COLUMNS)
+    ]
 
 
 def regional_portfolio(log: DataFrame, country: str | None = None, campaign: str | None = None,
@@ -84,21 +90,26 @@ def market_health(regions: DataFrame, as_shipped: bool = False) -> DataFrame:
     ``as_shipped=True`` reproduces the original dashboard, whose score never saw the bot
     rate, high-value count or traffic (they read as 0), capping the score at 50.
     """
+    return regions.select(*_health_columns(as_shipped))
+
+
+@reuse_per_context
+def _health_columns(as_shipped: bool) -> list:
     zero = F.lit(0.0)
     bot = zero if as_shipped else F.col("bot_percentage")
     high_value = zero if as_shipped else F.col("high_value_count")
     traffic = zero if as_shipped else F.col("total_traffic")
     score = health_score(F.col("conversion_rate"), F.col("avg_lead_score"), high_value, traffic, bot)
-    return regions.select(
-        "country", "total_traffic", "bot_traffic",
+    return [
+        F.col("country"), F.col("total_traffic"), F.col("bot_traffic"),
         (F.col("total_traffic") - F.col("bot_traffic")).alias("legit_traffic"),
-        "conversion_rate",
+        F.col("conversion_rate"),
         score.alias("health_score"),
         health_label(score).alias("health_label"),
         band_higher_better(F.col("conversion_rate"), 5.0).alias("conversion_band"),
         band_higher_better(F.col("avg_lead_score"), 50.0).alias("lead_band"),
         band_lower_better(F.col("bot_percentage"), 30.0).alias("bot_band"),
-    )
+    ]
 
 
 def regional_bands(regions: DataFrame, conversion_target: float = 5.0, lead_target: float = 50.0,

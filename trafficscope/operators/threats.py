@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import reuse_per_context
 from ..functions.numeric import col_or_null, nan_to_null, num_of, r1
 from ..functions.rules import (scan_action, scan_verdict, threat_action, threat_confidence,
                                severity_label, threat_verdict)
@@ -68,10 +69,14 @@ def select_bots(log: DataFrame, q: float = 0.8, n: int = 500, seed: int = 42) ->
 
 def classify_threats(ips: DataFrame, score_col: str = "abuse_score") -> DataFrame:
     """Add verdict, severity, recommended action and confidence from the abuse score."""
+    return ips.select("*", *_classification(score_col))
+
+
+@reuse_per_context
+def _classification(score_col: str) -> list:
     s = F.col(score_col)
-    return ips.select("*", threat_verdict(s).alias("verdict"), severity_label(s).alias("severity"),
-                      threat_action(s).alias("recommended_action"),
-                      threat_confidence(s).alias("confidence"))
+    return [threat_verdict(s).alias("verdict"), severity_label(s).alias("severity"),
+            threat_action(s).alias("recommended_action"), threat_confidence(s).alias("confidence")]
 
 
 def ip_threats_from_bots(bots: DataFrame, keys: list | None = None) -> DataFrame:
