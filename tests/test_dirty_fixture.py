@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from trafficscope.operators import campaigns, kpis, leads, regions, threats
 from trafficscope.sources.traffic import clean_traffic_log, read_traffic_log

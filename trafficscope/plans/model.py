@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from ..operators import model as m
 from ..session import input_tag, shared_path
 from ..sources.schema import TRAFFIC_CLASSES
-from ..sources.traffic import load_traffic_log, table_path, write_table
+from ..sources.traffic import load_table, load_traffic_log, write_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "predict_requests"))
+    return load_table(spark, data_dir, "predict_requests")
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import sessions
 from ..session import input_tag, shared_path
 from ..sources.requests import distinct_requests, ingest_web_requests
-from ..sources.traffic import table_path, write_table
+from ..sources.traffic import load_table, table_path, write_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "web_requests"))
+    return load_table(spark, data_dir, "web_requests")
 
 
 def ingest_web_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

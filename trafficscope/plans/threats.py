@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import threats
 from ..session import input_tag, shared_path
-from ..sources.traffic import load_traffic_log, table_path, write_table
+from ..sources.traffic import load_table, load_traffic_log, write_table
 from .sql_helpers import ABUSE, LABEL, num
 
 
@@ -89,7 +88,7 @@ def threat_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_scan_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict and action for every submitted address, from the uncapped threat table."""
-    targets = spark.read.parquet(table_path(data_dir, "scan_targets"))
+    targets = load_table(spark, data_dir, "scan_targets")
     ips = threats.ip_threats(load_traffic_log(spark, data_dir))
     return threats.scan_ips(targets.select("scan_id", "ip_address"), ips)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import campaigns as camp
 from ..operators import kpis, leads, regions, sampling
@@ -32,8 +31,8 @@ def ingest_traffic_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, column count and column names of the visit table."""
-    return dataset_profile(load_traffic_log(spark, data_dir))
+    """Row count, column count and column names of the visit table as stored."""
+    return dataset_profile(spark.read.parquet(table_path(data_dir, "traffic_log")))
 
 
 # --- samples and filters -----------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ..functions.numeric import nan_to_null
 from ..functions.text import strip_ws
-from .schema import COLUMN_ALIASES, SCORE_INPUTS, TRAFFIC_LOG_SCHEMA
+from .schema import COLUMN_ALIASES, SCORE_INPUTS, TABLE_SCHEMAS, TRAFFIC_LOG_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -94,9 +94,14 @@ def read_traffic_log(spark: SparkSession, path: str, fmt: str = "parquet",
     return read_table(spark, path, schema, fmt)
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder read under its declared schema (no schema inference pass)."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def load_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``traffic_log`` table of a data folder, with canonical column names."""
-    return resolve_columns(spark.read.parquet(table_path(data_dir, "traffic_log")))
+    """The ``traffic_log`` table of a data folder under its declared schema."""
+    return load_table(spark, data_dir, "traffic_log")
 
 
 def clean_traffic_log(log: DataFrame) -> DataFrame:
