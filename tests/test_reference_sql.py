@@ -27,6 +27,16 @@ CASES = [
     (traffic.priority_opportunities_job, traffic.PRIORITY_OPPORTUNITIES_SQL),
     (traffic.regional_portfolio_job, traffic.REGIONAL_PORTFOLIO_SQL),
     (traffic.dashboard_summary_job, traffic.DASHBOARD_SUMMARY_SQL),
+    (traffic.market_health_job, traffic.MARKET_HEALTH_SQL),
+    (traffic.regional_insights_job, traffic.REGIONAL_INSIGHTS_SQL),
+    (traffic.campaign_roi_job, traffic.CAMPAIGN_ROI_SQL),
+    (traffic.efficiency_matrix_job, traffic.EFFICIENCY_MATRIX_SQL),
+    (traffic.campaign_portfolio_job, traffic.CAMPAIGN_PORTFOLIO_SQL),
+    (traffic.top_campaigns_job, traffic.TOP_CAMPAIGNS_SQL),
+    (traffic.campaign_insights_job, traffic.CAMPAIGN_INSIGHTS_SQL),
+    (traffic.lead_urgency_job, traffic.LEAD_URGENCY_SQL),
+    (traffic.urgent_opportunities_job, traffic.URGENT_OPPORTUNITIES_SQL),
+    (threats.threat_actions_job, threats.THREAT_ACTIONS_SQL),
     (traffic.country_kpi_trends_job, traffic.COUNTRY_KPI_TRENDS_SQL),
     (traffic.campaign_kpi_trends_job, traffic.CAMPAIGN_KPI_TRENDS_SQL),
     (traffic.hourly_traffic_profile_job, traffic.HOURLY_TRAFFIC_PROFILE_SQL),

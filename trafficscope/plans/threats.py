@@ -168,3 +168,13 @@ SELECT s.scan_id, s.ip_address, t.ip_address IS NOT NULL AS known,
             WHEN coalesce(t.abuse_score, 0) > 40 THEN 'MONITOR' ELSE 'ALLOW ACCESS' END AS action
 FROM scan_targets s LEFT JOIN t ON s.ip_address = t.ip_address
 """
+
+THREAT_ACTIONS_SQL = _IP_THREATS + """
+, top AS (SELECT * FROM t ORDER BY abuse_score DESC, ip_address LIMIT 200),
+n AS (SELECT count(*) AS total FROM top)
+SELECT a.action, count(top.ip_address) AS count,
+       CAST(printf('%.1f', count(top.ip_address) / greatest(max(n.total), 1) * 100.0) AS DOUBLE) AS percentage
+FROM (VALUES ('block'), ('monitor')) a(action) CROSS JOIN n
+LEFT JOIN top ON top.recommended_action = a.action
+GROUP BY a.action
+"""

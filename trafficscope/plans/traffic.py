@@ -415,3 +415,137 @@ HOURLY_TRAFFIC_PROFILE_SQL = (
     "SELECT CAST(isodow(ts AT TIME ZONE 'UTC') AS INTEGER) AS weekday, "
     "CAST(hour(ts AT TIME ZONE 'UTC') AS INTEGER) AS hour, " + kpi_select() +
     " FROM traffic_log GROUP BY 1, 2")
+
+# Reports derived from the regional and campaign reports (reference SQL) -------------------
+
+_REGIONS = REGIONAL_PERFORMANCE_SQL
+
+MARKET_HEALTH_SQL = f"""
+WITH r AS ({_REGIONS}),
+s AS (
+  SELECT *, CAST(least(greatest(
+      (CASE WHEN conversion_rate >= 15 THEN 30 WHEN conversion_rate >= 10 THEN 20 WHEN conversion_rate >= 5 THEN 10 ELSE 0 END)
+    + (CASE WHEN coalesce(avg_lead_score, 0) >= 70 THEN 20 WHEN coalesce(avg_lead_score, 0) >= 50 THEN 10 ELSE 0 END)
+    + (CASE WHEN high_value_count >= 1000 THEN 20 WHEN high_value_count >= 500 THEN 10 ELSE 0 END)
+    + (CASE WHEN total_traffic >= 10000 THEN 15 WHEN total_traffic >= 5000 THEN 10 ELSE 0 END)
+    + (CASE WHEN bot_percentage >= 60 THEN -20 WHEN bot_percentage >= 40 THEN -10 ELSE 0 END), 0), 100) AS INTEGER)
+    AS health_score
+  FROM r)
+SELECT country, total_traffic, bot_traffic, total_traffic - bot_traffic AS legit_traffic, conversion_rate,
+  health_score,
+  CASE WHEN health_score >= 70 THEN 'Excellent' WHEN health_score >= 50 THEN 'Good'
+       WHEN health_score >= 30 THEN 'Fair' ELSE 'Poor' END AS health_label,
+  CASE WHEN conversion_rate >= 5 THEN 'green' WHEN conversion_rate >= 3.5 THEN 'amber' ELSE 'red' END AS conversion_band,
+  CASE WHEN coalesce(avg_lead_score, 0) >= 50 THEN 'green' WHEN coalesce(avg_lead_score, 0) >= 35 THEN 'amber'
+       ELSE 'red' END AS lead_band,
+  CASE WHEN bot_percentage <= 30 THEN 'green' WHEN bot_percentage <= 45 THEN 'amber' ELSE 'red' END AS bot_band
+FROM s
+"""
+
+REGIONAL_INSIGHTS_SQL = f"""
+WITH r AS ({_REGIONS}),
+best_rate AS (SELECT country, conversion_rate AS value FROM r ORDER BY conversion_rate DESC, rank LIMIT 1),
+best_bot AS (SELECT country, bot_percentage AS value FROM r ORDER BY bot_percentage DESC, rank LIMIT 1)
+SELECT 'top_performer' AS insight, country, value FROM best_rate
+UNION ALL SELECT 'highest_bot_share', country, value FROM best_bot
+UNION ALL SELECT 'best_conversion', country, value FROM best_rate
+"""
+
+_ROI = f"""
+WITH c AS ({CAMPAIGN_PERFORMANCE_SQL}),
+m AS (
+  SELECT *, traffic * 1.5 AS total_cost, conversions * 1500.0 AS projected_revenue FROM c),
+roi AS (
+  SELECT *,
+    CASE WHEN total_cost = 0 THEN 0.0 ELSE (projected_revenue - total_cost) / total_cost * 100.0 END AS roi,
+    CASE WHEN conversions = 0 THEN 0.0 ELSE total_cost / conversions END AS cpa,
+    CASE WHEN conversion_rate = 0 OR hv_percentage = 0 THEN 0.0
+         ELSE conversion_rate / hv_percentage * 100.0 END AS efficiency
+  FROM m)
+"""
+
+
+def _tier(col: str, excellent: int, good: int, fair: int) -> str:
+    return (f"CASE WHEN {col} >= {excellent} THEN 'Excellent' WHEN {col} >= {good} THEN 'Good' "
+            f"WHEN {col} >= {fair} THEN 'Fair' ELSE 'Poor' END")
+
+
+_GRADE = "CASE WHEN roi >= 300 THEN 'A' WHEN roi >= 150 THEN 'B' WHEN roi >= 50 THEN 'C' ELSE 'D' END"
+
+CAMPAIGN_ROI_SQL = _ROI + f"""
+SELECT campaign_source, traffic, conversions, conversion_rate, hv_percentage, total_cost, projected_revenue,
+       roi, cpa, efficiency, {_GRADE} AS grade, {_tier('conversion_rate', 8, 5, 3)} AS conversion_band,
+       {_tier('roi', 300, 150, 50)} AS roi_band, {_tier('efficiency', 75, 50, 25)} AS efficiency_band
+FROM roi
+"""
+
+EFFICIENCY_MATRIX_SQL = _ROI + f"""
+SELECT campaign_source, conversion_rate, hv_percentage, traffic, roi, {_GRADE} AS grade FROM roi WHERE traffic > 0
+"""
+
+CAMPAIGN_PORTFOLIO_SQL = _ROI + """
+, t AS (
+  SELECT count(*) AS campaign_count, CAST(coalesce(sum(traffic), 0) AS BIGINT) AS total_traffic,
+         CAST(coalesce(sum(conversions), 0) AS BIGINT) AS total_conversions,
+         coalesce(sum(projected_revenue), 0.0) AS total_revenue, coalesce(sum(total_cost), 0.0) AS total_cost,
+         coalesce(bool_or(traffic > 0 OR conversions > 0), false) AS has_data
+  FROM roi)
+SELECT campaign_count, total_traffic, total_conversions, total_revenue, total_cost,
+  CASE WHEN total_cost = 0 THEN 0.0 ELSE (total_revenue - total_cost) / total_cost * 100.0 END AS portfolio_roi,
+  CASE WHEN total_traffic = 0 THEN 0.0 ELSE total_conversions / total_traffic * 100.0 END
+    AS portfolio_conversion_rate,
+  CASE WHEN total_conversions = 0 THEN 0.0 ELSE total_cost / total_conversions END AS portfolio_cpa, has_data
+FROM t
+"""
+
+TOP_CAMPAIGNS_SQL = _ROI + f"""
+, ordered AS (
+  SELECT *, row_number() OVER (ORDER BY roi DESC, traffic DESC, campaign_source) AS position FROM roi)
+SELECT CAST(position AS INTEGER) AS rank, campaign_source, traffic, conversions, conversion_rate, roi,
+       {_GRADE} AS grade
+FROM ordered WHERE position <= 8
+"""
+
+CAMPAIGN_INSIGHTS_SQL = _ROI + """
+, a AS (SELECT campaign_source, roi AS value FROM roi ORDER BY roi DESC, rank LIMIT 1),
+b AS (SELECT campaign_source, conversion_rate AS value FROM roi ORDER BY conversion_rate DESC, rank LIMIT 1),
+c2 AS (SELECT campaign_source, CAST(traffic AS DOUBLE) AS value FROM roi ORDER BY traffic DESC, rank LIMIT 1)
+SELECT 'top_performer' AS insight, campaign_source, value FROM a
+UNION ALL SELECT 'most_efficient', campaign_source, value FROM b
+UNION ALL SELECT 'highest_traffic', campaign_source, value FROM c2
+"""
+
+_URGENCY = """
+  CAST((CASE WHEN lead_score >= 80 THEN 40 WHEN lead_score >= 60 THEN 25 ELSE 0 END)
+     + (CASE WHEN coalesce(CASE WHEN isnan(engagement_score) THEN NULL ELSE engagement_score END, 0) >= 4 THEN 20
+             WHEN coalesce(CASE WHEN isnan(engagement_score) THEN NULL ELSE engagement_score END, 0) >= 3 THEN 10
+             ELSE 0 END)
+     + (CASE WHEN anomaly_score >= 70 THEN 30 ELSE 0 END) AS INTEGER)"""
+
+
+def _urgency_labels(col: str) -> str:
+    return (f"CASE WHEN {col} >= 80 THEN 'CRITICAL' WHEN {col} >= 60 THEN 'HIGH' WHEN {col} >= 40 THEN 'MEDIUM' "
+            f"ELSE 'LOW' END AS urgency_label, "
+            f"CASE WHEN {col} >= 80 THEN 'Contact within 2 hours' WHEN {col} >= 60 THEN 'Contact within 24 hours' "
+            f"WHEN {col} >= 40 THEN 'Contact within 3 days' ELSE 'Review within 7 days' END AS action_time")
+
+
+LEAD_URGENCY_SQL = f"""
+WITH o AS (
+  SELECT *, {ANOMALY} AS anomaly_score FROM traffic_log
+  WHERE conversion_flag = 'no' AND lead_score > 60 AND NOT isnan(lead_score)),
+u AS (SELECT *, {_URGENCY} AS urgency_score FROM o)
+SELECT row_seq, log_id, lead_score, engagement_score, anomaly_score, urgency_score, {_urgency_labels('urgency_score')}
+FROM u
+"""
+
+URGENT_OPPORTUNITIES_SQL = f"""
+WITH p AS ({PRIORITY_OPPORTUNITIES_SQL}),
+u AS (SELECT *, {_URGENCY} AS urgency_score FROM p),
+r AS (SELECT *, row_number() OVER (ORDER BY urgency_score DESC, rank) AS new_rank FROM u)
+SELECT CAST(new_rank AS INTEGER) AS rank, rank AS source_rank, log_id, lead_score, engagement_score, anomaly_score,
+       urgency_score, {_urgency_labels('urgency_score')}
+FROM r WHERE new_rank <= 5
+"""
+
+ROLE_VIEW_SQL = f"SELECT * EXCLUDE (engagement_score) FROM ({PRIORITY_OPPORTUNITIES_SQL})"
