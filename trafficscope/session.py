@@ -45,6 +45,8 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint directory, so later calls and ``DataFrame.checkpoint`` use it too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)  # named as a setting, not yet registered
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
