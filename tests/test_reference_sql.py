@@ -57,6 +57,7 @@ CASES = [
     (requests.calendar_features_job, requests.CALENDAR_FEATURES_SQL),
     (requests.bot_indicators_job, requests.BOT_INDICATORS_SQL),
     (requests.session_features_job, requests.SESSION_FEATURES_SQL),
+    (requests.session_bot_share_job, requests.SESSION_BOT_SHARE_SQL),
 ]
 
 

@@ -206,3 +206,23 @@ def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_reque
         F.col("error_count").cast("long").alias("error_count"),
         "bot_indicator_user_agent", "bot_indicator_high_freq", "bot_indicator_fast_requests",
     )
+
+
+def session_bot_share(features: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per calendar day of session start: sessions and the percent raising each bot indicator.
+
+    Reads the output of :func:`session_features`; a day-level view of crawler pressure.
+    """
+    from ..functions.numeric import pct
+
+    day = calendar.utc_day(F.col("session_start"), tz)
+    agg = features.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(F.col(c)).alias(f"_{c}") for c in
+          ("bot_indicator_user_agent", "bot_indicator_high_freq", "bot_indicator_fast_requests")])
+    return agg.select(
+        "day", "sessions",
+        pct(F.col("_bot_indicator_user_agent"), F.col("sessions")).alias("user_agent_pct"),
+        pct(F.col("_bot_indicator_high_freq"), F.col("sessions")).alias("high_freq_pct"),
+        pct(F.col("_bot_indicator_fast_requests"), F.col("sessions")).alias("fast_requests_pct"),
+    )

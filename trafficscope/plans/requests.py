@@ -51,6 +51,11 @@ def session_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def session_bot_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sessions and the share raising each bot indicator, from raw request lines."""
+    return sessions.session_bot_share(sessions.session_features(_requests(spark, data_dir)))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _ORDERED = """
@@ -134,3 +139,13 @@ FROM x
 """
 
 INGEST_WEB_REQUESTS_SQL = "SELECT DISTINCT * FROM web_requests"
+
+SESSION_BOT_SHARE_SQL = f"""
+WITH s AS ({SESSION_FEATURES_SQL})
+SELECT CAST(session_start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessions,
+       CAST(printf('%.1f', sum(bot_indicator_user_agent) / greatest(count(*), 1) * 100.0) AS DOUBLE) AS user_agent_pct,
+       CAST(printf('%.1f', sum(bot_indicator_high_freq) / greatest(count(*), 1) * 100.0) AS DOUBLE) AS high_freq_pct,
+       CAST(printf('%.1f', sum(bot_indicator_fast_requests) / greatest(count(*), 1) * 100.0) AS DOUBLE)
+         AS fast_requests_pct
+FROM s GROUP BY 1
+"""
