@@ -7,6 +7,7 @@ fixed order, a ``StandardScaler`` (mean and sample standard deviation) and a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -162,7 +163,9 @@ def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 30, max_de
                      ) -> tuple[PipelineModel, DataFrame]:
     """Fit scaler and forest on the training split; return the model and split-labelled rows.
 
-    The forest makes one pass over its input per tree level, so an input read as fewer
+    The scaler and the forest read their input several times (statistics, split
+    candidates, one pass per tree level), so the training rows are kept for the duration
+    of the fit (memory, spilling to disk) and released afterwards. An input read as fewer
     partitions than the cluster has cores is spread out first.
     """
     rows = log_features(labelled_rows(log)).withColumn("split", split_column(seed))
@@ -170,7 +173,11 @@ def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 30, max_de
     cores = train.sparkSession.sparkContext.defaultParallelism
     if train.rdd.getNumPartitions() < cores:
         train = train.repartition(cores)
-    model = classifier_pipeline(seed, num_trees, max_depth).fit(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = classifier_pipeline(seed, num_trees, max_depth).fit(train)
+    finally:
+        train.unpersist()
     return model, rows
 
 
