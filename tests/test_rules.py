@@ -142,3 +142,13 @@ def test_time_range_bounds(spark):
     assert filter_time_range(log, "all", as_of).count() == 4
     assert filter_time_range(log, "bogus", as_of).count() == 4
     assert kpis.previous_period_kpis(log, "all", as_of).count() == 0
+
+
+def test_r1_matches_python_on_many_ties(spark):
+    import random
+    rnd = random.Random(5)
+    xs = [rnd.randint(0, 200000) / 2000.0 for _ in range(4000)]          # many exact .x5 ties
+    xs += [k / 3.0 for k in range(0, 3000)] + [a / b * 100 for a in range(0, 60) for b in range(1, 40)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(r1(F.col("x"))).collect()]
+    assert got == [round(x, 1) for x in xs]
