@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import reuse_per_context
@@ -213,7 +213,10 @@ def accuracy_by_split(predictions: DataFrame) -> DataFrame:
 
 def confusion_matrix(predictions: DataFrame, actual_col: str = "actual",
                      predicted_col: str = "prediction") -> DataFrame:
-    """All nine actual-by-predicted counts (zeros kept) with overall accuracy on every row."""
+    """All nine actual-by-predicted counts (zeros kept) with overall accuracy on every row.
+
+    Counts are one aggregation over the predictions; at most nine rows meet afterwards.
+    """
     counts = predictions.groupBy(F.col(actual_col).alias("actual"), F.col(predicted_col).alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("n"))
     grid = predictions.sparkSession.range(1).select(F.inline(F.array(*[
@@ -221,25 +224,21 @@ def confusion_matrix(predictions: DataFrame, actual_col: str = "actual",
         for a in TRAFFIC_CLASSES for p in TRAFFIC_CLASSES])))
     cells = grid.join(F.broadcast(counts), ["actual", "predicted"], "left") \
         .select("actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
-    totals = counts.agg(F.sum("n").alias("_total"),
-                        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n"))).alias("_right"))
-    return cells.crossJoin(F.broadcast(totals)).select(  # one-row totals
-        "actual", "predicted", "n",
-        F.coalesce(F.try_divide(F.col("_right").cast("double"), F.col("_total").cast("double")),
-                   F.lit(0.0)).alias("accuracy"))
+    grid_window = Window.partitionBy()  # the nine cells
+    right = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)).over(grid_window)
+    total = F.sum("n").over(grid_window)
+    return cells.select("actual", "predicted", "n",
+                        F.coalesce(F.try_divide(right.cast("double"), total.cast("double")),
+                                   F.lit(0.0)).alias("accuracy"))
 
 
 def feature_importance(model: PipelineModel, k: int = 6) -> DataFrame:
     """The ``k`` most important features as percentages and relative to the largest."""
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.getActiveSession()
     weights = model.stages[-1].featureImportances.toArray().tolist()
     rows = [(i, name, float(w) * 100.0) for i, (name, w) in enumerate(zip(MODEL_FEATURES, weights))]
     table = spark.createDataFrame(rows, "position int, feature string, importance_pct double")
     top = table.orderBy(F.desc("importance_pct"), "position").limit(k)
-    from pyspark.sql import Window
-
     ordered = Window.orderBy(F.desc("importance_pct"), "position")
     return top.select(
         F.row_number().over(ordered).cast("int").alias("rank"), "feature", "importance_pct",

@@ -41,9 +41,10 @@ def bot_score_outliers(log: DataFrame, q: float = 0.8, exact: bool = True,
         if threshold is None:
             return log.where(F.lit(False)).withColumn("threshold", F.lit(None).cast("double"))
         return log.where(score >= F.lit(threshold)).withColumn("threshold", F.lit(float(threshold)))
-    cut = log.agg(approx_quantile(F.col("bot_score"), q, accuracy).alias("threshold"))
-    return (log.crossJoin(F.broadcast(cut))  # one row
-            .where(score >= F.col("threshold")))
+    cut = log.agg(approx_quantile(F.col("bot_score"), q, accuracy)).first()[0]
+    if cut is None:
+        return log.where(F.lit(False)).withColumn("threshold", F.lit(None).cast("double"))
+    return log.where(score >= F.lit(float(cut))).withColumn("threshold", F.lit(float(cut)))
 
 
 def bot_selection(log: DataFrame, q: float = 0.8, n: int = 500, seed: int = 42) -> tuple[DataFrame, str]:
@@ -145,17 +146,17 @@ def threat_summary(log: DataFrame, cap: int | None = 200) -> DataFrame:
 def summarise_threats(total_bot_requests: DataFrame, threats: DataFrame) -> DataFrame:
     """Headline: bot requests, unique addresses, mean score, block and monitor counts.
 
-    ``total_bot_requests`` is a one-row frame with that column; the rest is over
-    ``threats`` (a stored, capped list).
+    ``total_bot_requests`` is a one-row frame with that column (its single number is read
+    once); the rest is aggregated over ``threats`` (a stored, capped list).
     """
-    agg = threats.agg(
+    total = total_bot_requests.first()[0]
+    return threats.agg(
+        F.lit(total).cast("long").alias("total_bot_requests"),
         F.count(F.lit(1)).alias("unique_bot_ips"),
         F.coalesce(r1(F.avg("abuse_score")), F.lit(0.0)).alias("avg_abuse_score"),
         F.count_if(F.col("recommended_action") == "block").alias("block_count"),
         F.count_if(F.col("recommended_action") == "monitor").alias("monitor_count"),
     )
-    return total_bot_requests.crossJoin(agg).select(  # both sides are one row
-        "total_bot_requests", "unique_bot_ips", "avg_abuse_score", "block_count", "monitor_count")
 
 
 def bot_request_total(log: DataFrame, mode: str, selected: DataFrame) -> DataFrame:
