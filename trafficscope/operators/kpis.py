@@ -122,8 +122,7 @@ def _as_metric_rows(kpis: DataFrame, by: list[str], fill_lead: bool = False) ->
     wide = kpis.select(*by, *cols)
     if fill_lead:
         wide = wide.fillna(0.0, subset=["avg_lead_score"])
-    return wide.unpivot(by or None, KPI_METRICS, "metric", "value") if by else \
-        wide.unpivot([], KPI_METRICS, "metric", "value")
+    return wide.unpivot(by, KPI_METRICS, "metric", "value")
 
 
 def trend_columns(metric: Column, current: Column, previous: Column) -> list[Column]:
@@ -317,5 +316,5 @@ def kpi_signals(kpis: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """One row per rate metric with its status signal (low-side bounds inclusive)."""
     by = list(by)
     wide = kpis.select(*by, *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in RATE_METRICS])
-    long = wide.unpivot(by, RATE_METRICS, "metric", "value") if by else wide.unpivot([], RATE_METRICS, "metric", "value")
+    long = wide.unpivot(by, RATE_METRICS, "metric", "value")
     return long.withColumn("signal", kpi_signal(F.col("metric"), F.col("value")))
