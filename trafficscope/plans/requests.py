@@ -27,7 +27,7 @@ def request_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_requests_job(spark: SparkSession, data_dir: str, gap_seconds: float = 1800.0) -> DataFrame:
     """Session number and position of every request (30-minute inactivity gap)."""
-    return sessions.sessionize_requests(_requests(spark, data_dir), gap_seconds).drop("ts")
+    return sessions.sessionize_requests(_requests(spark, data_dir), gap_seconds)
 
 
 def calendar_features_job(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
@@ -83,7 +83,7 @@ SELECT request_id, ip_address, ts, requests_per_ip, gap AS seconds_since_last_re
 """
 
 SESSIONIZE_REQUESTS_SQL = _ORDERED + """
-SELECT request_id, ip_address, CAST(session_no AS INTEGER) AS session_no,
+SELECT request_id, ip_address, ts, CAST(session_no AS INTEGER) AS session_no,
        CAST(request_no AS INTEGER) AS request_no FROM r
 """
 
