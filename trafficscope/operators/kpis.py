@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import reuse_per_context
-from ..functions.calendar import utc_day
+from ..functions.calendar import hour_of_day, utc_day, weekday_index
 from ..functions.numeric import col_or_null, nan_to_null, pct, r1
 from ..functions.rules import kpi_signal
 from ..functions.text import has_text, traffic_label
@@ -247,8 +247,6 @@ def campaign_kpi_trends(log: DataFrame, as_of: datetime, time_range: str = "7d")
 
 def hourly_traffic_profile(log: DataFrame, tz: str = "UTC") -> DataFrame:
     """KPI block per weekday (1 = Monday ... 7 = Sunday) and hour of event time."""
-    from ..functions.calendar import hour_of_day, weekday_index
-
     slots = log.withColumn("weekday", weekday_index(F.col("ts"), tz) + 1) \
         .withColumn("hour", hour_of_day(F.col("ts"), tz))
     return summary_kpis(slots, by=["weekday", "hour"])

@@ -16,10 +16,13 @@ Results are identical to a single window over each address.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar
+from ..functions.numeric import pct
 from ..session import shuffle_width
 
 # User-agent substrings that mark automated clients, matched without regard to case.
@@ -56,8 +59,6 @@ def _with_bucket(rows: DataFrame, bucket_seconds: int, max_bucket_rows: int) ->
 
 def agent_pattern(markers: list[str] | None = None) -> str:
     """Case-insensitive regular expression matching any of the markers as a substring."""
-    import re
-
     return "(?i)(" + "|".join(re.escape(m) for m in (markers or AUTOMATED_AGENT_MARKERS)) + ")"
 
 
@@ -242,8 +243,6 @@ def session_bot_share(features: DataFrame, tz: str = "UTC") -> DataFrame:
 
     Reads the output of :func:`session_features`; a day-level view of crawler pressure.
     """
-    from ..functions.numeric import pct
-
     day = calendar.utc_day(F.col("session_start"), tz)
     agg = features.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
