@@ -177,13 +177,21 @@ def calendar_features(requests: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def indicator_columns(max_requests: int = 100, min_gap: float = 1.0,
-                      markers: list[str] | None = None) -> list[Column]:
-    """The three 0/1 indicators over rows of :func:`ordered_requests`."""
+def with_agent_flag(requests: DataFrame, markers: list[str] | None = None) -> DataFrame:
+    """Add ``_agent_flag`` (1 when the user agent looks automated) before any shuffle.
+
+    The flag is all later steps need from the agent string, which can run to thousands
+    of characters, so only one small number travels through de-duplication and sorting.
+    """
     agent = F.coalesce(F.col("user_agent").rlike(agent_pattern(markers)), F.lit(False))
+    return requests.withColumn("_agent_flag", agent.cast("int"))
+
+
+def indicator_columns(max_requests: int = 100, min_gap: float = 1.0) -> list[Column]:
+    """The three 0/1 indicators over rows of :func:`ordered_requests` carrying ``_agent_flag``."""
     high = F.coalesce(F.col("requests_per_ip") > max_requests, F.lit(False))
     fast = F.coalesce(F.col("gap_seconds") < min_gap, F.lit(False))
-    return [agent.cast("int").alias("bot_indicator_user_agent"),
+    return [F.col("_agent_flag").alias("bot_indicator_user_agent"),
             high.cast("int").alias("bot_indicator_high_freq"),
             fast.cast("int").alias("bot_indicator_fast_requests")]
 
@@ -192,8 +200,9 @@ def bot_indicators(requests: DataFrame, max_requests: int = 100, min_gap: float
                    markers: list[str] | None = None,
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Automated agent, high-volume address and fast repeat request flags per request."""
-    rows = ordered_requests(requests, bucket_seconds=bucket_seconds, columns=["user_agent"])
-    return rows.select("request_id", *indicator_columns(max_requests, min_gap, markers))
+    rows = ordered_requests(with_agent_flag(requests, markers), bucket_seconds=bucket_seconds,
+                            columns=["_agent_flag"])
+    return rows.select("request_id", *indicator_columns(max_requests, min_gap))
 
 
 def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_requests: int = 100,
@@ -204,10 +213,10 @@ def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_reque
     One aggregation over sessionized requests; it merges partially in every task, so a
     month-long crawler session is reduced before it is shuffled.
     """
-    rows = ordered_requests(requests, gap_seconds, bucket_seconds,
-                            columns=["path", "status", "user_agent"]).select(
+    rows = ordered_requests(with_agent_flag(requests, markers), gap_seconds, bucket_seconds,
+                            columns=["path", "status", "_agent_flag"]).select(
         "ip_address", "session_no", "request_no", "ts", "path", "status", "requests_per_ip", "gap_seconds",
-        *indicator_columns(max_requests, min_gap, markers))
+        *indicator_columns(max_requests, min_gap))
     sessions = rows.groupBy("ip_address", "session_no").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("_end"),
