@@ -114,7 +114,8 @@ def test_calendar_features(spark):
     assert local["a"] == 17
 
 
-def test_agent_pattern_is_case_insensitive(spark):
-    df = spark.createDataFrame([("Googlebot",), ("HeadlessChrome",), ("curl/8",), ("Mozilla",), (None,)], "user_agent string")
-    got = [r[0] for r in df.selectExpr(f"coalesce(user_agent rlike '{sessions.agent_pattern()}', false)").collect()]
-    assert got == [True, True, True, False, False]
+def test_agent_flag_is_case_insensitive(spark):
+    df = spark.createDataFrame([("Googlebot",), ("HeadlessChrome",), ("curl/8",), ("Mozilla",), (None,), ("",)],
+                               "user_agent string")
+    got = [r[0] for r in sessions.with_agent_flag(df).select("_agent_flag").collect()]
+    assert got == [1, 1, 1, 0, 0, 0]

@@ -16,12 +16,10 @@ Results are identical to a single window over each address.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import calendar
+from ..functions import calendar, reuse_per_context
 from ..functions.numeric import pct
 from ..session import shuffle_width
 
@@ -57,11 +55,6 @@ def _with_bucket(rows: DataFrame, bucket_seconds: int, max_bucket_rows: int) ->
     return rows.withColumn("_bucket", F.col("_coarse") * F.lit(_SLICES) + fine).drop("_coarse", "_slices")
 
 
-def agent_pattern(markers: list[str] | None = None) -> str:
-    """Case-insensitive regular expression matching any of the markers as a substring."""
-    return "(?i)(" + "|".join(re.escape(m) for m in (markers or AUTOMATED_AGENT_MARKERS)) + ")"
-
-
 def _micros(c: Column) -> Column:
     return F.unix_micros(c)
 
@@ -183,8 +176,17 @@ def with_agent_flag(requests: DataFrame, markers: list[str] | None = None) -> Da
     The flag is all later steps need from the agent string, which can run to thousands
     of characters, so only one small number travels through de-duplication and sorting.
     """
-    agent = F.coalesce(F.col("user_agent").rlike(agent_pattern(markers)), F.lit(False))
-    return requests.withColumn("_agent_flag", agent.cast("int"))
+    return requests.withColumn("_agent_flag", _agent_flag(tuple(markers or AUTOMATED_AGENT_MARKERS)))
+
+
+@reuse_per_context
+def _agent_flag(markers: tuple) -> Column:
+    """1 when the lower-cased agent contains any marker (substring tests, no regex)."""
+    agent = F.lower(F.col("user_agent"))
+    hit = agent.contains(markers[0])
+    for marker in markers[1:]:
+        hit = hit | agent.contains(marker)
+    return F.coalesce(hit, F.lit(False)).cast("int")
 
 
 def indicator_columns(max_requests: int = 100, min_gap: float = 1.0) -> list[Column]:
