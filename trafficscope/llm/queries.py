@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficscope.llm import bpe, language, quality_model
+from trafficscope.llm import bpe, language, personal_data, quality_model
+from trafficscope.llm.decontamination import find_leaks
+from trafficscope.llm.quality_rules import apply_rules
 from trafficscope.llm.similarity_join import similarity_join
+from trafficscope.llm.url_filter import judge_urls
 from trafficscope.session import shared_root
 
 KEEP_SCORE = 0.7
@@ -56,3 +59,31 @@ def token_digests(spark: SparkSession, sf_dir: str, vocabulary: str | None = Non
                              F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"), "token_ids")
     return (bpe.decode_tokens(digests, automaton, drop_ids=True)
             .select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.personal_data(table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.KINDS[:4]))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and how much of it matches."""
+    return find_leaks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    return apply_rules(table(spark, sf_dir, "documents"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block verdict of every page, by rule or by its redirects and canonical links."""
+    return judge_urls(table(spark, sf_dir, "pages"), URL_RULES)

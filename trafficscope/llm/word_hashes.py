@@ -18,6 +18,8 @@ _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_CODE[65:91] = _BYTE_CODE[97:123]
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
+#: For plain terms, ASCII punctuation separates too.
+_IS_BREAK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -49,9 +51,9 @@ def _pieces(texts: list[str | None]) -> Iterator[tuple[int, bytes]]:
         yield i, data
 
 
-def _hash_pieces(group: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def _hash_pieces(group: list[tuple[int, bytes]], breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" ".join(p for _, p in group) + b" ", dtype=np.uint8)
-    space = _IS_SPACE[data]
+    space = breaks[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
     total = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -62,17 +64,21 @@ def _hash_pieces(group: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray
     return words, owner[np.searchsorted(bounds, start, side="right")]
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and ``offsets``: text i has words offsets[i]:offsets[i + 1]."""
+def word_hashes(texts: list[str | None], plain_terms: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and ``offsets``: text i has words offsets[i]:offsets[i + 1].
+
+    With ``plain_terms``, ASCII punctuation separates words as well.
+    """
+    breaks = _IS_BREAK if plain_terms else _IS_SPACE
     found, group, size = [], [], 0
     for piece in _pieces(texts):
         group.append(piece)
         size += len(piece[1])
         if size >= PIECE_BYTES:
-            found.append(_hash_pieces(group))
+            found.append(_hash_pieces(group, breaks))
             group, size = [], 0
     if group:
-        found.append(_hash_pieces(group))
+        found.append(_hash_pieces(group, breaks))
     words = np.concatenate([w for w, _ in found]) if found else np.zeros(0, np.uint64)
     owner = np.concatenate([o for _, o in found]) if found else np.zeros(0, np.int64)
     return words, np.searchsorted(owner, np.arange(len(texts) + 1))
