@@ -8,6 +8,7 @@ benchmark item and equal words are counted, whatever was substituted in between.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,17 +21,21 @@ MASKS = ("1101100101", "1011010011")
 SPAN = 10
 #: A leak has this share of an item's words in place, or so many of them.
 LEAST_SHARE, LEAST_WORDS = 0.5, 13
-#: Benchmark windows up to which they are sent to every task (24 bytes each); more are joined by shuffle.
-BROADCAST_WINDOWS = 2_000_000
+#: Masked benchmark windows sent to every task at once (24 bytes each); a larger benchmark takes several passes.
+BLOCK_WINDOWS = 2_000_000
 
 
 def _masked(table: DataFrame, kept: list[str]) -> DataFrame:
-    """One row for each window and mask: its hash and the 1-based place of its first word."""
+    """One row for each window and mask: its hash and the 1-based place of its first word.
+
+    ``words`` stays a column, which costs nothing as long as the next step is planned into the same
+    generated code: rows that don't match are never built.
+    """
     windows = (table.filter(F.size("words") >= SPAN)
                .select(*kept, "words", F.explode(F.sequence(F.lit(1), F.size("words") - SPAN + 1)).alias("place")))
     word = lambda k: F.get("words", F.col("place") + (k - 1))
     hashes = [F.xxhash64(F.lit(m), *(word(k) for k, used in enumerate(mask) if used == "1")) for m, mask in enumerate(MASKS)]
-    return reduce(DataFrame.union, [windows.select(*kept, "words", "place", h.alias("seed")) for h in hashes])
+    return windows.select(*kept, "words", "place", F.explode(F.array(*hashes)).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -43,14 +48,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     leak from chance and are never found; null texts have no words; repeated rows count once.
     """
     items = benchmark.select("item_id", words_of(F.lower("text")).alias("words")).filter(F.size("words") >= SPAN)
-    seeds = (_masked(items, ["item_id"]).select("seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("n_words"))
-             .distinct())
     windows = items.agg(F.sum(F.size("words")) * len(MASKS)).first()[0] or 0
-    seeds = seeds.hint("broadcast" if windows <= BROADCAST_WINDOWS else "shuffle_hash")
+    blocks = max(1, math.ceil(windows / BLOCK_WINDOWS))
     start = F.col("place") - F.col("item_place") + 1
-    hits = (_masked(docs.select("doc_id", words_of(F.lower("text")).alias("words")), ["doc_id"]).join(seeds, "seed")
-            .select("doc_id", "item_id", start.alias("start"), "n_words",
-                    F.slice("words", F.greatest(start, F.lit(1)), F.col("n_words") + F.least(start - 1, F.lit(0))).alias("found")))
+
+    def hits_of(block: int) -> DataFrame:
+        seeds = (_masked(items.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block), ["item_id"])
+                 .select("seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("n_words")).distinct())
+        return (_masked(docs.select("doc_id", words_of(F.lower("text")).alias("words")), ["doc_id"]).join(F.broadcast(seeds), "seed")
+                .select("doc_id", "item_id", start.alias("start"), "n_words",
+                        F.slice("words", F.greatest(start, F.lit(1)), F.col("n_words") + F.least(start - 1, F.lit(0))).alias("found")))
+
+    hits = reduce(DataFrame.union, map(hits_of, range(blocks)))
     places = hits.groupBy("doc_id", "item_id", "start", "n_words").agg(F.first("found").alias("found"))
     laid = places.join(items.withColumnRenamed("words", "item"), "item_id")
     item = F.slice("item", F.greatest(2 - F.col("start"), F.lit(1)), F.col("n_words"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trafficscope.llm import bpe, language, personal_data, quality_model
 from trafficscope.llm.decontamination import find_leaks
 from trafficscope.llm.quality_rules import apply_rules
+from trafficscope.llm.repeated_passages import remove_repeats
 from trafficscope.llm.similarity_join import similarity_join
 from trafficscope.llm.url_filter import judge_urls
 from trafficscope.session import shared_root
@@ -87,3 +88,8 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block verdict of every page, by rule or by its redirects and canonical links."""
     return judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones, without those passages."""
+    return remove_repeats(table(spark, sf_dir, "documents"))
