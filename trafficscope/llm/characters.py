@@ -8,7 +8,8 @@ from functools import cache
 import numpy as np
 
 LETTER, UPPER, DIGIT, SPACE, PLAIN = 1, 2, 4, 8, 16
-PIECE_CHARS = 1_000_000
+#: Small enough for the arrays of a piece to stay in a processor's cache.
+PIECE_CHARS = 1 << 17
 _PLAIN_MARKS = frozenset(".,;:'\"?-()’“”«»¿¡")
 
 

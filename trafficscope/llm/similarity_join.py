@@ -39,6 +39,8 @@ BUCKET_SHINGLES = 2_000_000
 COMMON = 10_000
 #: A shingle in so many sets of one batch is known to be shared; only a marker of it is dealt out.
 BATCH_SHARED = 64
+#: Shingles in so many sets come last in the global order, so that passages of many documents seldom reach a prefix.
+FREQUENT = 32
 #: Classes in a block.
 BLOCK = 1_000
 #: Longest extension of a prefix, and the most shared shingles asked for.
@@ -103,7 +105,11 @@ def _range_of(values: np.ndarray, n: int) -> np.ndarray:
 
 
 def shared_shingles(docs: DataFrame, classes: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``(set_key, n, shingles)``: the sorted shared shingles of each class that can have a link."""
+    """``(set_key, n, shingles)``: the shared shingles of each class that can have a link, in the global order.
+
+    Frequent shingles come last. Whether one is frequent is decided for all documents alike: where
+    all its occurrences meet, or by a marker from any batch that was full of it.
+    """
     total = classes.agg(F.sum("n_shingles"), F.count("*")).first()
     buckets = max(1, math.ceil((total[0] or 0) / BUCKET_SHINGLES))
     common = {r.set_key: r.doc_id for r in
@@ -147,11 +153,14 @@ def shared_shingles(docs: DataFrame, classes: DataFrame, width: int, threshold:
         group = np.cumsum(new) - 1
         shared = np.zeros(len(s), dtype=bool)
         shared[group[1:][~new[1:] & (k[1:] != k[:-1])]] = True
-        shared[group[n == 0]] = True
+        frequent = np.bincount(group, minlength=len(s)) >= FREQUENT
+        frequent[group[n == 0]] = True
+        shared |= frequent
         keep = shared[group] & (n > 0)
         keys = np.concatenate([k[keep], keys[~own]])
         sizes = np.concatenate([n[keep], -sizes[~own]])
-        shingles = np.concatenate([s[keep], shingles[~own]])
+        last = np.concatenate([frequent[group][keep], np.ones((~own).sum(), dtype=bool)])
+        shingles = np.concatenate([s[keep], shingles[~own]]) >> np.uint64(2) | last.astype(np.uint64) << np.uint64(62)
         order = np.argsort(keys, kind="stable")
         keys, sizes, shingles = keys[order], sizes[order], shingles[order]
         return _as_batch(list(_pack(_range_of(keys.view(np.uint64), buckets), keys, sizes, shingles)))

@@ -8,10 +8,12 @@ piece size, so a text of any length is handled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
-PIECE_BYTES = 2_000_000
+#: Small enough for the arrays of a piece to stay in a processor's cache.
+PIECE_BYTES = 1 << 17
 SPACES = b" \t\n\v\f\r"
 
 _rng = np.random.default_rng(20240229)
@@ -32,6 +34,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+@lru_cache(maxsize=4)
 def _powers(base: int, length: int) -> np.ndarray:
     out = np.full(length, base, dtype=np.uint64)
     out[0] = 1
@@ -56,9 +59,11 @@ def _hash_pieces(group: list[tuple[int, bytes]], breaks: np.ndarray) -> tuple[np
     space = breaks[data]
     edge = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edge[::2], edge[1::2]
+    room = 1 << max(18, len(data).bit_length())
+    powers, inverses = _powers(_BASE, room), _powers(_INVERSE, room)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _powers(_BASE, len(data)), out=total[1:])
-    words = mix((total[end] - total[start]) * _powers(_INVERSE, len(data))[start])
+    np.cumsum(_BYTE_CODE[data] * powers[:len(data)], out=total[1:])
+    words = mix((total[end] - total[start]) * inverses[start])
     bounds = np.cumsum([len(p) + 1 for _, p in group])
     owner = np.array([i for i, _ in group], dtype=np.int64)
     return words, owner[np.searchsorted(bounds, start, side="right")]
