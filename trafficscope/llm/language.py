@@ -65,7 +65,8 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(sums["lang"].unique())
     counts = np.zeros((BUCKETS + 1, len(langs)))
-    counts[sums["bucket"], np.searchsorted(langs, sums["lang"]) if langs else []] = sums["n"]
+    if langs:
+        counts[sums["bucket"].to_numpy(), np.searchsorted(langs, sums["lang"])] = sums["n"]
     grams = counts[:BUCKETS] + SMOOTHING
     rows = counts[BUCKETS:] / max(1, counts[BUCKETS].sum())
     return langs, np.log(np.vstack([grams / grams.sum(axis=0), rows]))

@@ -196,7 +196,7 @@ def redact(text: str | None, spans: list[dict] | None) -> str | None:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with its personal data and telling terms replaced in ``text``; all else stays."""
-    found = personal_data(docs).filter(F.size("spans") > 0).select("text_key", F.col("spans").alias("_spans")).dropDuplicates(["text_key"])
+    found = personal_data(docs).filter(F.size("spans") > 0).select("text_key", "spans").dropDuplicates(["text_key"])
     columns = docs.columns
     place = columns.index("text")
 
@@ -207,6 +207,5 @@ def sanitise(docs: DataFrame) -> DataFrame:
                 texts = [redact(t, s) for t, s in zip(rows.column(place).to_pylist(), rows.column(len(columns)).to_pylist())]
                 yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if i == place else rows.column(i) for i in range(len(columns))], columns)
 
-    keyed = docs.withColumn("_key", text_key())
-    return (keyed.join(found, keyed["_key"] == found["text_key"], "left").select(*(keyed[f"`{c}`"] for c in columns), "_spans")
+    return (docs.join(found, F.xxhash64(docs["text"].cast("string")) == found["text_key"], "left").select(*(docs[f"`{c}`"] for c in columns), found["spans"])
             .mapInArrow(apply, docs.withColumn("text", F.col("text").cast("string")).schema))

@@ -86,7 +86,8 @@ def fit(statistics: DataFrame, labels: DataFrame) -> QualityModel:
 
     Spark sums counts, values and products per class; only these sums reach the planner. Rows
     labelled more than once count as often; null labels don't count. A class without rows gets the
-    pooled distribution of the other, so that scores follow the class shares alone.
+    distribution of the other, so that scores follow the class shares alone. Without any labelled
+    row nothing speaks against a text, and all score 1.
     """
     size = len(STATISTICS)
     value = lambda i: F.element_at("statistics", i + 1)
@@ -100,7 +101,7 @@ def fit(statistics: DataFrame, labels: DataFrame) -> QualityModel:
         products[r.label][np.tril_indices(size)] = r.products
         products[r.label] += np.tril(products[r.label], -1).T
     if not count.sum():
-        raise ValueError("no labelled rows to learn from")
+        return QualityModel(np.zeros((2, size)), np.stack([np.eye(size)] * 2), np.array([-1e4, 0.0]))
     empty = count == 0
     sums[empty], products[empty] = sums.sum(axis=0), products.sum(axis=0)
     weight = np.where(empty, count.sum(), count)
