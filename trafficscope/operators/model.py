@@ -71,8 +71,11 @@ def validate_features(requests: DataFrame, body_col: str = "body") -> DataFrame:
 def _validation_parts(body_col: str) -> dict:
     body = F.col(body_col)
     schema = "struct<" + ",".join(f"`{f}`:string" for f in MODEL_FEATURES) + ">"
-    trimmed = F.trim(body)
-    valid_body = F.coalesce(F.get_json_object(body, "$").isNotNull() & (trimmed != F.lit("null")), F.lit(False))
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
+    # inside brackets, a second value or text after the first one doesn't parse any more
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    valid_body = F.coalesce(F.try_parse_json(body).isNotNull() & F.try_parse_json(wrapped).isNotNull()
+                            & (trimmed != F.lit("null")), F.lit(False))
     is_object = F.coalesce(trimmed.startswith("{"), F.lit(False))
     # one text value per feature, in order; a non-object body has none of them
     raw = F.when(is_object, F.array(*[_unquote_overflow(F.col("_doc")[f]) for f in MODEL_FEATURES])) \
@@ -152,6 +155,10 @@ def split_column(seed: int = 42, test_percent: int = 20, key: str = "log_id") ->
     return F.when(bucket < test_percent, "test").otherwise("train")
 
 
+#: Partitions of the training rows; part of what makes a model repeatable, so independent of the cluster.
+TRAIN_PARTITIONS = 64
+
+
 def classifier_pipeline(seed: int = 42, num_trees: int = 30, max_depth: int = 8) -> Pipeline:
     forest = RandomForestClassifier(featuresCol="_scaled", labelCol="label", predictionCol="_pred_index",
                                     probabilityCol="_probability", rawPredictionCol="_raw",
@@ -165,14 +172,16 @@ def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 30, max_de
 
     The scaler and the forest read their input several times (statistics, split
     candidates, one pass per tree level), so the training rows are kept for the duration
-    of the fit (memory, spilling to disk) and released afterwards. An input read as fewer
-    partitions than the cluster has cores is spread out first.
+    of the fit (memory, spilling to disk) and released afterwards. The forest samples rows by
+    partition, so rows are dealt to ``TRAIN_PARTITIONS`` partitions by ``row_seq`` and sorted
+    there: the same log gives the same model on any cluster. All three classes are declared,
+    also when the log lacks one.
     """
     rows = log_features(labelled_rows(log)).withColumn("split", split_column(seed))
-    train = rows.where(F.col("split") == "train")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
+    classes = {"ml_attr": {"name": "label", "type": "nominal", "vals": list(TRAFFIC_CLASSES)}}
+    train = (rows.where(F.col("split") == "train")
+             .select("row_seq", *MODEL_FEATURES, F.col("label").alias("label", metadata=classes))
+             .repartition(TRAIN_PARTITIONS, "row_seq").sortWithinPartitions("row_seq"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = classifier_pipeline(seed, num_trees, max_depth).fit(train)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import reuse_per_context
 from ..functions.numeric import col_or_null, pct, r1
-from ..functions.text import has_text
+from ..functions.text import has_text, traffic_label
 from ..functions.rules import band_higher_better, band_lower_better, health_label, health_score
 from .filters import filter_segment
 from .kpis import country_groups, kpi_partials
@@ -177,3 +177,12 @@ def regional_insights(regions: DataFrame) -> DataFrame:
          ("best_conversion", "conversion_rate")],
         base_order=[(-F.col("total_traffic")).alias("t"), F.col("country").alias("c")],
     )
+
+
+def device_mix(log: DataFrame) -> DataFrame:
+    """Visits, bot share and conversion rate per country and device type; unnamed countries are left out."""
+    return (log.where(has_text(F.col("country"))).groupBy("country", "device_type")
+            .agg(F.count(F.lit(1)).alias("visits"), F.count_if(traffic_label(F.col("traffic_type")) == "Bot").alias("bots"),
+                 F.count_if(F.col("conversion_flag") == "yes").alias("conversions"))
+            .select("country", "device_type", "visits", pct(F.col("bots"), F.col("visits")).alias("bot_percentage"),
+                    pct(F.col("conversions"), F.col("visits")).alias("conversion_rate")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar, reuse_per_context
 from ..functions.numeric import pct
 from ..session import shuffle_width
+from ..sources.requests import distinct_requests
 
 # User-agent substrings that mark automated clients, matched without regard to case.
 AUTOMATED_AGENT_MARKERS = ["bot", "crawl", "spider", "scrapy", "curl", "python-requests",
@@ -265,3 +266,17 @@ def session_bot_share(features: DataFrame, tz: str = "UTC") -> DataFrame:
         pct(F.col("_bot_indicator_high_freq"), F.col("sessions")).alias("high_freq_pct"),
         pct(F.col("_bot_indicator_fast_requests"), F.col("sessions")).alias("fast_requests_pct"),
     )
+
+
+def referrer_sources(requests: DataFrame) -> DataFrame:
+    """Requests, distinct addresses and error share per UTC day and referring host.
+
+    Requests without a referring host form one group per day.
+    """
+    authority = F.regexp_extract(F.coalesce("referrer", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
+    host = F.regexp_replace(F.regexp_replace(F.lower(authority), r"^.*@", ""), r":[0-9]*$", "")
+    rows = distinct_requests(requests, ["ts", "ip_address", "status", "referrer"])
+    return (rows.groupBy(calendar.utc_day(F.col("ts")).alias("day"), F.nullif(host, F.lit("")).alias("referring_host"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("ip_address").alias("distinct_addresses"),
+                 F.count_if(F.col("status") >= 400).alias("errors"))
+            .select("day", "referring_host", "requests", "distinct_addresses", pct(F.col("errors"), F.col("requests")).alias("error_percentage")))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import model as m
-from ..session import input_tag, shared_path
+from ..session import input_tag, input_version, path_exists, shared_path
 from ..sources.schema import TRAFFIC_CLASSES
-from ..sources.traffic import load_table, load_traffic_log, write_table
+from ..sources.traffic import load_table, load_traffic_log, table_path, write_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the classifier trained on ``data_dir`` is saved (scaler and forest together)."""
-    return shared_path(spark, "models", f"traffic_forest-{input_tag(data_dir)}")
+    return shared_path(spark, "models", f"traffic_forest-{input_version(spark, table_path(data_dir, 'traffic_log'))}")
 
 
 def validate_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +48,9 @@ def trained_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier of ``data_dir`` (loaded once per process), trained first if none."""
     path = model_path(spark, data_dir)
     if path not in _LOADED:
-        try:
-            _LOADED[path] = m.load_model(path)
-        except Exception:  # no saved model yet
+        if not path_exists(spark, path):
             return _train_and_save(spark, data_dir)[0]
+        _LOADED[path] = m.load_model(path)
     return _LOADED[path]
 
 
@@ -113,9 +112,9 @@ def score_with_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved scaler and classifier from storage and score the valid requests."""
     path = model_path(spark, data_dir)
     if path not in _LOADED:
-        try:
+        if path_exists(spark, path):
             _LOADED[path] = m.load_model(path)
-        except Exception:  # not trained yet: train and save first
+        else:
             _train_and_save(spark, data_dir)
     return m.score_with_saved_model(_requests(spark, data_dir), path).select(
         "request_id", "prediction", "confidence", "probabilities")

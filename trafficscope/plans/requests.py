@@ -149,3 +149,8 @@ SELECT CAST(session_start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessio
          AS fast_requests_pct
 FROM s GROUP BY 1
 """
+
+
+def referrer_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where requests come from: volume, audience and errors per referring host and day."""
+    return sessions.referrer_sources(_requests(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import threats
-from ..session import input_tag, shared_path
-from ..sources.traffic import load_table, load_traffic_log, write_table
+from ..session import input_version, shared_path
+from ..sources.traffic import load_table, load_traffic_log, table_path, write_table
 from .sql_helpers import ABUSE, LABEL, num
 
 
@@ -40,7 +40,7 @@ def ip_threats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_list_path(spark: SparkSession, data_dir: str) -> str:
     """Where the stored threat list of ``data_dir`` is kept."""
-    return shared_path(spark, "tables", f"threat_list-{input_tag(data_dir)}")
+    return shared_path(spark, "tables", f"threat_list-{input_version(spark, table_path(data_dir, 'traffic_log'))}")
 
 
 def threat_intel_build_job(spark: SparkSession, data_dir: str, cap: int = 200) -> DataFrame:

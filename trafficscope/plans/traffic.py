@@ -132,6 +132,11 @@ def hourly_traffic_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.hourly_traffic_profile(load_traffic_log(spark, data_dir))
 
 
+def device_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where mobile traffic converts: visits, bot share and conversion rate per country and device."""
+    return regions.device_mix(load_traffic_log(spark, data_dir))
+
+
 # --- regions ---------------------------------------------------------------------------
 
 def regional_performance_job(spark: SparkSession, data_dir: str, country: str = "",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="trafficscope-")
         spark.sparkContext.setCheckpointDir(root)
         try:
@@ -72,6 +75,24 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "trafficscope", *parts])
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """Short tag of a table's path and present content: file count, total size and time of change.
+
+    Results stored under it are never taken for those of other data that replaced the table.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(place)
+    state = (summary.getFileCount(), summary.getLength(), files.getFileStatus(place).getModificationTime())
+    return hashlib.sha1(f"{input_tag(path)}:{state}".encode()).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether storage holds ``path``; a storage fault is raised, not taken for a missing path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def input_tag(path: str) -> str:
     """Short stable tag naming derived data by the input it came from."""
     normalized = os.path.abspath(path) if "://" not in path else path

@@ -95,8 +95,18 @@ def read_traffic_log(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder read under its declared schema (no schema inference pass)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table of a data folder under its declared types.
+
+    Columns of the visit log may have any of their aliases. A column that the files lack stays
+    missing, so that jobs can fall back or say so instead of reading nulls.
+    """
+    path = table_path(data_dir, name)
+    present = spark.read.parquet(path).columns
+    source = _source_names(present, COLUMN_ALIASES) if name == "traffic_log" else {}
+    names = {f.name: source.get(f.name, f.name) for f in TABLE_SCHEMAS[name].fields}
+    fields = [T.StructField(names[f.name], f.dataType, True) for f in TABLE_SCHEMAS[name].fields if names[f.name] in present]
+    return (spark.read.schema(T.StructType(fields)).parquet(path)
+            .withColumnsRenamed({used: canonical for canonical, used in names.items() if used != canonical and used in present}))
 
 
 def load_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
