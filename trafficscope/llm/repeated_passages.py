@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficscope.session import shared_root
+
 #: A span is the shortest run from its first sentence with at least so many sentences and words.
 SPAN_SENTENCES, SPAN_WORDS = 2, 15
 ROWS_AT_ONCE = 1_000
@@ -56,8 +58,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spans = (docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.col("text").cast("string"))
              .mapInArrow(find, "span long, doc_id long, text_key long, start int, end int"))
     place = F.struct("doc_id", "text_key", "start")
+    # written before the join: Spark splits the tasks of a very common span only if both sides are shuffled for the join
+    shared_root(docs.sparkSession)
     first = (spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter(~F.col("first").eqNullSafe(F.col("last"))).select("span", "first"))
+             .filter(~F.col("first").eqNullSafe(F.col("last"))).select("span", "first").checkpoint())
     return spans.join(first, "span").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "start", "end")
 
 
