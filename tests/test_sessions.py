@@ -67,12 +67,10 @@ def brute_force(rows, gap=1800.0):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds,max_rows", [(60, 2_000_000), (600, 2_000_000), (900, 2_000_000),
-                                                     (86400 * 60, 2_000_000), (3600, 5), (86400 * 60, 3)])
-def test_ordered_requests_match_brute_force(spark, requests, bucket_seconds, max_rows):
-    # small row limits slice the crowded buckets (the crawler, the scraper bursts)
+@pytest.mark.parametrize("bucket_seconds", [1, 10, 60, 300, 900, 86400 * 60])
+def test_ordered_requests_match_brute_force(spark, requests, bucket_seconds):
     expected = brute_force(requests.collect())
-    got = sessions.ordered_requests(requests, 1800.0, bucket_seconds, max_bucket_rows=max_rows).collect()
+    got = sessions.ordered_requests(requests, 1800.0, bucket_seconds).collect()
     assert len(got) == len(expected)
     for r in got:
         n, delta, session, pos = expected[r["request_id"]]

@@ -28,32 +28,8 @@ from ..sources.requests import distinct_requests
 AUTOMATED_AGENT_MARKERS = ["bot", "crawl", "spider", "scrapy", "curl", "python-requests",
                            "go-http-client", "headless"]
 
-DEFAULT_BUCKET_SECONDS = 900
-DEFAULT_MAX_BUCKET_ROWS = 2_000_000
-_SLICES = 4096  # the most slices one crowded bucket is cut into
-
-
-def _with_bucket(rows: DataFrame, bucket_seconds: int, max_bucket_rows: int) -> DataFrame:
-    """Add ``_bucket``: an ordered time-segment key per address, crowded buckets sliced.
-
-    Requests are counted per (address, time bucket), a partial aggregation. A bucket with
-    more than ``max_bucket_rows`` requests is cut into equal time slices, about four per
-    ``max_bucket_rows`` requests. Only crowded buckets are listed, and there are at most
-    ``rows / max_bucket_rows`` of them, so the list is small enough to broadcast. The key
-    orders like time, and requests with equal times share a slice.
-    """
-    width_us = bucket_seconds * 1_000_000
-    micros = _micros(F.col("ts"))
-    rows = rows.withColumn("_coarse", F.coalesce(F.floor(micros / F.lit(width_us)), F.lit(-1)))
-    crowded = (rows.groupBy("ip_address", "_coarse").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > max_bucket_rows)
-               .select("ip_address", "_coarse",
-                       F.least(F.ceil(F.col("_n") * F.lit(4.0) / F.lit(max_bucket_rows)),
-                               F.lit(_SLICES)).alias("_slices")))
-    rows = rows.join(F.broadcast(crowded), ["ip_address", "_coarse"], "left")
-    offset = micros - F.col("_coarse") * F.lit(width_us)
-    fine = F.coalesce(F.floor(offset * F.col("_slices") / F.lit(width_us)), F.lit(0))
-    return rows.withColumn("_bucket", F.col("_coarse") * F.lit(_SLICES) + fine).drop("_coarse", "_slices")
+# One address's requests are ordered within such stretches of time, and only summaries across them.
+DEFAULT_BUCKET_SECONDS = 300
 
 
 def _micros(c: Column) -> Column:
@@ -61,8 +37,7 @@ def _micros(c: Column) -> Column:
 
 
 def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, columns: list[str] | None = None,
-                     max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, columns: list[str] | None = None) -> DataFrame:
     """Distinct addressed requests with their position in the address's history.
 
     Keeps ``columns`` of the input (all by default) besides id, time and address. Adds
@@ -70,9 +45,8 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
     ``session_no`` (a new session starts when the gap exceeds ``gap_seconds``) and
     ``request_no`` (position in the session). Order is ``(ts, request_id)``.
 
-    A time bucket of one address holding more than ``max_bucket_rows`` requests is cut into
-    consecutive time slices, so even a burst holding a large share of all rows is spread
-    over many tasks.
+    A task holds whole buckets, so ``bucket_seconds`` bounds it by what one address can send in
+    that time. Requests without a time share a bucket before all others.
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     addressed = requests.where(F.col("ip_address").isNotNull())
@@ -82,7 +56,8 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
     # Repeated deliveries are identical rows: ``distinct`` merges them inside each task
     # before anything is shuffled, so even a request delivered millions of times costs
     # one row per task.
-    rows = _with_bucket(addressed.distinct(), bucket_seconds, max_bucket_rows)
+    bucket = F.coalesce(F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)), F.lit(-1))
+    rows = addressed.distinct().withColumn("_bucket", bucket)
     # One shuffle on (address, bucket) serves the windows and the summary aggregation.
     # Its width is fixed to the session's shuffle partitions: the per-row window work is
     # CPU-heavy for its size, so adaptive coalescing into a few large tasks would idle cores.

@@ -56,6 +56,11 @@ def session_bot_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_bot_share(sessions.session_features(_requests(spark, data_dir)))
 
 
+def referrer_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where requests come from: volume, audience and errors per referring host and day."""
+    return sessions.referrer_sources(_requests(spark, data_dir))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _ORDERED = """
@@ -150,7 +155,12 @@ SELECT CAST(session_start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessio
 FROM s GROUP BY 1
 """
 
-
-def referrer_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where requests come from: volume, audience and errors per referring host and day."""
-    return sessions.referrer_sources(_requests(spark, data_dir))
+REFERRER_SOURCES_SQL = r"""
+WITH d AS (SELECT DISTINCT request_id, ts, ip_address, status, referrer FROM web_requests),
+h AS (SELECT *, lower(regexp_extract(coalesce(referrer, ''), '^.*?://([^/?#]*)', 1, 's')) AS authority FROM d)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       nullif(regexp_replace(regexp_replace(authority, '^.*@', ''), ':[0-9]*$', ''), '') AS referring_host,
+       count(*) AS requests, count(DISTINCT ip_address) AS distinct_addresses,
+       CAST(printf('%.1f', count(*) FILTER (WHERE status >= 400) / count(*) * 100.0) AS DOUBLE) AS error_percentage
+FROM h GROUP BY 1, 2
+"""

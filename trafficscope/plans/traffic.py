@@ -218,9 +218,11 @@ def lead_urgency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_opportunities_job(spark: SparkSession, data_dir: str, country: str = "",
-                               campaign: str = "", k: int = 15) -> DataFrame:
-    """The ``k`` open leads with the highest anomaly-weighted lead score."""
-    return leads.priority_opportunities(load_traffic_log(spark, data_dir), country, campaign, k)
+                               campaign: str = "", k: int = 15, time_range: str = "all",
+                               as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The ``k`` open leads of the trailing range with the highest anomaly-weighted lead score."""
+    log = filter_time_range(load_traffic_log(spark, data_dir), time_range, as_of)
+    return leads.priority_opportunities(log, country, campaign, k)
 
 
 def urgent_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
