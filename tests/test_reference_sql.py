@@ -58,6 +58,7 @@ CASES = [
     (requests.bot_indicators_job, requests.BOT_INDICATORS_SQL),
     (requests.session_features_job, requests.SESSION_FEATURES_SQL),
     (requests.session_bot_share_job, requests.SESSION_BOT_SHARE_SQL),
+    (requests.referrer_sources_job, requests.REFERRER_SOURCES_SQL),
 ]
 
 
