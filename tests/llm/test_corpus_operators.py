@@ -66,6 +66,32 @@ def test_similarity_join_of_a_large_group_of_near_copies(spark):
     assert sum(found[i] == i for i, t in enumerate(texts) if t.count("new") > 1) > 0
 
 
+def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("trafficscope.llm.similarity_join.BLOCK", 20)
+    monkeypatch.setattr("trafficscope.llm.similarity_join.PIVOTS", 2)
+    base, pick = prose(7, 60), random.Random(8)
+    texts = []
+    for i in range(250):
+        cut = pick.sample(range(60), pick.choice((0, 1, 2, 3, 4)))
+        texts.append(" ".join(f"new{pick.randint(0, 3)}x{k}" if k in cut else w for k, w in enumerate(base)))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = {r.doc_id: r.component_id for r in similarity_join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(group))
+    assert len(set(group)) > 5
+
+
+def test_connected_components_of_a_hub(spark):
+    edges = [(5_000, i) for i in range(1, 3_000)] + [(6_000 + i, 6_001 + i) for i in range(0, 3_000, 2)]
+    found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    assert found == {i: 1 for i in (*range(1, 3_000), 5_000)} | {6_000 + i: 6_000 + i - i % 2 for i in range(3_000)}
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 102), (102, 101), (7, 7), (None, 3), (100, 102)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

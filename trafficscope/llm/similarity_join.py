@@ -10,9 +10,10 @@ join is exact and never forms all pairs:
 3. With shingles in a global order, two similar sets share at least L shingles within prefixes
    that are L - 1 longer than the shortest sufficient ones. L is chosen for each class by how many
    candidates its prefix would bring: crowded prefixes are lengthened and ask for more matches.
-4. Classes that share a prefix shingle, directly or through others, form a block group. Large groups are cut
-   into blocks that are compared pairwise, so no task holds more than two blocks. Only links that
-   join two so far unconnected classes leave a task.
+4. Classes that share a prefix shingle, directly or through others, form a group. Large groups are
+   cut into blocks that have a few classes in common, which connects near copies in one pass. Only
+   classes still apart from the largest component are then compared with the whole group, in pairs
+   of blocks. Only links that join two so far unconnected classes leave a task.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficscope.llm.components import connected_components
+from trafficscope.llm.components import connected_components, join_summary
 from trafficscope.llm.word_hashes import shingle_sets
 from trafficscope.session import shared_root
 
@@ -43,6 +44,8 @@ BATCH_SHARED = 64
 FREQUENT = 32
 #: Classes in a block.
 BLOCK = 1_000
+#: Classes of a large group that all of its blocks get, about.
+PIVOTS = 50
 #: Longest extension of a prefix, and the most shared shingles asked for.
 MOST_MATCHES = 16
 ROWS_AT_ONCE = 2_000
@@ -192,17 +195,14 @@ def least_overlap(n: int, threshold: float) -> int:
 
 def _link_finder(threshold: float):
     def links(block: pd.DataFrame) -> pd.DataFrame:
-        """Links that connect the classes of one or two blocks, as a forest."""
-        keys, sizes, asked, side = (block[c].to_numpy() for c in ("set_key", "n", "matches", "part"))
-        sets = [frozenset(s.tolist()) for s in block["shingles"]]
-        parent = np.arange(len(keys))
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = parent[parent[i]]
-                i = parent[i]
-            return i
+        """Links of a block that join classes not yet connected.
 
+        Classes of equal ``known`` are connected already. With two sides, only links between them count.
+        """
+        keys, sizes, asked, side = (block[c].to_numpy() for c in ("set_key", "n", "matches", "side"))
+        known = np.unique(block["known"].to_numpy(), return_inverse=True)[1]
+        across = side.min() != side.max()
+        sets = [frozenset(s.tolist()) for s in block["shingles"]]
         shortest = [len(s) - least_overlap(int(n), threshold) for s, n in zip(sets, sizes)]
         found = []
         for level in np.unique(asked).tolist():
@@ -218,43 +218,76 @@ def _link_finder(threshold: float):
                 if not lists:
                     continue
                 times = np.bincount(np.concatenate(lists), minlength=i)[:i]
-                for j in np.flatnonzero(times >= level).tolist():
-                    if min(asked[i], asked[j]) != level or (side[i] == side[j] and side.min() != side.max()):
-                        continue
-                    if (a := root(i)) == (b := root(j)):
-                        continue
+                wanted = (times >= level) & (np.minimum(asked[:i], asked[i]) == level) & (known[:i] != known[i])
+                if across:
+                    wanted &= side[:i] != side[i]
+                left = np.flatnonzero(wanted)
+                while len(left):
+                    j, left = left[0], left[1:]
                     both = len(sets[i] & sets[j])
                     if both >= round(threshold * (sizes[i] + sizes[j] - both), 9):
-                        parent[a] = b
                         found.append((keys[i], keys[j]))
+                        known[known == known[j]] = known[i]
+                        left = left[known[left] != known[i]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return links
 
 
-def similar_links(shared: DataFrame, threshold: float) -> DataFrame:
-    """``(a, b)``: links between classes, enough of them to connect all that are linked."""
-    shortest = F.size("shingles") - F.ceil(F.round(F.lit(threshold) * F.col("n"), 9)) + 1
-    prefixes = shared.select("set_key", F.explode(F.slice("shingles", 1, shortest.cast("int"))).alias("shingle"))
-    crowd = (prefixes.groupBy("shingle").agg(F.count("*").alias("crowd"), F.min("set_key").alias("first"))
-             .filter("crowd > 1"))
-    met = (prefixes.join(crowd, "shingle").groupBy("set_key", "first")
-           .agg(F.sum("crowd").alias("cost"), F.count("*").alias("k")).checkpoint())
+def _compare(shared: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between classes that have a place in common."""
+    matches = F.least(1 + F.floor(F.log2("cost")), F.lit(MOST_MATCHES), F.ceil(F.round(F.lit(threshold) * F.col("n"), 9)))
+    return (shared.join(placed, "set_key").withColumn("matches", matches.cast("int"))
+            .withColumn("place", F.explode("places"))
+            .select("grp", "place.*", "side", "known", "set_key", "n", "matches", "shingles")
+            .groupBy("grp", "low", "high").applyInPandas(_link_finder(threshold), "a long, b long"))
+
+
+def _places(others: Column, own: Column | None = None) -> Column:
+    """Where a class goes: to each of the blocks, or to each pair of its own block with one of them."""
+    pair = lambda x: F.struct(F.least(x, x if own is None else own).alias("low"), F.greatest(x, x if own is None else own).alias("high"))
+    return F.transform(others, pair)
+
+
+def similar_components(shared: DataFrame, threshold: float) -> DataFrame:
+    """``(node, component)`` of the classes that have a link."""
+    shortest = (F.size("shingles") - F.ceil(F.round(F.lit(threshold) * F.col("n"), 9)) + 1).cast("int")
+    prefixes = shared.select("set_key", F.explode(F.slice("shingles", 1, shortest)).alias("shingle"))
+    crowd = prefixes.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("first")).filter("n > 1")
+    met = (join_summary(prefixes, crowd, "shingle", shared.agg(F.sum(shortest)).first()[0] or 0)
+           .groupBy("set_key", "first").agg(F.sum("n").alias("cost"), F.count("*").alias("k")).checkpoint())
     groups = connected_components(met.select(F.col("set_key").alias("a"), F.col("first").alias("b")))
     groups = groups.select(F.col("node").alias("set_key"), F.col("component").alias("grp")).checkpoint()
+    total = groups.count()
     costs = met.groupBy("set_key").agg((F.sum("cost") / F.sum("k")).alias("cost"))
-    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    small = max(1, math.ceil(groups.count() / BLOCK))
-    matches = F.least(1 + F.floor(F.log2("cost")), F.lit(MOST_MATCHES), F.ceil(F.round(F.lit(threshold) * F.col("n"), 9)))
-    part = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    blocks = (shared.join(costs, "set_key").join(groups, "set_key").join(sizes, "grp")
-              .withColumn("matches", matches.cast("int")).withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("grp", F.when(F.col("blocks") > 1, F.col("grp")).otherwise(F.pmod(F.xxhash64("grp"), F.lit(small))))
-              .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
-    return (blocks.select("grp", "blocks", "low", "high", "part", "set_key", "n", "matches", "shingles")
-            .withColumn("large", F.col("blocks") > 1).drop("blocks")
-            .groupBy("large", "grp", "low", "high").applyInPandas(_link_finder(threshold), "a long, b long"))
+    members = (join_summary(groups, groups.groupBy("grp").agg(F.count("*").alias("n")), "grp", total)
+               .withColumnRenamed("n", "members").join(costs, "set_key"))
+
+    # Small groups share a task. Each block of a large group also gets the group's pivots, which connect the blocks.
+    draw = lambda n, seed=0: F.pmod(F.xxhash64("set_key", F.lit(seed)), n).cast("int")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    large = F.col("members") > BLOCK
+    block = F.when(~large, F.array(F.lit(-1))).when(draw(F.col("members"), 1) < PIVOTS, F.sequence(F.lit(0), blocks.cast("int") - 1)).otherwise(F.array(draw(blocks)))
+    grp = F.when(large, F.col("grp")).otherwise(F.pmod(F.xxhash64("grp"), F.lit(max(1, math.ceil(total / BLOCK)))))
+    first = _compare(shared, members.select("set_key", grp.alias("grp"), "cost", F.lit(0).alias("side"), F.col("set_key").alias("known"),
+                                            _places(block).alias("places")), threshold)
+    near = connected_components(first).checkpoint()
+
+    # What is still apart in a large group is compared with all of it; its largest component isn't compared with itself.
+    rest = (members.filter(large).join(near.withColumnRenamed("node", "set_key"), "set_key", "left")
+            .withColumn("known", F.coalesce("component", "set_key")).drop("component"))
+    apart = (rest.groupBy("grp", "known").agg(F.count("*").alias("n"))
+             .groupBy("grp").agg(F.sum("n").alias("n"), F.max(F.struct("n", "known")).alias("most"))
+             .filter("n > most.n").checkpoint())
+    if apart.isEmpty():
+        return near
+    rest = join_summary(rest, apart, "grp", total)
+    minor, major = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n") - F.col("most.n"), F.col("most.n")))
+    is_major = F.col("known") == F.col("most.known")
+    side = F.when(is_major, minor + draw(major)).otherwise(draw(minor))
+    others = F.sequence(F.lit(0), F.when(is_major, minor - 1).otherwise(minor + major - 1))
+    second = _compare(shared, rest.select("set_key", "grp", "cost", side.alias("side"), "known", _places(others, side).alias("places")), threshold)
+    return connected_components(second.union(near.select("node", "component")))
 
 
 def similarity_join(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -267,7 +300,7 @@ def similarity_join(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: floa
     shared_root(docs.sparkSession)
     classes = shingle_classes(docs, width).checkpoint()
     shared = shared_shingles(docs, classes, width, threshold).checkpoint()
-    near = connected_components(similar_links(shared, threshold))
+    near = similar_components(shared, threshold)
     lowest = classes.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("lowest"))
     joined = lowest.join(near, lowest.set_key == near.node, "left").select("set_key", "lowest", F.coalesce("component", "set_key").alias("component"))
     least = joined.groupBy("component").agg(F.min("lowest").alias("component_id"))
