@@ -28,22 +28,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable. Each round points the larger neighbours of a
     node at its smallest neighbour, then the node and its smaller neighbours at the smallest one;
     the number of edges never grows and stars remain after a few rounds. Minima are merged in each
-    task before the shuffle and sent back by ``join_summary``, so a node with very many edges stays
-    cheap. Every round is written to the shared checkpoint folder. Nulls and self-loops are ignored
+    task before the shuffle; the join that sends them back reads all edges of a node in one task. Every round is written to the shared checkpoint folder. Nulls and self-loops are ignored
     (an isolated node has no edge, so the caller keeps it as its own component).
     """
     shared_root(edges.sparkSession)
     links = (edges.select("a", "b").filter("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    state = (links.count(), None)
+    state = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        large = (join_summary(both, lowest, "a", 2 * state[0]).filter("b > a")
+        lowest = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = (both.join(lowest, "a").filter("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        small = (join_summary(large, lowest, "a", state[0])
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(lowest, "a")
                  .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
                  .select("e.a", "e.b").filter("a <> b").distinct())
