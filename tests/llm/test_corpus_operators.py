@@ -13,7 +13,7 @@ from trafficscope.llm import bpe, language, personal_data, quality_model, querie
 from trafficscope.llm.components import connected_components
 from trafficscope.llm.decontamination import find_leaks
 from trafficscope.llm.quality_rules import apply_rules
-from trafficscope.llm.repeated_passages import remove_repeats
+from trafficscope.llm.repeated_passages import remove_repeats, sentence_spans
 from trafficscope.llm.similarity_join import similarity_join
 from trafficscope.llm.url_filter import judge_urls
 from trafficscope.llm.web_archive import resolve_revisits
@@ -202,6 +202,26 @@ def test_repeated_passages_keep_the_first(spark):
     assert [(r.doc_id, r.n_removed, r.text.strip()) for r in found] == [(2, len(passage), sentence(11))]
 
 
+def test_repeated_passages_without_whole_sentences(spark):
+    """Made-up texts: one long sentence, Chinese and Hindi sentences, and a passage that ends with short sentences."""
+    pick = random.Random(12)
+    long, chinese = " ".join(prose(20, 130)), "".join("".join(chr(pick.randint(0x4E00, 0x9000)) for _ in range(9)) + "\u3002" for _ in range(4))
+    hindi = " ".join(" ".join(prose(30 + k, 9)) + "\u0964" for k in range(3))
+    short = f"{' '.join(prose(40, 16))}. {' '.join(prose(41, 8))}. One two. Three four."
+    docs = [(k + 10 * again, f"{t}{' ' + ' '.join(prose(50 + again, 5)) + '.' if k > 1 else ''}") for again in (0, 1) for k, t in enumerate((None, long, chinese, hindi, short)) if t]
+    found = {r.doc_id: r.text.strip() for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {11: "", **{k: " ".join(prose(51, 5)) + "." for k in (12, 13, 14)}}
+
+
+def test_copies_of_a_passage_share_a_span():
+    pick = random.Random(9)
+    for k in range(300):
+        text = lambda n: " ".join(w + "." * (pick.random() < k % 5 / 40) for w in prose(pick.random(), n))
+        passage = text(50)
+        one, other = ({s[0] for s in sentence_spans(f"{text(pick.randint(0, 60))} {passage} {text(pick.randint(0, 60))}")} for _ in range(2))
+        assert one & other
+
+
 def test_revisits(spark):
     """Made-up captures of one page and of a page without a full response."""
     rows = [(1, "http://a.test/x", 0, 200, {"ETag": "v1", "Content-Length": "9", "Date": "d1"}), (2, "https://A.test/x/#top", 9_000, 304, {"etag": "v1", "content-length": "0", "date": "d2"}),

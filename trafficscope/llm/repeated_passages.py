@@ -1,8 +1,10 @@
 """Removal of passages that repeat across documents, by hashes of consecutive sentences.
 
-From every sentence a span of several consecutive sentences is hashed. Spans with equal hashes are
-joined over the whole corpus; the first one stays, and sentences that any later one covers are
-removed.
+From and up to every sentence a span of several consecutive sentences is hashed. Where sentences are
+so long that a passage of PASSAGE_WORDS words may hold no such span, parts of them are hashed too, at
+places that the words themselves decide. So any two copies of a passage of that length have a span in
+common. Spans with equal hashes are joined over the whole corpus; the first one stays, and text that
+any later one covers is removed.
 """
 
 from __future__ import annotations
@@ -10,33 +12,102 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficscope.llm.word_hashes import shingle_hashes, word_hashes
 from trafficscope.session import shared_root
 
-#: A span is the shortest run from its first sentence with at least so many sentences and words.
+#: A span is the shortest run from its first or up to its last sentence with at least so many sentences and words.
 SPAN_SENTENCES, SPAN_WORDS = 2, 15
+#: Every repeated passage of so many words is found.
+PASSAGE_WORDS = 50
+#: Words in a part of a long sentence; over half a passage, so that neighbouring parts leave no gap.
+PART_WORDS = 26
 ROWS_AT_ONCE = 1_000
-_SENTENCE = re.compile(r"[^\s][^\n.!?]*(?:[.!?]+(?!\s|$)[^\n.!?]*)*[.!?]*")
+#: Sentence marks of other scripts, which need no space after them.
+_MARKS = "\u3002\uff01\uff1f\uff61\u0589\u061f\u06d4\u0964\u0965\u1362\u1367\u104b\u17d4\u17d5"
+_SENTENCE = re.compile(rf"[^\s][^\n.!?{_MARKS}]*(?:[.!?]+(?!\s|$)[^\n.!?{_MARKS}]*)*[.!?{_MARKS}]*")
+#: Chinese characters and Japanese syllables are written without spaces; each counts as a word.
+_UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+_IS_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+
+
+def _runs(counts: list[int]) -> list[int | None]:
+    """For each sentence, the end of the shortest run from it that makes a span."""
+    ends, last, words = [], 0, 0
+    for first, own in enumerate(counts):
+        while last < len(counts) and (last - first < SPAN_SENTENCES or words < SPAN_WORDS):
+            words += counts[last]
+            last += 1
+        ends.append(last if last - first >= SPAN_SENTENCES and words >= SPAN_WORDS else None)
+        words -= own
+    return ends
+
+
+def _word_places(text: str, sentences: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words; each of ``sentences``, given by their starts, begins a new word."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    filled = ~_IS_SPACE[np.minimum(codes, len(_IS_SPACE) - 1)]
+    alone = np.zeros(len(codes) + 1, dtype=bool)
+    for m in _HAS_UNSPACED.finditer(text):
+        alone[m.start():m.end() + 1] = True
+    alone[sentences] = True
+    alone[1:-1] |= ~filled[:-1]
+    alone[0] = alone[-1] = True
+    return np.flatnonzero(filled & alone[:-1]), np.flatnonzero(filled & (alone[1:] | np.append(~filled[1:], True))) + 1
+
+
+def _parts(hashes: np.ndarray, passages: np.ndarray) -> list[int]:
+    """Places in ``hashes`` of the parts that stand for the passages beginning at the words ``passages``.
+
+    Each passage is represented by its part with the lowest hash, wherever else it occurs.
+    """
+    choice = PASSAGE_WORDS - PART_WORDS + 1
+    lowest = passages + choice - 1 - np.lib.stride_tricks.sliding_window_view(hashes, choice)[passages, ::-1].argmin(axis=1)
+    ends = np.flatnonzero(np.diff(lowest, append=-1))
+    chosen, last, low = [], -1, None
+    for passage, place, own in zip(passages[ends].tolist(), lowest[ends].tolist(), hashes[lowest[ends]].tolist()):
+        if last < passage or own != low:
+            chosen.append(place)
+            last, low = place, own
+    return chosen
 
 
 def sentence_spans(text: str | None) -> list[tuple[int, int, int]]:
-    """``(hash, start, end)`` of every span; case and the kind of white space don't matter."""
-    sentences = [(m.start(), m.end(), m[0].lower().split()) for m in _SENTENCE.finditer(text or "")]
-    spans, last, words = [], 0, 0
-    for first in range(len(sentences)):
-        while last < len(sentences) and (last - first < SPAN_SENTENCES or words < SPAN_WORDS):
-            words += len(sentences[last][2])
-            last += 1
-        if last - first < SPAN_SENTENCES or words < SPAN_WORDS:
-            break
-        content = "\n".join(" ".join(s[2]) for s in sentences[first:last])
-        key = hashlib.blake2b(content.encode("utf-8", "replace"), digest_size=8).digest()
-        spans.append((int.from_bytes(key, "little", signed=True), sentences[first][0], sentences[last - 1][1]))
-        words -= len(sentences[first][2])
+    """``(hash, start, end)`` of every span; case and the kind of white space in a sentence don't matter."""
+    text = text or ""
+    split = _WORD.findall if _HAS_UNSPACED.search(text) else str.split
+    sentences = [(m.start(), m.end(), split(m[0].lower())) for m in _SENTENCE.finditer(text)]
+    counts = [len(s[2]) for s in sentences]
+    ends = _runs(counts)
+    runs = {(first, end) for first, end in enumerate(ends) if end}
+    runs |= {(len(counts) - end, len(counts) - last) for last, end in enumerate(_runs(counts[::-1])) if end}
+    lines, spans = [" ".join(s[2]) for s in sentences], []
+    for first, end in runs:
+        key = hashlib.blake2b("\n".join(lines[first:end]).encode("utf-8", "replace"), digest_size=8).digest()
+        spans.append((int.from_bytes(key, "little", signed=True), sentences[first][0], sentences[end - 1][1]))
+
+    begin = [0, *accumulate(counts)]
+    passages, edges = [], []
+    for k, own in enumerate(counts):
+        # a passage that begins in this sentence holds a whole span if the next sentence's span ends inside it
+        after = ends[k + 1] if k + 1 < len(counts) else None
+        last = min(begin[k + 1] - 1, begin[-1] - PASSAGE_WORDS, begin[after] - PASSAGE_WORDS if after else begin[-1])
+        passages.extend(range(begin[k], last + 1))
+        if own >= PASSAGE_WORDS:
+            edges += [begin[k], begin[k + 1] - PART_WORDS]
+    if passages:
+        hashes = shingle_hashes(word_hashes([" ".join(lines)])[0], PART_WORDS)
+        parts = np.unique([*_parts(hashes, np.array(passages)), *edges])
+        starts, stops = _word_places(text, [s[0] for s in sentences])
+        spans += zip(hashes[parts].view(np.int64).tolist(), starts[parts].tolist(), stops[parts + PART_WORDS - 1].tolist())
     return spans
 
 

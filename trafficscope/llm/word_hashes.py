@@ -89,6 +89,14 @@ def word_hashes(texts: list[str | None], plain_terms: bool = False) -> tuple[np.
     return words, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` consecutive word hashes."""
+    shingles = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
+    for k in range(width if len(shingles) else 0):
+        shingles += words[k:k + len(shingles)] * _PLACE[k]
+    return mix(shingles)
+
+
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the ``width``-word shingles of each text.
 
@@ -96,10 +104,7 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     words has an empty set.
     """
     words, offsets = word_hashes(texts)
-    shingles = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
-    for k in range(width if len(shingles) else 0):
-        shingles += words[k:k + len(shingles)] * _PLACE[k]
-    shingles = mix(shingles)
+    shingles = shingle_hashes(words, width)
     sets = []
     for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         if b - a >= width:
