@@ -153,6 +153,19 @@ def test_terms_that_reveal_an_entity_are_replaced(spark):
     assert all(clean[i].text == t for i, t in plain)
 
 
+def test_telling_terms_far_from_the_entity_and_in_copies(spark):
+    """Made-up names and numbers: one name far from its number in two texts, one in a signature, one in many copies."""
+    far = [(i, f"Quillabex {' '.join(prose(i + 300, 60))} +49 30 5550 777{i // 2} {' '.join(prose(i + 310, 60))} Quillabex") for i in (0, 1)]
+    signed = [(10 + i, f"{' '.join(prose(i + 320, 30))} -- Marovinde, +49 30 5550 8888") for i in range(4)]
+    copied = [(100 + i, f"{' '.join(prose(340 + i % 3, 30))} Tessamund {' '.join(prose(350 + i % 3, 30))} t.m@mail.example.com") for i in range(90)]
+    single = [(300, "Ollivarne +49 30 5550 9999")]
+    plain = [(400 + i, " ".join(prose(i + 400, 40))) for i in range(300)]
+    docs = spark.createDataFrame(far + signed + copied + single + plain, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert not any(name in text for text in clean.values() for name in ("Quillabex", "Marovinde", "Tessamund"))
+    assert clean[300] == "Ollivarne [PHONE]" and all(clean[i] == t for i, t in plain)
+
+
 def test_leaks_tolerate_substitutions(spark):
     item = prose(7, 40)
     changed = [*item[:13], "other", *item[14:27], "words", *item[28:]]

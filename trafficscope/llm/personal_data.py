@@ -1,16 +1,17 @@
 """Information-theoretic sanitisation of personal data.
 
 Four kinds of protected entities are found by pattern: e-mail addresses, IP addresses, payment
-cards and phone numbers. Removing them isn't enough if a word beside them gives them away, such as
-an unusual name that only ever stands next to one phone number. So the corpus tells how much of an
-entity's information each neighbouring term reveals:
+cards and phone numbers. Removing them isn't enough if a word of the same text gives them away, such
+as an unusual name that only ever occurs with one phone number. So the corpus tells how much of an
+entity's information each term reveals:
 
-    disclosure(term, entity) = PMI(term; entity) / -log p(entity)
+    disclosure(term, entity) = PMI(term; entity) / -log p(entity) * texts / (texts + DOUBT)
 
-It is 1 if the term never occurs without the entity and 0 if it is independent. Terms above one
-threshold are generalised to a placeholder, those above a higher one are removed. Counts cover all
-documents. An entity's contexts count once however often they are copied, and a term needs several
-different contexts, so that ordinary words of a copied text stay.
+The first part is 1 if the term never occurs without the entity and 0 if it is independent; all its
+counts are rows, copies included. The second part trusts few observations less: ``texts`` are the
+different texts that hold both, so that ordinary words of a copied text stay. Terms above one
+threshold are generalised to a placeholder, those above a higher one are removed, wherever they
+stand in the texts that hold the entity.
 """
 
 from __future__ import annotations
@@ -28,10 +29,8 @@ from trafficscope.session import shared_root
 
 KINDS = ("email", "ip", "card", "phone", "general", "removed")
 GENERALISE_FROM, REMOVE_FROM = 0.75, 0.9
-#: Different contexts of an entity in which a term must stand beside it.
-SUPPORT = 3
-#: Characters looked at on either side of an entity.
-REACH = 60
+#: Observations against a disclosure that are assumed beforehand.
+DOUBT = 0.5
 ROWS_AT_ONCE = 1_000
 COUNTS_AT_ONCE = 2_000_000
 
@@ -42,7 +41,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _SCAN = ("doc_id long, text_key long, spans array<struct<kind:string,start:int,end:int>>, "
-         "contexts array<struct<entity:long,context:long,terms:array<struct<term:long,start:int,end:int>>>>")
+         "entities array<long>, terms array<struct<term:long,start:int,end:int>>")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -78,41 +77,42 @@ def protected_spans(text: str | None) -> list[tuple[int, int, str]]:
     return sorted(out)
 
 
-def _hashes(terms: list[str]) -> list[int]:
-    return word_hashes([" ".join(terms)], plain_terms=True)[0].view(np.int64).tolist()
+def _entities(text: str, spans: list[tuple[int, int, str]]) -> list[int]:
+    """Hashes of the different entities; the way a number is written doesn't matter."""
+    values = {f"{kind}:{re.sub('[^0-9]', '', text[a:b]) if kind > 1 else text[a:b].lower()}" for a, kind, b in spans}
+    return [int.from_bytes(word_hashes([v])[0][:1].tobytes(), "little", signed=True) for v in sorted(values)]
 
 
-def _contexts(text: str, spans: list[tuple[int, int, str]]) -> list[dict]:
-    out = []
-    for start, kind, end in spans:
-        left, right = max(0, start - REACH), min(len(text), end + REACH)
-        found = [m for m in _TERM.finditer(text, left, right)
-                 if not any(m.start() < b and m.end() > a for a, _, b in spans)
-                 and (m.start() > left or left == 0) and (m.end() < right or right == len(text))]
-        value = re.sub("[^0-9]", "", text[start:end]) if kind > 1 else text[start:end].lower()
-        keys = _hashes([m[0] for m in found])
-        entity = int.from_bytes(word_hashes([f"{kind}:{value}"])[0][:1].tobytes(), "little", signed=True)
-        out.append({"entity": entity, "context": hash(tuple(keys)),
-                    "terms": [{"term": k, "start": m.start(), "end": m.end()} for k, m in zip(keys, found)]})
-    return out
+def _terms(text: str, spans: list[tuple[int, int, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every term; one inside a protected entity starts at -1."""
+    places = np.array([m.span() for m in _TERM.finditer(text)], dtype=np.int32).reshape(-1, 2)
+    covered = np.zeros(len(text) + 1, dtype=np.int32)
+    for a, _, b in spans:
+        covered[a + 1:b + 1] = 1
+    covered = np.cumsum(covered)
+    start, end = places.T
+    return word_hashes([text], plain_terms=True)[0].view(np.int64), np.where(covered[end] > covered[start], np.int32(-1), start), end
 
 
 def scan_entities(docs: DataFrame) -> DataFrame:
-    """Protected entities and the terms beside them, for each row of ``docs(doc_id, text)``."""
+    """Protected entities for each row of ``docs(doc_id, text)``, and all terms of the texts that hold any."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        term = pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-        context = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", pa.list_(term))])
+        none = (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32))
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 texts = rows.column(2).to_pylist()
                 found = [protected_spans(t) for t in texts]
+                terms = [_terms(t, s) if s else none for t, s in zip(texts, found)]
+                offsets = np.cumsum([0, *(len(t[0]) for t in terms)]).astype(np.int32)
+                flat = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*terms)], ["term", "start", "end"])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1),
                      pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in s] for s in found], pa.list_(kinds)),
-                     pa.array([_contexts(t, s) if s else [] for t, s in zip(texts, found)], pa.list_(context))],
-                    ["doc_id", "text_key", "spans", "contexts"])
+                     pa.array([_entities(t, s) if s else [] for t, s in zip(texts, found)], pa.list_(pa.int64())),
+                     pa.ListArray.from_arrays(pa.array(offsets), flat)],
+                    ["doc_id", "text_key", "spans", "entities", "terms"])
 
     return docs.select(F.col("doc_id").cast("long"), text_key(), F.col("text").cast("string")).mapInArrow(scan, _SCAN)
 
@@ -148,15 +148,22 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("n").alias("documents")))
 
 
-def disclosures(scanned: DataFrame, frequencies: DataFrame, rows: int) -> DataFrame:
-    """``(entity, term, disclosure)`` of terms that stand beside an entity in enough contexts."""
-    contexts = (scanned.select(F.explode("contexts").alias("c")).select("c.entity", "c.context", F.array_distinct("c.terms.term").alias("terms"))
-                .dropDuplicates(["entity", "context"]))
-    known = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= SUPPORT)
-    both = (contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-            .filter(F.col("n_both") >= SUPPORT))
-    share = 1 - F.log(F.greatest(F.lit(1.0), F.col("documents") / F.col("n_both"))) / F.log(F.greatest(F.lit(2.0), F.lit(float(rows)) / F.col("n_entity")))
-    return both.join(known, "entity").join(frequencies, "term").select("entity", "term", share.alias("disclosure"))
+def disclosures(texts: DataFrame, frequencies: DataFrame, rows: int) -> DataFrame:
+    """``(entity, term, disclosure)`` of the terms that can reach a threshold.
+
+    ``texts(text_key, copies, entities, terms)`` are the different texts that hold an entity.
+    """
+    trust = lambda n: n / (n + DOUBT)
+    holders = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    # no term scores more than the trust in all texts of its entity
+    known = (holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n"))
+             .filter(trust(F.col("n")) >= GENERALISE_FROM).drop("n"))
+    both = (holders.join(known.select("entity"), "entity").join(texts.select("text_key", F.array_distinct("terms.term").alias("terms")), "text_key")
+            .select("entity", "copies", F.explode("terms").alias("term"))
+            .groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n"))
+            .filter(trust(F.col("n")) >= GENERALISE_FROM))
+    share = 1 - F.log(F.col("documents") / F.col("n_both")) / F.log(F.greatest(F.lit(2.0), F.lit(float(rows)) / F.col("n_entity")))
+    return both.join(known, "entity").join(frequencies, "term").select("entity", "term", (share * trust(F.col("n"))).alias("disclosure"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -168,11 +175,14 @@ def personal_data(docs: DataFrame) -> DataFrame:
     shared_root(docs.sparkSession)
     scanned = scan_entities(docs).checkpoint()
     rows = scanned.count()
-    telling = disclosures(scanned, term_frequencies(docs), rows).filter(F.col("disclosure") >= GENERALISE_FROM)
+    texts = (scanned.filter(F.size("entities") > 0).groupBy("text_key")
+             .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms")))
+    telling = disclosures(texts, term_frequencies(docs), rows).filter(F.col("disclosure") >= GENERALISE_FROM)
     kind = F.when(F.col("disclosure") >= REMOVE_FROM, "removed").otherwise("general").alias("kind")
-    beside = (scanned.filter(F.size("contexts") > 0).dropDuplicates(["text_key"]).select("text_key", F.explode("contexts").alias("c"))
-              .select("text_key", "c.entity", F.explode("c.terms").alias("t")).select("text_key", "entity", "t.*"))
-    added = (beside.join(telling, ["entity", "term"]).groupBy("text_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    told = (texts.select("text_key", F.explode("entities").alias("entity")).join(telling, "entity")
+            .groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure")))
+    places = texts.select("text_key", F.explode("terms").alias("t")).select("text_key", "t.*").filter("start >= 0")
+    added = (places.join(told, ["text_key", "term"])
              .groupBy("text_key").agg(F.collect_list(F.struct(kind, "start", "end")).alias("added")))
     order = F.array(*map(F.lit, KINDS))
     key = lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("k"), s["end"].alias("end"))
