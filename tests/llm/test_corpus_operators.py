@@ -207,6 +207,15 @@ def test_decisions_reach_aliases(spark):
                      5: ("other.test", None, "allow"), 6: ("", None, "allow"), 7: ("", None, "allow")}
 
 
+def test_rules_hold_for_link_targets_without_a_row(spark):
+    rules = {"bad.test/": "block", "good.test/": "allow", "old.test/": "block"}
+    canonical = lambda url: f'<link rel="canonical" href="{url}">'
+    pages = [(1, "http://a.test/x", canonical("http://bad.test/x")), (2, "http://b.test/", canonical("http://c.test/")),
+             (3, "http://c.test/", '<meta http-equiv="refresh" content="0; url=http://good.test/y">'), (4, "http://old.test/z", canonical("http://good.test/y")), (5, "http://d.test/", canonical("http://old.test/z"))]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
+    assert found == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
+
+
 def test_repeated_passages_keep_the_first(spark):
     sentence = lambda seed: " ".join(prose(seed, 10)).capitalize() + "."
     passage = " ".join(map(sentence, (1, 2, 3)))

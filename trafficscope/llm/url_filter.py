@@ -1,8 +1,8 @@
 """URL allow and block lists that also reach aliases of a page.
 
 A page is often reachable by several addresses. Redirects and canonical links connect them, and a
-decision for one address holds for all that are connected with it: an explicit allow rule
-anywhere in the group wins over block rules. A page's own rule always comes first.
+decision for one address holds for all that are connected with it, whether or not the address itself
+is in the table: an explicit allow rule anywhere in the group wins over block rules. A page's own rule always comes first.
 """
 
 from __future__ import annotations
@@ -52,15 +52,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     without ``://``, has an empty host and path and no aliases. Repeated rows are all returned.
     """
     url, html = F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit(""))
-    target = lambda pattern: F.nullif(F.regexp_extract(html, pattern, 1), F.lit(""))
-    links = F.array_compact(F.array(_address(target(_CANONICAL)), _address(target(_REFRESH))))
-    judged = (pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), _address(url).alias("address"), links.alias("links"))
-              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
-    edges = judged.filter("address is not null").select(F.col("address").alias("a"), F.explode("links").alias("b"))
-    groups = connected_components(edges)
+    targets = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    place = lambda u: F.struct(_address(u).alias("address"), host_of(u).alias("host"), path_of(u).alias("path"))
+    links = F.filter(F.transform(targets, place), lambda t: t["address"].isNotNull())
     action = reduce(lambda rest, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(rest), rules, F.lit(None).cast("string"))
-    judged = judged.withColumn("action", action).join(groups, judged.address == groups.node, "left").withColumn("grp", F.coalesce("component", "address"))
+    decided = lambda places: places.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("action", action)
+    judged = decided(pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), _address(url).alias("address"), links.alias("links")))
+    linked = judged.filter("address is not null").select(F.col("address").alias("a"), F.explode("links").alias("t"))
+    groups = connected_components(linked.select("a", F.col("t.address").alias("b")))
     # the smaller word is "allow", which wins over "block"
-    shared = judged.filter("grp is not null and action is not null").groupBy("grp").agg(F.min("action").alias("alias_action"))
+    known = (judged.select("address", "action").union(decided(linked.select("t.*")).select("address", "action"))
+             .filter("address is not null and action is not null").groupBy("address").agg(F.min("action").alias("action")))
+    group = F.coalesce("component", "address").alias("grp")
+    shared = known.join(groups, known.address == groups.node, "left").select(group, "action").groupBy("grp").agg(F.min("action").alias("alias_action"))
+    judged = judged.join(groups, judged.address == groups.node, "left").withColumn("grp", group)
     return (judged.join(shared, "grp", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("action", "alias_action", F.lit("allow")).alias("verdict")))
