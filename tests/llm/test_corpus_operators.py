@@ -216,6 +216,15 @@ def test_rules_hold_for_link_targets_without_a_row(spark):
     assert found == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
 
 
+def test_relative_links_reach_aliases(spark):
+    rules = {"a.test/bad/": "block", "bad.test/": "block"}
+    links = ["/bad/x", "../bad/x", "//bad.test/x", "page.html", "?a=1&amp;b=2", "http://a.test/dir/sub?a=1&amp;b=2", "/fine?next=http://bad.test/", "mailto:x", "#top"]
+    pages = [(k, f"http://a.test/dir/p{k}", f'<link rel="canonical" href="{link}">') for k, link in enumerate(links)]
+    pages += [(20, "https://a.test/dir/page.html", '<link rel="canonical" href="./../bad/">'), (21, "http://a.test/dir/sub?a=1&b=2", '<link rel="canonical" href="//bad.test/">'), (22, None, '<link rel="canonical" href="/bad/x">')]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == {0, 1, 2, 3, 5, 20, 21} and len(found) == len(pages)
+
+
 def test_repeated_passages_keep_the_first(spark):
     sentence = lambda seed: " ".join(prose(seed, 10)).capitalize() + "."
     passage = " ".join(map(sentence, (1, 2, 3)))

@@ -38,10 +38,32 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _query_of(url: Column) -> Column:
+    return F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+
+
+def _plain_path(path: Column) -> Column:
+    """The path with ``.`` and ``..`` steps carried out."""
+    steps = F.split(F.regexp_replace(path, r"/\.{1,2}$", "$0/"), "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return F.when(F.contains(path, F.lit("/.")), F.array_join(walked, "/")).otherwise(path)
+
+
 def _address(url: Column) -> Column:
     """Number of an address without scheme, fragment and closing slash; null without a host."""
-    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    return F.when(host_of(url) != "", F.xxhash64(host_of(url), F.rtrim(path_of(url), F.lit("/")), query))
+    return F.when(host_of(url) != "", F.xxhash64(host_of(url), F.rtrim(_plain_path(path_of(url)), F.lit("/")), _query_of(url)))
+
+
+def _resolved(target: Column, url: Column) -> Column:
+    """The whole address that a link in the page ``url`` leads to; null if there is no link or the page has no host."""
+    link = F.regexp_replace(target, "(?i)&(amp|#38|#x26);", "&")
+    path, begins = path_of(url), lambda start: F.startswith(link, F.lit(start))
+    folder = F.regexp_extract(path, r"(?s)^(.*/)", 1)
+    rest = (F.when(begins("/"), link).when(begins("?"), F.concat(path, link)).when(begins("#"), F.concat(path, _query_of(url)))
+            .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), link)))
+    return (F.when(link == "", None).when(F.rlike(link, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), link).when(begins("//"), F.concat(F.lit("http:"), link))
+            .when(host_of(url) != "", F.concat(F.lit("http://"), host_of(url), rest)))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -53,8 +75,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """
     url, html = F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit(""))
     targets = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
-    place = lambda u: F.struct(_address(u).alias("address"), host_of(u).alias("host"), path_of(u).alias("path"))
-    links = F.filter(F.transform(targets, place), lambda t: t["address"].isNotNull())
+    place = lambda u: F.struct(_address(u).alias("address"), host_of(u).alias("host"), _plain_path(path_of(u)).alias("path"))
+    links = F.filter(F.transform(F.transform(targets, lambda t: _resolved(t, url)), place), lambda t: t["address"].isNotNull())
     action = reduce(lambda rest, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(rest), rules, F.lit(None).cast("string"))
     decided = lambda places: places.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("action", action)
     judged = decided(pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), _address(url).alias("address"), links.alias("links")))
