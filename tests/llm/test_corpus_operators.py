@@ -175,6 +175,13 @@ def test_leaks_tolerate_substitutions(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 51, 40, 40), (2, 1, 1, 40, 38), (5, 1, -14, 40, 25)]
 
 
+def test_exact_copies_of_short_items_are_leaks(spark):
+    docs = [(1, "So: Who wrote this odd book? Who wrote this odd book?"), (2, "who wrote this old book?"), (3, "odd book?"), (4, None)]
+    benchmark = spark.createDataFrame([(1, "Who wrote this  odd book?"), (2, ""), (3, None), (4, "nobody asked")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert list(map(tuple, found)) == [(1, 1, 2, 5, 5)]
+
+
 def test_rules_match_a_plain_count(spark, odd_docs):
     more = spark.createDataFrame([(30, "a b c " * 60 + "d\nx\nx\n \nx"), (31, "a b a b a b")], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(more)

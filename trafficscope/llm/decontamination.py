@@ -3,7 +3,8 @@
 A mask picks some word positions of a window and ignores the others, so a window still matches
 when a word at an ignored position was changed. The masked hashes of all benchmark windows are
 joined with those of all document windows. Around each hit the document is laid over the whole
-benchmark item and equal words are counted, whatever was substituted in between.
+benchmark item and equal words are counted, whatever was substituted in between. Items shorter than
+a window are found only as exact copies, by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -38,16 +39,32 @@ def _masked(table: DataFrame, kept: list[str]) -> DataFrame:
     return windows.select(*kept, "words", "place", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Exact copies of items with fewer words than a window; None if the benchmark has no such item."""
+    short = items.filter(F.size("words").between(1, SPAN - 1)).select("item_id", F.col("words").alias("item"), F.xxhash64("words").alias("key")).distinct()
+    counts = {r.n: r["count"] for r in short.groupBy(F.size("item").alias("n")).count().collect()}
+    if not counts:
+        return None
+    blocks = math.ceil(sum(counts.values()) / BLOCK_WINDOWS)
+    runs = (docs.select("doc_id", words_of(F.lower("text")).alias("words")).select("doc_id", "words", F.explode(F.array(*map(F.lit, sorted(counts)))).alias("n"))
+            .filter(F.size("words") >= F.col("n")).select("doc_id", "words", "n", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("n") + 1)).alias("start"))
+            .select("doc_id", "start", "n", F.slice("words", F.col("start"), F.col("n")).alias("found")).withColumn("key", F.xxhash64("found")))
+    hits = [runs.join(F.broadcast(short.filter(F.pmod("key", F.lit(blocks)) == k)), "key").filter("found = item") for k in range(blocks)]
+    return (reduce(DataFrame.union, hits).groupBy("doc_id", "item_id", "n").agg(F.min("start").alias("start"))
+            .select("doc_id", "item_id", "start", F.col("n").alias("n_words"), F.col("n").alias("n_equal")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, start, n_words, n_equal)`` for each benchmark item found in a document.
 
     ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` may have other columns, which are
     ignored. ``start`` is the 1-based word of the document where the item begins (below 1 if its
     beginning is cut off), ``n_words`` the item's length and ``n_equal`` the words in place. Several
-    places of one item in one document give the best. Items under ten words are too short to tell a
-    leak from chance and are never found; null texts have no words; repeated rows count once.
+    places of one item in one document give the best. Items under ten words are found only if all their
+    words are in place; null texts have no words; repeated rows count once.
     """
-    items = benchmark.select("item_id", words_of(F.lower("text")).alias("words")).filter(F.size("words") >= SPAN)
+    every = benchmark.select("item_id", words_of(F.lower("text")).alias("words"))
+    items = every.filter(F.size("words") >= SPAN)
     windows = items.agg(F.sum(F.size("words")) * len(MASKS)).first()[0] or 0
     blocks = max(1, math.ceil(windows / BLOCK_WINDOWS))
     start = F.col("place") - F.col("item_place") + 1
@@ -67,4 +84,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     best = (laid.withColumn("n_equal", equal)
             .filter((F.col("n_equal") >= LEAST_WORDS) | (F.col("n_equal") >= LEAST_SHARE * F.col("n_words")))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", (-F.col("start")).alias("s"), "n_words")).alias("best")))
-    return best.select("doc_id", "item_id", (-F.col("best.s")).alias("start"), "best.n_words", "best.n_equal")
+    found = best.select("doc_id", "item_id", (-F.col("best.s")).alias("start"), "best.n_words", "best.n_equal")
+    short = _short_leaks(docs, every)
+    return found if short is None else found.union(short)
