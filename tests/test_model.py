@@ -40,7 +40,7 @@ def checked(spark):
         (10, "[]"),
         (11, None),
         (12, body()[:40]),
-        (13, body().replace('"time_on_site": 600', '"time_on_site": 1e999')),
+        (13, body().replace('"time_on_site": 95.5', '"time_on_site": 1e999')),
         (14, body(bot_score=" 0.5 ")),
     ]
     df = spark.createDataFrame(cases, "request_id long, body string")
