@@ -18,12 +18,12 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, dtype: str = "int") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (within ``partition_by``).
 
     ``order`` must be a total order (end it with a unique key) for the result to be
     repeatable. The sorted rows are checkpointed once, so the partition ids used for the
-    offsets are the ones the rows actually landed in.
+    offsets are the ones the rows actually landed in. Over 2^31 rows need ``dtype`` "long".
     """
     keys = list(partition_by or [])
     spark = df.sparkSession
@@ -42,7 +42,7 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank",
     joined = tagged.join(F.broadcast(stats.select("_pid", *keys, "_offset", "_first")),
                          ["_pid", *keys], "inner") if not keys else \
         tagged.join(stats.select("_pid", *keys, "_offset", "_first"), ["_pid", *keys], "inner")
-    ranked = joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+    ranked = joined.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast(dtype))
     return ranked.drop("_pid", "_mid", "_offset", "_first")
 
 
