@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficscope.llm import bpe, language, personal_data, quality_model
+from trafficscope.llm import bpe, language, personal_data, quality_model, token_counts
 from trafficscope.llm.decontamination import find_leaks
+from trafficscope.llm.filter_audit import audit_filters
+from trafficscope.llm.importance_resampling import resample
 from trafficscope.llm.quality_rules import apply_rules
 from trafficscope.llm.repeated_passages import remove_repeats
 from trafficscope.llm.similarity_join import similarity_join
@@ -93,3 +95,27 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that repeat passages of earlier ones, without those passages."""
     return remove_repeats(table(spark, sf_dir, "documents"))
+
+
+TOKEN_LIMIT = 4_096
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds the context of a model.
+
+    ``vocabulary`` is the path of the vocabulary file; by default the piece vocabulary in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    model = token_counts.read_model(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counts = token_counts.count_tokens(table(spark, sf_dir, "documents"), model)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def target_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark's texts, and the rank of the five percent drawn."""
+    return resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five filters removes per language, in every order of the filters."""
+    return audit_filters(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
