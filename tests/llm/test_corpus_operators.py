@@ -110,9 +110,11 @@ def test_encoding_matches_the_tokenizers_library(spark, automaton, odd_docs):
     reference.no_padding()
     odd = ["aaaaaaa sssss lllll", "don't <|endoftext|> İstanbul ΑΣ", "½ ² 10,5 \x85 é é", "\t", "汉字 и кириллица 😀😀"]
     docs = odd_docs.select("doc_id", "text", "spans").union(spark.createDataFrame([(20 + i, t, "") for i, t in enumerate(odd)], "doc_id long, text string, spans string"))
-    for row in bpe.decode_tokens(bpe.encode_texts(docs, automaton), automaton).collect():
+    encoded = bpe.encode_texts(docs, automaton, decoded="spans")
+    for row in bpe.decode_tokens(encoded, automaton).collect():
         ids = reference.encode(row.text or "", add_special_tokens=False).ids
-        assert row.token_ids == ids and row.decoded == reference.decode(ids, skip_special_tokens=False)
+        assert row.token_ids == ids and row.decoded == row.spans == reference.decode(ids, skip_special_tokens=False)
+    assert bpe.encode_texts(docs.limit(0), automaton).collect() == []
 
 
 def test_languages(spark):

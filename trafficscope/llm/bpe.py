@@ -18,12 +18,14 @@ from __future__ import annotations
 import gc
 import json
 import re
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,7 +83,7 @@ class TokenAutomaton:
 
     def _start(self) -> None:
         self._arcs: dict[tuple[int, int], bool] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._words = _Words(self)
         self._split = regex.compile(self.pattern)
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._table = {text[:k]: -1 for text in self.built for k in range(1, len(text))} | self.built  # -1: start of a label
@@ -138,33 +140,47 @@ class TokenAutomaton:
                 last, at = path.pop()
         return (*[t for t, _ in path[1:]], last)
 
-    def encode(self, text: str | None) -> list[int]:
-        """Token ids of a text; a null text has none. Special tokens in the text keep their ids."""
-        out: list[int] = []
+    def encode(self, text: str | None) -> tuple[bytes, str]:
+        """Token ids of a text, four bytes each, and the labels of their arcs with a space between tokens.
+
+        A null text has none. Special tokens in the text keep their ids.
+        """
         if not text:
-            return out
+            return b"", ""
+        found: list[tuple[bytes, str]] = []
         words = self._words
+        if len(words) > KEPT_WORDS:
+            words.clear()
         for part in self._special.split(text) if self._special else [text]:
             if part in self.special:
-                out.append(self.special[part])
+                found.append((struct.pack("=i", self.special[part]), part))
                 continue
-            part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in (_SIMPLE_WORDS if _SIMPLE.fullmatch(part) else self._split).findall(part):
-                found = words.get(word)
-                if found is None:
-                    if len(words) > KEPT_WORDS:
-                        words.clear()
-                    found = self.encode_word(word)
-                    if len(word) < 100:
-                        words[word] = found
-                out += found
-        return out
+            if not part.isascii():
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            part = part.lower()
+            found += map(words.__getitem__, (_SIMPLE_WORDS if _SIMPLE.fullmatch(part) else self._split).findall(part))
+        ids, labels = zip(*found) if found else ((), ())
+        return b"".join(ids), " ".join(labels)
 
     def decode(self, ids: list[int] | None) -> str:
         """Labels of the arcs, with a space between tokens; ids outside the vocabulary are left out."""
         return " ".join([self.labels[i] for i in ids or () if i in self.labels])
 
 
+class _Words(dict):
+    """Ids and labels of the words met so far; a new word is encoded when it is asked for."""
+
+    def __init__(self, automaton: TokenAutomaton):
+        self._automaton = automaton
+
+    def __missing__(self, word: str) -> tuple[bytes, str]:
+        ids = self._automaton.encode_word(word)
+        found = struct.pack(f"={len(ids)}i", *ids), self._automaton.decode(ids)
+        if len(word) < 100:
+            self[word] = found
+        return found
+
+
 def load_automaton(path: str) -> TokenAutomaton:
     """Compile the vocabulary file at ``path`` (read where the job is planned, then sent to tasks)."""
     with open(path, encoding="utf-8") as file:
@@ -173,39 +189,46 @@ def load_automaton(path: str) -> TokenAutomaton:
     return automaton
 
 
-def _mapped(frame: DataFrame, automaton: TokenAutomaton, source: str, target: str, kind: T.DataType, work: str,
-            drop_source: bool) -> DataFrame:
-    spark: SparkSession = frame.sparkSession
-    shared = spark.sparkContext.broadcast(automaton)
-    kept = [c for c in frame.columns if c != target]
+def _in_tasks(frame: DataFrame, automaton: TokenAutomaton, source: str, made: dict[str, T.DataType], drop_source: bool,
+              work: Callable[[TokenAutomaton, list], list[pa.Array]]) -> DataFrame:
+    """``frame`` with new columns that ``work`` makes from the values of ``source``."""
+    shared = frame.sparkSession.sparkContext.broadcast(automaton)
+    kept = [c for c in frame.columns if c not in made]
     place = kept.index(source)
     stay = [i for i in range(len(kept)) if i != place or not drop_source]
-    arrow = pa.list_(pa.int32()) if work == "encode" else pa.string()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = getattr(shared.value, work)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
                 gc.disable()  # the tables hold no cycles, and walking through them takes most of the time
-                made = pa.array([run(x) for x in rows.column(place).to_pylist()], arrow)
+                new = work(shared.value, rows.column(place).to_pylist())
                 gc.enable()
-                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in stay), made], [*(kept[i] for i in stay), target])
+                yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in stay), *new], [*(kept[i] for i in stay), *made])
 
-    schema = T.StructType([*(frame.schema[kept[i]] for i in stay), T.StructField(target, kind)])
+    schema = T.StructType([*(frame.schema[kept[i]] for i in stay), *(T.StructField(name, kind) for name, kind in made.items())])
     return frame.select(*(F.col(f"`{c}`") for c in kept)).mapInArrow(apply, schema)
 
 
 def encode_texts(docs: DataFrame, automaton: TokenAutomaton, text: str = "text", ids: str = "token_ids",
-                 drop_text: bool = False) -> DataFrame:
+                 decoded: str | None = None, drop_text: bool = False) -> DataFrame:
     """All rows of ``docs`` with a column of token ids; null and empty texts have an empty list.
 
-    A column that already has the name of the new one is replaced; others are kept as they are.
+    With ``decoded``, a column of that name has the text that the ids decode to, from the labels along
+    the same path. Columns that already have the name of a new one are replaced; others are kept as they are.
     """
-    return _mapped(docs, automaton, text, ids, T.ArrayType(T.IntegerType()), "encode", drop_text)
+    def encode(own: TokenAutomaton, texts: list[str | None]) -> list[pa.Array]:
+        found = [own.encode(t) for t in texts]
+        ends = np.cumsum([0, *(len(i) // 4 for i, _ in found)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join([i for i, _ in found]), np.int32)))
+        return [lists, pa.array([d for _, d in found], pa.string())] if decoded else [lists]
+
+    made = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
+    return _in_tasks(docs, automaton, text, made, drop_text, encode)
 
 
 def decode_tokens(encoded: DataFrame, automaton: TokenAutomaton, ids: str = "token_ids", text: str = "decoded",
                   drop_ids: bool = False) -> DataFrame:
     """All rows with a column of decoded text; no ids give an empty text."""
-    return _mapped(encoded, automaton, ids, text, T.StringType(), "decode", drop_ids)
+    return _in_tasks(encoded, automaton, ids, {text: T.StringType()}, drop_ids,
+                     lambda own, lists: [pa.array([own.decode(i) for i in lists], pa.string())])

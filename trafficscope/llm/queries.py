@@ -57,11 +57,10 @@ def token_digests(spark: SparkSession, sf_dir: str, vocabulary: str | None = Non
     that the environment variable TOKENIZER_DIR names.
     """
     automaton = bpe.load_automaton(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), automaton, drop_text=True)
-    digests = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                             F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"), "token_ids")
-    return (bpe.decode_tokens(digests, automaton, drop_ids=True)
-            .select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")))
+    encoded = bpe.encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), automaton, decoded="decoded", drop_text=True)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
