@@ -52,7 +52,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     automaton = bpe.load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return bpe.decode_tokens(bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), automaton, drop_text=True), automaton)
+    return bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), automaton, decoded="decoded", drop_text=True)
 
 
 STAGES = [
