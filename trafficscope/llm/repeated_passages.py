@@ -131,8 +131,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "text_key", "start")
     # written before the join: Spark splits the tasks of a very common span only if both sides are shuffled for the join
     shared_root(docs.sparkSession)
-    first = (spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter(~F.col("first").eqNullSafe(F.col("last"))).select("span", "first").checkpoint())
+    first = (spans.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
+             .filter("times > 1").select("span", "first").checkpoint())
     return spans.join(first, "span").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "start", "end")
 
 
