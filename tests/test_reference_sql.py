@@ -34,6 +34,9 @@ CASES = [
     (traffic.campaign_portfolio_job, traffic.CAMPAIGN_PORTFOLIO_SQL),
     (traffic.top_campaigns_job, traffic.TOP_CAMPAIGNS_SQL),
     (traffic.campaign_insights_job, traffic.CAMPAIGN_INSIGHTS_SQL),
+    (traffic.campaign_attribution_job, traffic.CAMPAIGN_ATTRIBUTION_SQL),
+    (traffic.country_call_lists_job, traffic.COUNTRY_CALL_LISTS_SQL),
+    (threats.block_list_impact_job, threats.BLOCK_LIST_IMPACT_SQL),
     (traffic.lead_urgency_job, traffic.LEAD_URGENCY_SQL),
     (traffic.urgent_opportunities_job, traffic.URGENT_OPPORTUNITIES_SQL),
     (threats.threat_actions_job, threats.THREAT_ACTIONS_SQL),

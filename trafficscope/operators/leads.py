@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from ..functions import reuse_per_context
 from ..functions.numeric import nan_to_null
 from ..functions.rules import urgency_action_time, urgency_label, urgency_score
 from ..functions.scores import anomaly_score
-from ..functions.text import traffic_label
-from .filters import filter_segment, open_leads
-from .ranking import top_k
+from ..functions.text import has_text, traffic_label
+from .filters import filter_segment, filter_time_range, open_leads
+from .ranking import top_k, top_k_per_group
 
 PRIORITY_ACTION = "High Lead Potential — Qualify or escalate to security"
 
@@ -67,3 +69,19 @@ def urgent_opportunities(opportunities: DataFrame, k: int = 5) -> DataFrame:
     top = top_k(scored, [F.desc("urgency_score"), F.asc("source_rank")], k)
     return top.select("rank", "source_rank", "log_id", "lead_score", "engagement_score", "anomaly_score",
                       "urgency_score", "urgency_label", "action_time")
+
+
+def country_call_lists(log: DataFrame, time_range: str, as_of: datetime, k: int = 15, min_lead: float = 60.0) -> DataFrame:
+    """For each country, the ``k`` open leads of the time range to call first, with urgency and deadline.
+
+    A country's list is its :func:`priority_opportunities` over that time, in the same order. Countries
+    are exact texts; blank ones have no list. All lists come from one pass over the log, and no
+    task holds all leads of a country.
+    """
+    recent = filter_time_range(log, time_range, as_of).where(has_text(F.col("country")))
+    leads = with_anomaly_score(open_leads(recent, min_lead)).select(
+        "country", "row_seq", "log_id", "campaign_source", "lead_score", "engagement_score", "anomaly_score",
+        (nan_to_null(F.col("lead_score")) * F.col("anomaly_score") / F.lit(100.0)).alias("_priority"))
+    top = top_k_per_group(leads, ["country"], [F.desc("_priority"), F.asc("row_seq")], k)
+    return lead_urgency(top).select("country", "rank", "row_seq", "log_id", "campaign_source", "lead_score", "anomaly_score",
+                                    "urgency_label", "action_time")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_root
+from ..session import shared_root, shuffle_width
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -54,3 +54,18 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of ``order`` in every group, with ``name`` = 1..k.
+
+    Spark cuts each group down to ``k`` rows inside every task before it shuffles. So that a group
+    holding a large share of very many tasks doesn't end in one of them with all those rows, a first
+    round merges them in shares of the session's shuffle partitions.
+    """
+    def best(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= k)
+
+    shares = max(1, int(shuffle_width(df.sparkSession) ** 0.5))
+    merged = best(df.withColumn("_share", F.pmod(F.spark_partition_id(), F.lit(shares))), [*keys, "_share"]).drop("_share", name)
+    return best(merged, keys).withColumn(name, F.col(name).cast("int"))

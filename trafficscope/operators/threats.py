@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from ..functions.rules import (scan_action, scan_verdict, threat_action, threat_
                                severity_label, threat_verdict)
 from ..functions.scores import abuse_score
 from ..functions.text import is_bot_label
-from ..sources.schema import BOT_INDICATORS
+from ..sources.requests import distinct_requests
+from ..sources.schema import BOT_INDICATORS, CLEAN_TRAFFIC_LOG_SCHEMA, SCORE_INPUTS
+from ..sources.traffic import resolve_columns
+from .membership import keep_likely_partners
 from .quantiles import approx_quantile, exact_quantile
 from .ranking import rank_rows, top_k
 from .sampling import sample_log
@@ -228,3 +233,44 @@ def scan_ips(addresses: DataFrame, ips: DataFrame) -> DataFrame:
         scan_verdict(score).alias("verdict"),
         scan_action(score).alias("action"),
     )
+
+
+def block_list_impact(log: DataFrame, requests: DataFrame) -> DataFrame:
+    """What blocking each recommended address would save, and whom it would shut out.
+
+    ``requests_saved`` and ``bytes_saved`` come from the request lines, a line delivered twice counting
+    once. ``legit_visits_lost`` are the address's visits not labelled as bots (unlabelled ones included) and
+    ``conversions_lost`` its converted visits, bots or not. Addresses are exact texts.
+
+    The request lines are by far the largest input, so those of other addresses are dropped before the
+    lines are shuffled.
+    """
+    blocked = ip_threats(log).where(F.col("recommended_action") == "block").select("ip_address", "abuse_score")
+    lines = distinct_requests(keep_likely_partners(requests.select("request_id", "ip_address", "bytes_sent"), blocked, "ip_address"),
+                              ["ip_address", "bytes_sent"])
+    saved = lines.groupBy("ip_address").agg(F.count(F.lit(1)).alias("requests_saved"),
+                                            F.coalesce(F.sum("bytes_sent"), F.lit(0)).alias("bytes_saved"))
+    is_bot = is_bot_label(F.col("traffic_type")) if "traffic_type" in log.columns else F.lit(False)
+    converted = F.coalesce(F.col("conversion_flag") == "yes", F.lit(False)) if "conversion_flag" in log.columns else F.lit(False)
+    lost = (log.where(F.col("ip_address").isNotNull()).groupBy("ip_address")
+            .agg(F.count_if(~is_bot).alias("legit_visits_lost"), F.count_if(converted).alias("conversions_lost")))
+    filled = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("requests_saved", "bytes_saved", "legit_visits_lost", "conversions_lost")]
+    return blocked.join(lost, "ip_address", "left").join(saved, "ip_address", "left").select("ip_address", "abuse_score", *filled)
+
+
+def cross_site_threats(exports: list[DataFrame]) -> DataFrame:
+    """Addresses with bot visits on any of several sites, and on how many of them.
+
+    Each site's export may name its columns in its own way (see ``resolve_columns``). Score, visits and
+    last-seen country are those of :func:`ip_threats` over all sites together.
+    """
+    columns = ["row_seq", "ip_address", "country", *SCORE_INPUTS]
+    bots = []
+    for site, export in enumerate(exports):
+        log = resolve_columns(export)
+        known = [F.col(c) if c in log.columns else F.lit(None).cast(CLEAN_TRAFFIC_LOG_SCHEMA[c].dataType).alias(c) for c in columns]
+        bots.append(log.where(is_bot_label(F.col("traffic_type"))).select(*known, F.lit(site).alias("_site")))
+    together = reduce(DataFrame.unionByName, bots).where(F.col("ip_address").isNotNull())
+    sites = together.groupBy("ip_address").agg(F.count_distinct("_site").cast("int").alias("sites"))
+    return ip_threats_from_bots(together).join(sites, "ip_address").select(
+        "ip_address", "sites", "requests", "abuse_score", "country", "recommended_action")

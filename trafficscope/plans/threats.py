@@ -93,6 +93,11 @@ def ip_scan_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return threats.scan_ips(targets.select("scan_id", "ip_address"), ips)
 
 
+def block_list_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each recommended block would save in requests and cost in visits and conversions."""
+    return threats.block_list_impact(load_traffic_log(spark, data_dir), load_table(spark, data_dir, "web_requests"))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _IND = ["bot_indicator_user_agent", "bot_indicator_high_freq", "bot_indicator_fast_requests"]
@@ -178,3 +183,13 @@ FROM (VALUES ('block'), ('monitor')) a(action) CROSS JOIN n
 LEFT JOIN top ON top.recommended_action = a.action
 GROUP BY a.action
 """
+
+BLOCK_LIST_IMPACT_SQL = _IP_THREATS + f"""
+, r AS (SELECT ip_address, count(*) AS n, sum(bytes_sent) AS size
+        FROM (SELECT DISTINCT request_id, ip_address, bytes_sent FROM web_requests) GROUP BY ip_address),
+v AS (SELECT ip_address, count(*) FILTER (WHERE coalesce(lower({LABEL}), '') <> 'bot') AS legit,
+             count(*) FILTER (WHERE conversion_flag = 'yes') AS conversions FROM traffic_log GROUP BY ip_address)
+SELECT t.ip_address, t.abuse_score, coalesce(r.n, 0) AS requests_saved, CAST(coalesce(r.size, 0) AS BIGINT) AS bytes_saved,
+       v.legit AS legit_visits_lost, v.conversions AS conversions_lost
+FROM t JOIN v USING (ip_address) LEFT JOIN r USING (ip_address) WHERE t.recommended_action = 'block'
+"""

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import attribution
 from ..operators import campaigns as camp
 from ..operators import kpis, leads, regions, sampling
 from ..operators.filters import filter_segment, filter_time_range, open_leads
@@ -230,6 +231,17 @@ def urgent_opportunities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.urgent_opportunities(priority_opportunities_job(spark, data_dir))
 
 
+def campaign_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions per campaign by the visitor's first and last touch."""
+    return attribution.campaign_attribution(load_traffic_log(spark, data_dir))
+
+
+def country_call_lists_job(spark: SparkSession, data_dir: str, time_range: str = "7d",
+                           as_of: datetime = REPORT_AS_OF, k: int = 15) -> DataFrame:
+    """The leads that each country's sales team should call first this week."""
+    return leads.country_call_lists(load_traffic_log(spark, data_dir), time_range, as_of, k)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 SUMMARY_KPIS_SQL = f"SELECT {kpi_select()} FROM traffic_log"
@@ -556,3 +568,28 @@ FROM r WHERE new_rank <= 5
 """
 
 ROLE_VIEW_SQL = f"SELECT * EXCLUDE (engagement_score) FROM ({PRIORITY_OPPORTUNITIES_SQL})"
+
+CAMPAIGN_ATTRIBUTION_SQL = """
+WITH v AS (
+  SELECT campaign_source, conversion_flag,
+         first_value(campaign_source IGNORE NULLS) OVER w AS first_touch, last_value(campaign_source IGNORE NULLS) OVER w AS last_touch
+  FROM traffic_log WHERE ip_address IS NOT NULL
+  WINDOW w AS (PARTITION BY ip_address ORDER BY ts, row_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+c AS (SELECT * FROM v WHERE conversion_flag = 'yes'),
+f AS (SELECT first_touch, count(*) AS n FROM c GROUP BY 1),
+l AS (SELECT last_touch, count(*) AS n FROM c GROUP BY 1)
+SELECT s.campaign_source, coalesce(f.n, 0) AS first_touch_conversions, coalesce(l.n, 0) AS last_touch_conversions
+FROM (SELECT DISTINCT campaign_source FROM traffic_log WHERE campaign_source IS NOT NULL) s
+LEFT JOIN f ON first_touch = campaign_source LEFT JOIN l ON last_touch = campaign_source
+"""
+
+COUNTRY_CALL_LISTS_SQL = f"""
+WITH o AS (
+  SELECT *, {ANOMALY} AS anomaly_score FROM traffic_log
+  WHERE conversion_flag = 'no' AND lead_score > 60 AND NOT isnan(lead_score) AND {HAS_COUNTRY}
+    AND ts >= TIMESTAMPTZ '2026-03-24 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-31 00:00:00+00'),
+u AS (SELECT *, {_URGENCY} AS urgency_score,
+             row_number() OVER (PARTITION BY country ORDER BY lead_score * anomaly_score / 100.0 DESC, row_seq) AS rn FROM o)
+SELECT country, CAST(rn AS INTEGER) AS rank, row_seq, log_id, campaign_source, lead_score, anomaly_score, {_urgency_labels('urgency_score')}
+FROM u WHERE rn <= 15
+"""
