@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from trafficscope.plans import requests, threats, traffic
+from trafficscope.plans import delivery, requests, threats, traffic
 
 from .conftest import duck, same_rows
 
@@ -34,6 +34,7 @@ CASES = [
     (traffic.campaign_portfolio_job, traffic.CAMPAIGN_PORTFOLIO_SQL),
     (traffic.top_campaigns_job, traffic.TOP_CAMPAIGNS_SQL),
     (traffic.campaign_insights_job, traffic.CAMPAIGN_INSIGHTS_SQL),
+    (delivery.publish_reports_job, delivery.PUBLISH_REPORTS_SQL),
     (traffic.campaign_attribution_job, traffic.CAMPAIGN_ATTRIBUTION_SQL),
     (traffic.country_call_lists_job, traffic.COUNTRY_CALL_LISTS_SQL),
     (threats.block_list_impact_job, threats.BLOCK_LIST_IMPACT_SQL),

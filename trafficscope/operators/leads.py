@@ -43,6 +43,12 @@ def _urgency_columns(present: tuple) -> list:
             urgency_action_time(score).alias("action_time")]
 
 
+def urgency_report(log: DataFrame) -> DataFrame:
+    """Urgency and contact deadline of every open lead of a log."""
+    return lead_urgency(open_leads(log)).select("row_seq", "log_id", "lead_score", "engagement_score", "anomaly_score",
+                                                "urgency_score", "urgency_label", "action_time")
+
+
 def priority_opportunities(log: DataFrame, country: str | None = None, campaign: str | None = None,
                            k: int = 15, min_lead: float = 60.0) -> DataFrame:
     """The ``k`` open leads with the highest ``lead_score * anomaly_score / 100``.

@@ -155,8 +155,9 @@ def split_column(seed: int = 42, test_percent: int = 20, key: str = "log_id") ->
     return F.when(bucket < test_percent, "test").otherwise("train")
 
 
-#: Partitions of the training rows; part of what makes a model repeatable, so independent of the cluster.
-TRAIN_PARTITIONS = 64
+#: Training rows are dealt to so many partitions, or more by the number of rows. The forest samples rows by
+#: partition, so their number is part of what makes a model repeatable and depends on nothing but the log.
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 16, 500_000
 
 
 def classifier_pipeline(seed: int = 42, num_trees: int = 30, max_depth: int = 8) -> Pipeline:
@@ -166,28 +167,29 @@ def classifier_pipeline(seed: int = 42, num_trees: int = 30, max_depth: int = 8)
     return Pipeline(stages=[feature_assembler(), feature_scaler(), forest])
 
 
-def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 30, max_depth: int = 8
-                     ) -> tuple[PipelineModel, DataFrame]:
-    """Fit scaler and forest on the training split; return the model and split-labelled rows.
-
-    The scaler and the forest read their input several times (statistics, split
-    candidates, one pass per tree level), so the training rows are kept for the duration
-    of the fit (memory, spilling to disk) and released afterwards. The forest samples rows by
-    partition, so rows are dealt to ``TRAIN_PARTITIONS`` partitions by ``row_seq`` and sorted
-    there: the same log gives the same model on any cluster. All three classes are declared,
-    also when the log lacks one.
+def fit_classifier(rows: DataFrame, seed: int = 42, num_trees: int = 30, max_depth: int = 8) -> PipelineModel:
+    """Fit scaler and forest on all of ``rows``, which carry ``row_seq``, the features and ``label``.
+
+    Both read their input several times (statistics, split candidates, one pass per tree level), so the
+    rows are kept for the duration of the fit (memory, spilling to disk) and released afterwards. They are dealt
+    out by ``row_seq`` and sorted: the same log gives the same model however it is stored and on any
+    cluster. All three classes are declared, also when the log lacks one.
     """
-    rows = log_features(labelled_rows(log)).withColumn("split", split_column(seed))
     classes = {"ml_attr": {"name": "label", "type": "nominal", "vals": list(TRAFFIC_CLASSES)}}
-    train = (rows.where(F.col("split") == "train")
-             .select("row_seq", *MODEL_FEATURES, F.col("label").alias("label", metadata=classes))
-             .repartition(TRAIN_PARTITIONS, "row_seq").sortWithinPartitions("row_seq"))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    width = max(LEAST_PARTITIONS, rows.count() // ROWS_PER_PARTITION)
+    train = (rows.select("row_seq", *MODEL_FEATURES, F.col("label").alias("label", metadata=classes))
+             .repartition(width, "row_seq").sortWithinPartitions("row_seq").persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        model = classifier_pipeline(seed, num_trees, max_depth).fit(train)
+        return classifier_pipeline(seed, num_trees, max_depth).fit(train)
     finally:
         train.unpersist()
-    return model, rows
+
+
+def train_classifier(log: DataFrame, seed: int = 42, num_trees: int = 30, max_depth: int = 8
+                     ) -> tuple[PipelineModel, DataFrame]:
+    """Fit scaler and forest on the training split; return the model and split-labelled rows."""
+    rows = log_features(labelled_rows(log)).withColumn("split", split_column(seed))
+    return fit_classifier(rows.where(F.col("split") == "train"), seed, num_trees, max_depth), rows
 
 
 # --- scoring -------------------------------------------------------------------------------
@@ -212,12 +214,15 @@ def predict_traffic(records: DataFrame, model: PipelineModel) -> DataFrame:
     return out.drop("_raw_features", "_scaled", "_raw", "_probability", "_pred_index", "_p")
 
 
+def accuracy() -> Column:
+    """Aggregate: share of predictions that equal the label."""
+    actual = F.element_at(F.array(*[F.lit(c) for c in TRAFFIC_CLASSES]), F.col("label").cast("int") + 1)
+    return F.avg((F.col("prediction") == actual).cast("double"))
+
+
 def accuracy_by_split(predictions: DataFrame) -> DataFrame:
     """Rows and share of correct predictions per split."""
-    actual = F.element_at(F.array(*[F.lit(c) for c in TRAFFIC_CLASSES]), F.col("label").cast("int") + 1)
-    return predictions.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((F.col("prediction") == actual).cast("double")).alias("accuracy"))
+    return predictions.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), accuracy().alias("accuracy"))
 
 
 def confusion_matrix(predictions: DataFrame, actual_col: str = "actual",

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar, reuse_per_context
-from ..functions.numeric import pct
+from ..functions.numeric import nan_to_null, pct
 from ..session import shuffle_width
 from ..sources.requests import distinct_requests
 
@@ -183,18 +183,40 @@ def bot_indicators(requests: DataFrame, max_requests: int = 100, min_gap: float
     return rows.select("request_id", *indicator_columns(max_requests, min_gap))
 
 
+SIGNALS = ["engagement_score", "bot_score"]
+_READINGS = [f"_{c}_{part}" for c in SIGNALS for part in ("sum", "n")]
+
+
+def with_readings(requests: DataFrame, signals: DataFrame) -> DataFrame:
+    """Add sum and number of each request's readings; those of unknown requests are left out.
+
+    Readings are summed up before the join, so it never multiplies a request line.
+    """
+    values = {c: nan_to_null(F.col(c)) for c in SIGNALS}
+    sums = signals.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        *[part for c, v in values.items() for part in (F.sum(v).alias(f"_{c}_sum"), F.count(v).alias(f"_{c}_n"))])
+    return requests.join(sums, "request_id", "left")
+
+
 def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_requests: int = 100,
                      min_gap: float = 1.0, tz: str = "UTC", markers: list[str] | None = None,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """The fourteen derivable model features per ``(address, session)``.
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, signals: DataFrame | None = None) -> DataFrame:
+    """The fourteen derivable model features per ``(address, session)``, or all sixteen with ``signals``.
+
+    ``signals`` are readings of single requests (``request_id``, ``engagement_score``, ``bot_score``). A
+    session's two scores are the means over its readings that are numbers, 0 without any. A request
+    delivered twice has its readings once.
 
     One aggregation over sessionized requests; it merges partially in every task, so a
     month-long crawler session is reduced before it is shuffled.
     """
-    rows = ordered_requests(with_agent_flag(requests, markers), gap_seconds, bucket_seconds,
-                            columns=["path", "status", "_agent_flag"]).select(
+    requests, measured = with_agent_flag(requests, markers), []
+    if signals is not None:
+        requests, measured = with_readings(requests, signals), _READINGS
+    rows = ordered_requests(requests, gap_seconds, bucket_seconds,
+                            columns=["path", "status", "_agent_flag", *measured]).select(
         "ip_address", "session_no", "request_no", "ts", "path", "status", "requests_per_ip", "gap_seconds",
-        *indicator_columns(max_requests, min_gap))
+        *measured, *indicator_columns(max_requests, min_gap))
     sessions = rows.groupBy("ip_address", "session_no").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("_end"),
@@ -206,7 +228,9 @@ def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_reque
         F.max("bot_indicator_user_agent").alias("bot_indicator_user_agent"),
         F.max("bot_indicator_high_freq").alias("bot_indicator_high_freq"),
         F.max("bot_indicator_fast_requests").alias("bot_indicator_fast_requests"),
+        *[F.sum(c).alias(c) for c in measured],
     )
+    scores = [F.coalesce(F.try_divide(f"_{c}_sum", f"_{c}_n"), F.lit(0.0)).alias(c) for c in SIGNALS] if measured else []
     start = F.col("session_start")
     time_on_site = (_micros(F.col("_end")) - _micros(start)) / F.lit(1_000_000.0)
     return sessions.select(
@@ -221,7 +245,7 @@ def session_features(requests: DataFrame, gap_seconds: float = 1800.0, max_reque
         (time_on_site / F.col("pages_viewed")).alias("avg_time_per_page"),
         (F.col("pages_viewed") == 1).cast("int").alias("is_bounce"),
         F.col("error_count").cast("long").alias("error_count"),
-        "bot_indicator_user_agent", "bot_indicator_high_freq", "bot_indicator_fast_requests",
+        "bot_indicator_user_agent", "bot_indicator_high_freq", "bot_indicator_fast_requests", *scores,
     )
 
 

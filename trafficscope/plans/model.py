@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import model as m
+from ..operators import retraining
+from ..operators.sessions import session_features
 from ..session import input_tag, input_version, path_exists, shared_path
 from ..sources.schema import TRAFFIC_CLASSES
 from ..sources.traffic import load_table, load_traffic_log, table_path, write_table
@@ -118,3 +122,22 @@ def score_with_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
             _train_and_save(spark, data_dir)
     return m.score_with_saved_model(_requests(spark, data_dir), path).select(
         "request_id", "prediction", "confidence", "probabilities")
+
+
+def classify_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every session of the raw request lines with the saved model and write the session table.
+
+    The two scores that request lines lack come from the readings of their requests. Returns the table as
+    written; a rerun replaces it.
+    """
+    features = session_features(load_table(spark, data_dir, "web_requests"), signals=load_table(spark, data_dir, "request_signals"))
+    scored = m.predict_traffic(m.log_features(features), trained_model(spark, data_dir))
+    target = shared_path(spark, "tables", f"classified_sessions-{input_tag(data_dir)}")
+    write_table(scored.select("ip_address", "session_no", "engagement_score", "bot_score", "prediction", "confidence", "probabilities"), target)
+    return spark.read.parquet(target)
+
+
+def refresh_classifier_job(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 3, 24, tzinfo=timezone.utc)) -> DataFrame:
+    """Weekly retraining: the new classifier takes over if it does at least as well as the current one."""
+    folder = shared_path(spark, "models", f"in_service-{input_version(spark, table_path(data_dir, 'traffic_log'))}")
+    return retraining.refresh_classifier(load_traffic_log(spark, data_dir), folder, as_of)

@@ -213,9 +213,7 @@ def anomaly_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_urgency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urgency of every open lead."""
-    scored = leads.lead_urgency(open_leads(load_traffic_log(spark, data_dir)))
-    return scored.select("row_seq", "log_id", "lead_score", "engagement_score", "anomaly_score",
-                         "urgency_score", "urgency_label", "action_time")
+    return leads.urgency_report(load_traffic_log(spark, data_dir))
 
 
 def priority_opportunities_job(spark: SparkSession, data_dir: str, country: str = "",

@@ -78,6 +78,10 @@ WEB_REQUESTS_SCHEMA = _struct(
     "path string, status int, bytes_sent bigint, user_agent string, referrer string"
 )
 
+REQUEST_SIGNALS_SCHEMA = _struct(
+    "signal_id bigint, request_id string, measured_at timestamp, engagement_score double, bot_score double"
+)
+
 SCAN_TARGETS_SCHEMA = _struct(
     "scan_id bigint, ip_address string, requested_at timestamp, requested_by string"
 )
@@ -89,6 +93,7 @@ PREDICT_REQUESTS_SCHEMA = _struct(
 TABLE_SCHEMAS = {
     "traffic_log": TRAFFIC_LOG_SCHEMA,
     "web_requests": WEB_REQUESTS_SCHEMA,
+    "request_signals": REQUEST_SIGNALS_SCHEMA,
     "scan_targets": SCAN_TARGETS_SCHEMA,
     "predict_requests": PREDICT_REQUESTS_SCHEMA,
 }
