@@ -41,15 +41,14 @@ def test_top_k_ties_and_short_input(spark):
 
 
 @pytest.mark.parametrize("q", [0.0, 0.3, 0.8, 1.0])
-def test_exact_quantile_with_narrowing(spark, q):
+def test_exact_quantile_in_any_number_of_ranges(spark, q):
     rnd = random.Random(11)
     values = [rnd.random() for _ in range(3000)] + [0.5] * 500 + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "bot_score double").repartition(6)
     clean = np.array([v for v in values if v is not None and not math.isnan(v)])
     expected = float(np.quantile(clean, q, method="linear"))
-    # a tiny distinct-value budget forces several range-narrowing passes
-    got = exact_quantile(df, "bot_score", q, parts=8, max_distinct=50)
-    assert got == pytest.approx(expected, abs=1e-12)
+    for ranges in (None, 1, 40, 5_000):
+        assert exact_quantile(df, "bot_score", q, ranges) == pytest.approx(expected, abs=1e-12)
 
 
 def test_exact_quantile_empty(spark):
@@ -78,6 +77,17 @@ def test_stratified_sample_counts(spark, sf_dir):
     assert sample.select("row_seq").distinct().count() == sample.count()
 
 
+def test_stratified_sample_leaves_the_log_in_place(spark, sf_dir):
+    plan = sampling.stratified_sample(spark.read.parquet(f"{sf_dir}/traffic_log.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_small_strata(spark):
+    rows = [(k, label) for k, label in enumerate(["a"] * 31 + ["b"] * 3 + [None] * 2 + [" b "])]
+    sample = sampling.stratified_sample(spark.createDataFrame(rows, "row_seq long, traffic_type string"), fraction=0.5)
+    assert {r.t: r["count"] for r in sample.groupBy(F.trim("traffic_type").alias("t")).count().collect()} == {"a": 16, "b": 2, None: 1}
+
+
 def test_stratified_sample_approx_bounds(spark, sf_dir):
     log = spark.read.parquet(f"{sf_dir}/traffic_log.parquet")
     label = sampling.stratum_of(log, "traffic_type")

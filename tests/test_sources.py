@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
+
 from trafficscope.sources.requests import ingest_web_requests, read_web_requests
 from trafficscope.sources.schema import CLEAN_TRAFFIC_LOG_SCHEMA, TRAFFIC_LOG_SCHEMA
-from trafficscope.sources.traffic import ingest_traffic_log, read_traffic_log, resolve_columns
+from trafficscope.sources.traffic import ingest_traffic_log, load_traffic_log, read_traffic_log, resolve_columns
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -55,3 +57,25 @@ def test_request_ingest_drops_repeated_deliveries(spark):
     got = {r["request_id"]: r for r in out.collect()}
     assert set(got) == {"r-1", "r-2"}
     assert got["r-2"]["ip_address"] is None and got["r-2"]["method"] == "get" and len(got["r-2"]["path"]) == 1200
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_names_that_differ_only_in_case(spark, tmp_path, fmt):
+    """Made-up exports with two country columns; the exact name wins, wherever it stands."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    path = f"{tmp_path}/visits"
+    made = exact.createDataFrame([(1, "wrong", "Kenya", "Bot")], "row_seq long, Country string, country string, Label string")
+    made.write.format(fmt).option("header", True).save(path)
+    for _ in range(2):
+        log = read_traffic_log(spark, path, fmt)
+        row = log.join(spark.range(1, 2), log.row_seq == 1).first()
+        assert (row.row_seq, row.country, row.traffic_type) == (1, "Kenya", None)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_columns_of_a_replaced_table_are_looked_up_again(spark, tmp_path):
+    for names in ("row_seq long, IP string", "row_seq long, client_ip string, location string"):
+        values = (1, "10.0.0.1", "Chad")[:names.count(",") + 1]
+        spark.createDataFrame([values], names).write.mode("overwrite").parquet(f"{tmp_path}/traffic_log.parquet")
+        assert tuple(load_traffic_log(spark, str(tmp_path)).first()) == values

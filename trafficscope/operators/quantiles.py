@@ -1,64 +1,48 @@
 """Exact and approximate quantiles of a numeric column.
 
-Spark's exact ``percentile`` aggregate keeps every distinct value of the column in one
-task's memory. :func:`exact_quantile` instead narrows a value range with range
-partitioning until the rank it looks for falls among few enough distinct values to
-read, so no step holds more than ``max_distinct`` values or one count per partition.
+Spark's exact ``percentile`` aggregate keeps every distinct value of the column in one task's memory.
+:func:`exact_quantile` reads the input once into a table of counts per value, sums the counts up by value
+range, and looks for the wanted ranks only in the ranges that hold them.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null
+from ..session import shared_root, shuffle_width
 
 
-def _order_statistic(values: DataFrame, rank: int, parts: int, max_distinct: int) -> float:
-    """The value at 0-based ``rank`` of the ascending non-null column ``v``."""
-    subset, offset = values, 0
-    while True:
-        counts = subset.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-        head = counts.limit(max_distinct + 1).collect()
-        if len(head) <= max_distinct:
-            seen = offset
-            for row in sorted(head, key=lambda r: r["v"]):
-                seen += row["n"]
-                if seen > rank:
-                    return row["v"]
-            raise ValueError("rank beyond the number of values")
-        ranges = (counts.repartitionByRange(parts, "v")
-                  .groupBy(F.spark_partition_id().alias("p"))
-                  .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("n"))
-                  .collect())
-        for row in sorted(ranges, key=lambda r: r["lo"]):
-            if offset + row["n"] > rank:
-                subset = subset.where(F.col("v").between(F.lit(row["lo"]), F.lit(row["hi"])))
-                break
-            offset += row["n"]
-        else:
-            raise ValueError("rank beyond the number of values")
-
-
-def exact_quantile(df: DataFrame, column: str, q: float, parts: int = 1024,
-                   max_distinct: int = 100_000) -> float | None:
+def exact_quantile(df: DataFrame, column: str, q: float, ranges: int | None = None) -> float | None:
     """Linearly interpolated ``q`` quantile of the non-null, non-NaN values of ``column``.
 
     With ``n`` values sorted ascending and ``p = q * (n - 1)``, the result is
     ``v[floor(p)] + (p - floor(p)) * (v[ceil(p)] - v[floor(p)])``. ``None`` when there is
-    no value.
+    no value. A task holds one of ``ranges`` value ranges (by default the session's shuffle partitions).
     """
-    values = df.select(nan_to_null(F.col(column)).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+    spark = df.sparkSession
+    shared_root(spark)
+    counts = (df.select(nan_to_null(F.col(column)).alias("v")).where("v is not null")
+              .groupBy("v").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    parts = (counts.repartitionByRange(ranges or shuffle_width(spark), "v").groupBy(F.spark_partition_id())
+             .agg(F.min("v").alias("low"), F.max("v").alias("high"), F.sum("n").alias("n")).collect())
+    if not parts:
         return None
-    p = q * (n - 1)
-    low_rank, high_rank = math.floor(p), math.ceil(p)
-    low = _order_statistic(values, low_rank, parts, max_distinct)
-    high = low if high_rank == low_rank else _order_statistic(values, high_rank, parts, max_distinct)
-    return low + (p - low_rank) * (high - low)
+    p = q * (sum(part.n for part in parts) - 1)
+    found, before = {}, 0
+    for part in sorted(parts, key=lambda r: r.low):
+        ranks = [r for r in {math.floor(p), math.ceil(p)} if before <= r < before + part.n]
+        if ranks:
+            upto = F.sum("n").over(Window.orderBy("v")) + before
+            row = (counts.where(F.col("v").between(part.low, part.high)).select("v", upto.alias("upto"))
+                   .agg(*[F.min(F.when(F.col("upto") > r, F.col("v"))) for r in ranks]).first())
+            found |= dict(zip(ranks, row))
+        before += part.n
+    low = found[math.floor(p)]
+    return low + (p - math.floor(p)) * (found[math.ceil(p)] - low)
 
 
 def approx_quantile(column: Column, q: float, accuracy: int = 10_000) -> Column:

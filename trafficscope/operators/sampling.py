@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
+from ..session import shared_root
 
 _HASH_SPACE = float(2 ** 63)
-_BIN_BITS = 20          # the exact stratified sample ranks hash values in 2^20 bins
+_BIN_BITS = 20          # the exact stratified sample counts hash values in 2^20 bins
 _BIN_SHIFT = 63 - _BIN_BITS
 
 
@@ -40,32 +41,39 @@ def stratified_sample(log: DataFrame, by: str = "traffic_type", fraction: float
                       seed: int = 42, key: str = "row_seq") -> DataFrame:
     """Exactly ``ceil(fraction * N)`` rows from every stratum of ``N`` rows.
 
-    Keeps, per stratum, the rows with the smallest draws. To do so without sorting a whole
-    stratum in one task (one class may hold half the log), the draws are first counted in
-    2^20 bins per stratum. A running count over that bounded bin table gives each bin the
-    number of stratum rows in lower bins; rows are then ranked only within their own bin
-    (about ``N / 2^20`` rows) and kept while the running position is within the quota.
-    A null label is a stratum of its own.
+    Keeps, per stratum, the rows with the smallest draws, up to a cut-off that is found from counts. The
+    draws are counted in 2^20 bins per stratum; a running count over that bounded table tells the bin
+    that the quota ends in, and only the keys of that bin's rows (about ``N / 2^20``) are shuffled and
+    ranked. The log itself is then filtered in place. A null label is a stratum of its own; ``key`` is unique.
     """
-    stratum = stratum_of(log, by)
-    draws = (log.withColumn("_stratum", F.struct(stratum.isNull().alias("is_null"),
-                                                 F.coalesce(stratum, F.lit("")).alias("value")))
-             .withColumn("_draw", sample_key(seed, key))
-             .withColumn("_bin", F.shiftright(F.col("_draw"), _BIN_SHIFT)))
-    bins = draws.groupBy("_stratum", "_bin").agg(F.count(F.lit(1)).alias("_n"))
+    value = stratum_of(log, by)
+    stratum = F.struct(value.isNull().alias("is_null"), F.coalesce(value, F.lit("")).alias("value"))
+    draw = sample_key(seed, key)
+    draws = log.select(stratum.alias("_stratum"), draw.alias("_draw"), F.col(key).alias("_key"), F.shiftright(draw, _BIN_SHIFT).alias("_bin"))
     by_bin = Window.partitionBy("_stratum").orderBy("_bin")
-    bins = (bins
-            .withColumn("_before", F.coalesce(
-                F.sum("_n").over(by_bin.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("_quota", F.ceil(F.sum("_n").over(Window.partitionBy("_stratum"))
-                                         * F.lit(float(fraction))).cast("long"))
-            .where(F.col("_before") < F.col("_quota"))
-            .select("_stratum", "_bin", "_before", "_quota"))
-    in_bin = Window.partitionBy("_stratum", "_bin").orderBy("_draw", key)
-    return (draws.join(bins, ["_stratum", "_bin"], "inner")
-            .withColumn("_pos", F.col("_before") + F.row_number().over(in_bin))
-            .where(F.col("_pos") <= F.col("_quota"))
-            .select(*log.columns))
+    upto = F.sum("_n").over(by_bin)
+    total = F.sum("_n").over(Window.partitionBy("_stratum"))
+    ends = (draws.groupBy("_stratum", "_bin").agg(F.count(F.lit(1)).alias("_n"))
+            .select("_stratum", "_bin", (upto - F.col("_n")).alias("_before"), upto.alias("_upto"),
+                    F.ceil(total * F.lit(float(fraction))).cast("long").alias("_quota"))
+            .where((F.col("_before") < F.col("_quota")) & (F.col("_quota") <= F.col("_upto"))))
+    in_bin = Window.partitionBy("_stratum", "_bin").orderBy("_draw", "_key")
+    cuts = (draws.join(_small(ends), ["_stratum", "_bin"])
+            .withColumn("_place", F.col("_before") + F.row_number().over(in_bin)).where(F.col("_place") == F.col("_quota"))
+            .select("_stratum", F.struct("_draw", "_key").alias("_cut")))
+    kept = log.withColumns({"_stratum": stratum, "_at": F.struct(draw.alias("_draw"), F.col(key).alias("_key"))})
+    return kept.join(_small(cuts), "_stratum").where(F.col("_at") <= F.col("_cut")).select(*log.columns)
+
+
+#: Strata that are looked up without a shuffle; more are joined by one.
+_BROADCAST_STRATA = 100_000
+
+
+def _small(strata: DataFrame) -> DataFrame:
+    """One row per stratum, computed once, to be broadcast if there are few enough of them."""
+    shared_root(strata.sparkSession)
+    strata = strata.checkpoint()
+    return F.broadcast(strata) if strata.count() <= _BROADCAST_STRATA else strata
 
 
 def stratified_sample_approx(log: DataFrame, by: str = "traffic_type", fraction: float = 0.1,

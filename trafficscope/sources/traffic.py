@@ -7,12 +7,15 @@ session-level and address-level features. Files may name columns differently
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import nan_to_null
 from ..functions.text import strip_ws
+from ..session import input_version, shared_root
 from .schema import COLUMN_ALIASES, SCORE_INPUTS, TABLE_SCHEMAS, TRAFFIC_LOG_SCHEMA
 
 
@@ -59,6 +62,40 @@ def _source_names(columns: list[str], aliases: dict[str, list[str]]) -> dict[str
     return mapping
 
 
+def _exact_case(spark: SparkSession) -> SparkSession:
+    """A session beside the caller's that tells ``country`` from ``Country``."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.caseSensitive", "true")
+    return own
+
+
+def _open(spark: SparkSession, path: str, schema: T.StructType, fmt: str, aliases: dict[str, list[str]],
+          options: dict | None = None, present: list[str] | None = None) -> DataFrame:
+    """The columns of ``schema`` that the files have, under their canonical names.
+
+    ``present`` are the files' columns, if they are known. Names are told apart by case. Spark reads files
+    with names that differ in nothing else only while a session is set to do so, and the caller's isn't
+    touched. So such files, which are rare, are copied once to the checkpoint folder by a session of their own.
+    """
+    options = dict(options or {}) | ({"header": True, "escape": '"'} if fmt == "csv" else {})
+    present = present or _exact_case(spark).read.format(fmt).options(**options).load(path).columns
+    source = _source_names(present, aliases)
+    used = {f.name: source.get(f.name, f.name) for f in schema.fields if source.get(f.name, f.name) in present}
+    if len({c.lower() for c in present}) < len(present):
+        exact = _exact_case(spark).read.format(fmt).options(**options).load(path)
+        view = f"exact_{uuid.uuid4().hex}"
+        shared_root(spark)
+        exact.select(*[F.col(f"`{column}`").alias(name) for name, column in used.items()]).checkpoint().createGlobalTempView(view)
+        df = spark.table(f"global_temp.{view}")
+        spark.catalog.dropGlobalTempView(view)  # the plan that was looked up stays
+        return df
+    reader = spark.read.format(fmt).options(**options)
+    if fmt != "csv":
+        reader = reader.schema(T.StructType([T.StructField(used[f.name], f.dataType, True) for f in schema.fields if f.name in used]))
+    df = reader.load(path)
+    return df.select(*[F.col(f"`{column}`").alias(name) for name, column in used.items()])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                aliases: dict[str, list[str]] | None = None, options: dict | None = None) -> DataFrame:
     """Read a file set under a declared schema, accepting column aliases.
@@ -68,19 +105,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     a header as text and cast to the declared types, so a cell that does not parse becomes
     null instead of failing the job.
     """
-    aliases = aliases if aliases is not None else COLUMN_ALIASES
-    reader = spark.read.format(fmt).options(**(options or {}))
-    if fmt == "csv":
-        raw = (reader.option("header", True).option("escape", '"').option("inferSchema", False)
-               .load(path))
-        return conform(resolve_columns(raw, aliases), schema)
-    present = spark.read.format(fmt).options(**(options or {})).load(path).columns
-    source = _source_names(present, aliases)
-    fields = [T.StructField(source.get(f.name, f.name), f.dataType, True)
-              for f in schema.fields if source.get(f.name, f.name) in present]
-    df = reader.schema(T.StructType(fields)).load(path)
-    df = df.withColumnsRenamed({v: k for k, v in source.items() if v != k})
-    return conform(df, schema)
+    return conform(_open(spark, path, schema, fmt, aliases if aliases is not None else COLUMN_ALIASES, options), schema)
 
 
 def read_traffic_log(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -94,6 +119,10 @@ def read_traffic_log(spark: SparkSession, path: str, fmt: str = "parquet",
     return read_table(spark, path, schema, fmt)
 
 
+#: Column names of the tables met so far, by their path and state.
+_COLUMNS: dict[tuple[str, str], list[str]] = {}
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder under its declared types.
 
@@ -101,12 +130,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     missing, so that jobs can fall back or say so instead of reading nulls.
     """
     path = table_path(data_dir, name)
-    present = spark.read.parquet(path).columns
-    source = _source_names(present, COLUMN_ALIASES) if name == "traffic_log" else {}
-    names = {f.name: source.get(f.name, f.name) for f in TABLE_SCHEMAS[name].fields}
-    fields = [T.StructField(names[f.name], f.dataType, True) for f in TABLE_SCHEMAS[name].fields if names[f.name] in present]
-    return (spark.read.schema(T.StructType(fields)).parquet(path)
-            .withColumnsRenamed({used: canonical for canonical, used in names.items() if used != canonical and used in present}))
+    key = (spark.sparkContext.applicationId, input_version(spark, path))
+    if key not in _COLUMNS:
+        _COLUMNS[key] = _exact_case(spark).read.parquet(path).columns
+    return _open(spark, path, TABLE_SCHEMAS[name], "parquet", COLUMN_ALIASES if name == "traffic_log" else {}, present=_COLUMNS[key])
 
 
 def load_traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
