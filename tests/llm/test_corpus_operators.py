@@ -177,6 +177,18 @@ def test_leaks_tolerate_substitutions(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 51, 40, 40), (2, 1, 1, 40, 38), (5, 1, -14, 40, 25)]
 
 
+def test_equal_words_have_to_stand_together(spark):
+    """Made-up questions: one shares six words with a short item, one has scattered words of a long item in place."""
+    long, pick = prose(11, 2_000), random.Random(12)
+    scattered = [w if pick.random() < 0.3 else "other" for w in long]
+    seeded = ["other"] * 500 + [w if m == "1" else "other" for w, m in zip(long[500:510], "1101100101")] + ["other"] * 300 + long[810:815]
+    items = spark.createDataFrame([(1, "what is the name of the king of old France"), (2, " ".join(long))], "item_id long, text string")
+    docs = [(1, "what is zz2 name of zz5 zz6 of zz8 France"), (2, " ".join(scattered)), (3, " ".join(seeded)), (4, "So what is the name of a king of old France"),
+            (5, " ".join(prose(13, 90) + long[1_200:1_214])), (6, " ".join(long[1_986:] + prose(14, 90))), (6, " ".join(long[1_986:] + prose(14, 90))), (None, " ".join(long[:40]))]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted(((r.doc_id, r.item_id) for r in found), key=repr) == [(4, 1), (5, 2), (6, 2), (None, 2)]
+
+
 def test_exact_copies_of_short_items_are_leaks(spark):
     docs = [(1, "So: Who wrote this odd book? Who wrote this odd book?"), (2, "who wrote this old book?"), (3, "odd book?"), (4, None)]
     benchmark = spark.createDataFrame([(1, "Who wrote this  odd book?"), (2, ""), (3, None), (4, "nobody asked")], "item_id long, text string")
@@ -205,6 +217,23 @@ def test_order_of_rules_does_not_change_verdicts(odd_docs):
     assert verdicts[0] == verdicts[1]
 
 
+def test_a_slow_rule_that_seldom_rejects_runs_last(spark, monkeypatch):
+    from trafficscope.llm import quality_rules
+    slow = lambda: F.length(F.aggregate(F.sequence(F.lit(1), F.lit(300)), F.col("text"), lambda t, _: F.sha2(t, 512))) < 0
+    monkeypatch.setattr(quality_rules, "RULES", {"slow": slow} | quality_rules.RULES)
+    docs = spark.createDataFrame([(k, " ".join(prose(k, 30 + k % 40))) for k in range(400)], "doc_id long, text string")
+    assert quality_rules.cascade_order(docs)[-1] == "slow"
+    broken = F.when(F.col("text").isNotNull(), True).when(F.raise_error(F.lit("ran")).isNull(), True)
+    assert docs.filter(broken).count() == 400  # a rule isn't run on texts that an earlier one has rejected
+
+
+def test_links_in_long_tags(spark):
+    tag = f'<link data-x="{"y" * 5_000}" rel="canonical" title="{"z" * 5_000}" href="http://bad.test/">'
+    pages = [(1, "http://a.test/", f"<link rel=icon href=/i><p>{tag}"), (1, "http://a.test/", f"<link rel=icon href=/i><p>{tag}"), (2, "http://b.test/", "<link rel=icon href='http://bad.test/'>" + "<p>" * 100_000)]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), {"bad.test/": "block"}).collect()
+    assert sorted((r.page_id, r.verdict) for r in found) == [(1, "block"), (1, "block"), (2, "allow")]
+
+
 def test_decisions_reach_aliases(spark):
     rules = {"bad.test/": "block", "good.test/": "allow"}
     canonical = lambda url: f'<html><link rel="canonical" href="{url}"></html>'
@@ -273,6 +302,12 @@ def test_revisits(spark):
                      6: (None, "missing", None), 7: (None, "missing", None)}
 
 
+def test_weak_entity_tags_agree(spark):
+    rows = [(1, 0, 200, {"ETag": '"v1"'}), (2, 10, 304, {"ETag": 'W/"v1"'}), (2, 10, 304, {"ETag": 'W/"v1"'}), (3, 20, 304, {"ETag": 'W/"v2"'})]
+    records = spark.createDataFrame(rows, "record_id long, t long, status int, headers map<string,string>").select("*", F.lit("http://a.test/").alias("url"), F.timestamp_seconds("t").alias("captured_at"))
+    assert sorted((r.record_id, r.outcome) for r in resolve_revisits(records).collect()) == [(2, "resolved"), (2, "resolved"), (3, "changed")]
+
+
 def test_empty_tables(spark):
     docs, pages = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "page_id long, url string, html string")
     benchmark = spark.createDataFrame([], "item_id long, text string")

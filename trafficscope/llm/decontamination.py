@@ -2,9 +2,10 @@
 
 A mask picks some word positions of a window and ignores the others, so a window still matches
 when a word at an ignored position was changed. The masked hashes of all benchmark windows are
-joined with those of all document windows. Around each hit the document is laid over the whole
-benchmark item and equal words are counted, whatever was substituted in between. Items shorter than
-a window are found only as exact copies, by a hash of all their words.
+joined with those of all document windows. Around each hit the document is laid over the benchmark
+item, and most words of a stretch there have to be equal, whatever was substituted in between; equal words
+elsewhere in a long item don't count. Items shorter than a window are found only as exact copies, by a hash
+of all their words.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from trafficscope.llm.text_columns import words_of
 #: 1: the word counts, 0: any word may stand there.
 MASKS = ("1101100101", "1011010011")
 SPAN = 10
-#: A leak has this share of an item's words in place, or so many of them.
-LEAST_SHARE, LEAST_WORDS = 0.5, 13
+#: A leak has this share of so many consecutive words in place (of all words, if the item has fewer).
+LEAST_SHARE, STRETCH = 0.8, 16
 #: Masked benchmark windows sent to every task at once (24 bytes each); a larger benchmark takes several passes.
 BLOCK_WINDOWS = 2_000_000
 
@@ -73,16 +74,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeds = (_masked(items.filter(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block), ["item_id"])
                  .select("seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("n_words")).distinct())
         return (_masked(docs.select("doc_id", words_of(F.lower("text")).alias("words")), ["doc_id"]).join(F.broadcast(seeds), "seed")
-                .select("doc_id", "item_id", start.alias("start"), "n_words",
+                .select("doc_id", "item_id", start.alias("start"), "n_words", "item_place",
                         F.slice("words", F.greatest(start, F.lit(1)), F.col("n_words") + F.least(start - 1, F.lit(0))).alias("found")))
 
     hits = reduce(DataFrame.union, map(hits_of, range(blocks)))
-    places = hits.groupBy("doc_id", "item_id", "start", "n_words").agg(F.first("found").alias("found"))
+    places = hits.groupBy("doc_id", "item_id", "start", "n_words").agg(F.first("found").alias("found"), F.collect_set("item_place").alias("hits"))
     laid = places.join(items.withColumnRenamed("words", "item"), "item_id")
-    item = F.slice("item", F.greatest(2 - F.col("start"), F.lit(1)), F.col("n_words"))
-    equal = F.size(F.filter(F.zip_with("found", item, lambda a, b: a == b), lambda same: same))
-    best = (laid.withColumn("n_equal", equal)
-            .filter((F.col("n_equal") >= LEAST_WORDS) | (F.col("n_equal") >= LEAST_SHARE * F.col("n_words")))
+    cut = F.greatest(1 - F.col("start"), F.lit(0))  # words of the item before the document begins
+    item = F.slice("item", cut + 1, F.size("found"))
+    count = lambda same: F.size(F.filter(same, lambda s: s))
+    size = F.least(F.col("n_words"), F.lit(STRETCH))
+    # the stretch has the hit in its middle, or ends where the document or the item ends
+    begin = lambda place: F.greatest(F.least(place - cut - (STRETCH - SPAN) // 2, F.size("same") - size + 1), F.lit(1))
+    real = F.exists("hits", lambda place: count(F.slice("same", begin(place), size)) >= LEAST_SHARE * size)
+    best = (laid.withColumn("same", F.zip_with("found", item, lambda a, b: a == b)).withColumn("n_equal", count(F.col("same"))).filter(real)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", (-F.col("start")).alias("s"), "n_words")).alias("best")))
     found = best.select("doc_id", "item_id", (-F.col("best.s")).alias("start"), "best.n_words", "best.n_equal")
     short = _short_leaks(docs, every)

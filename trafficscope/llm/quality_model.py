@@ -76,7 +76,9 @@ class QualityModel:
         """Probability-like score of class 1 for each row of statistics."""
         logs = []
         for mean, factor, constant in zip(self.means, self.factors, self.constants):
-            apart = np.linalg.solve(factor, (values - mean).T)
+            apart = (values - mean).T
+            for k, row in enumerate(factor):  # forward substitution in the triangular factor
+                apart[k] = (apart[k] - row[:k] @ apart[:k]) / row[k]
             logs.append(constant - 0.5 * (apart**2).sum(axis=0))
         return 1 / (1 + np.exp(np.clip((logs[0] - logs[1]) / TEMPER, -500, 500)))
 

@@ -20,6 +20,8 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 #: Rows read to put the rules in order.
 SAMPLE_ROWS = 500
+#: Each rule is timed so often; a smaller difference to reading the rows alone is noise.
+RUNS, LEAST_SECONDS = 2, 0.01
 
 
 def _count(text: Column, letters: str) -> Column:
@@ -84,15 +86,26 @@ def _prepared(docs: DataFrame) -> DataFrame:
 
 
 def cascade_order(docs: DataFrame) -> list[str]:
-    """Names of the rules, those that reject most per second of work first."""
-    sample = _prepared(docs.select("doc_id", "text").limit(SAMPLE_ROWS)).persist()
-    rows = max(1, sample.count())
+    """Names of the rules, those that reject most per second of work first.
+
+    Each rule runs alone on a small sample, which comes from the first files of the table. What
+    reading these rows takes without a rule is subtracted, and the fastest of several runs counts.
+    """
+    sample = _prepared(docs).select("text").head(SAMPLE_ROWS)
+    if not sample:
+        return list(RULES)
+    rows = _prepared(docs.sparkSession.createDataFrame([(r.text,) for r in sample], "text string").selectExpr("0 as doc_id", "text").coalesce(1))
+
+    def run(rule: Column) -> tuple[float, int]:
+        began = time.perf_counter()
+        rejected = rows.select("text", *(m.alias(n) for n, m in measures().items())).filter(rule).count()
+        return time.perf_counter() - began, rejected
+
+    idle = min(run(F.length("text") < 0)[0] for _ in range(RUNS))
     worth = {}
     for name, rule in RULES.items():
-        began = time.perf_counter()
-        rejected = sample.select("text", *(m.alias(n) for n, m in measures().items())).filter(rule()).count()
-        worth[name] = (rejected + 0.5) / rows / (time.perf_counter() - began)
-    sample.unpersist()
+        runs = [run(rule()) for _ in range(RUNS)]
+        worth[name] = (runs[0][1] + 0.5) / len(sample) / max(min(t for t, _ in runs) - idle, LEAST_SECONDS)
     return sorted(worth, key=worth.get, reverse=True)
 
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from trafficscope.llm.components import connected_components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_CANONICAL = r"(?is)<link\b(?=[^>]{0,2000}\brel\s*=\s*[\"']?canonical\b)[^>]{0,2000}?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
-_REFRESH = r"(?is)<meta\b(?=[^>]{0,2000}\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]{0,2000}?\burl\s*=\s*[\"']?([^\"'\s>]+)"
+
+
+def _linked(html: Column, tag: str, kind: str, attribute: str) -> Column:
+    """``attribute`` of the first ``tag`` that is of this ``kind``, however long the tag is; empty if there is none."""
+    tags = F.filter(F.regexp_extract_all(html, F.lit(rf"(?i)<{tag}\b[^>]*>"), F.lit(0)), lambda t: F.rlike(t, F.lit(rf"(?i)\b{kind}\b")))
+    return F.regexp_extract(F.coalesce(F.get(tags, F.lit(0)), F.lit("")), rf"(?i)\b{attribute}\s*=\s*[\"']?([^\"'\s>]+)", 1)
 
 
 def host_of(url: Column) -> Column:
@@ -74,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     without ``://``, has an empty host and path and no aliases. Repeated rows are all returned.
     """
     url, html = F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit(""))
-    targets = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    targets = F.array(_linked(html, "link", r"rel\s*=\s*[\"']?canonical", "href"), _linked(html, "meta", r"http-equiv\s*=\s*[\"']?refresh", "url"))
     place = lambda u: F.struct(_address(u).alias("address"), host_of(u).alias("host"), _plain_path(path_of(u)).alias("path"))
     links = F.filter(F.transform(F.transform(targets, lambda t: _resolved(t, url)), place), lambda t: t["address"].isNotNull())
     action = reduce(lambda rest, rule: F.when(F.col("rule") == rule, F.lit(rules[rule])).otherwise(rest), rules, F.lit(None).cast("string"))

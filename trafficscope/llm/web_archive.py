@@ -57,7 +57,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     lost = (used.filter("not full and (address = '' or captured_at is null)")
             .select("record_id", "headers", F.lit(None).cast(revisits.schema["found"].dataType).alias("found")))
     stored = F.map_from_entries("found.entries")
-    differs = lambda name: F.element_at("headers", name) != F.element_at(stored, name)
+    plain = lambda tag: F.regexp_replace(tag, "^W/", "")  # revisits compare entity tags weakly
+    differs = lambda name: plain(F.element_at("headers", name)) != plain(F.element_at(stored, name))
     changed = F.coalesce(differs("etag"), differs("last-modified"), F.lit(False))
     fresh = F.map_filter("headers", lambda name, _: name.isin(*PERMITTED))
     merged = F.map_concat(F.map_filter(stored, lambda name, _: ~F.array_contains(F.map_keys(fresh), name)), fresh)
