@@ -20,9 +20,15 @@ from trafficscope.llm.queries import KEEP_SCORE, held_out, table
 from trafficscope.llm.similarity_join import similarity_join
 from trafficscope.session import shared_path, shared_root
 
+LEAST_ITEM_WORDS = 10
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects.
+
+    Decisions go by ``doc_id``: of rows that share one, all go if one is rejected. Rows without an id can't be
+    named and stay. Without labels nothing is rejected; null and empty texts are scored like others.
+    """
     shared_root(spark)
     statistics = quality_model.document_statistics(docs).checkpoint()
     model = quality_model.fit(statistics, table(spark, sf_dir, "labels").filter(~held_out()))
@@ -40,17 +46,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    return docs.join(find_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id"), "doc_id", "left_anti")
+    """Drops documents that hold a passage of the benchmark.
+
+    Benchmark items under LEAST_ITEM_WORDS words, such as "Yes", also stand in texts that have nothing to do with it,
+    and no document is dropped for them. Null texts hold no passage.
+    """
+    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).filter(F.col("n_words") >= LEAST_ITEM_WORDS)
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data, and terms that give it away, in the texts."""
+    """Replaces personal data, and terms that give it away, in the texts; every row stays, null texts stay null."""
     return sanitise(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
+    """Token ids of each document, with the text that they decode to; null and empty texts have no tokens."""
     automaton = bpe.load_automaton(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), automaton, decoded="decoded", drop_text=True)
 
