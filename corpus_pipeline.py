@@ -76,11 +76,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the last stage's tokens."""
+    """Apply all stages to the documents table; returns the last stage's tokens.
+
+    What a stage has written is removed once the next one is complete, so only the tokens stay.
+    """
     docs = table(spark, sf_dir, "documents")
     folder = shared_path(spark, "corpus", uuid.uuid4().hex)
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            before = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            before.getFileSystem(spark._jsc.hadoopConfiguration()).delete(before, True)
     return docs
