@@ -9,17 +9,17 @@ any later one covers is removed.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficscope.llm.word_hashes import shingle_hashes, word_hashes
+from trafficscope.llm.word_hashes import run_hashes, word_hashes
 from trafficscope.session import shared_root
 
 #: A span is the shortest run from its first or up to its last sentence with at least so many sentences and words.
@@ -81,31 +81,32 @@ def _parts(hashes: np.ndarray, passages: np.ndarray) -> list[int]:
 
 
 def sentence_spans(text: str | None) -> list[tuple[int, int, int]]:
-    """``(hash, start, end)`` of every span; case and the kind of white space in a sentence don't matter."""
+    """``(hash, start, end)`` of every span; case and the kind of white space don't matter."""
     text = text or ""
     split = _WORD.findall if _HAS_UNSPACED.search(text) else str.split
     sentences = [(m.start(), m.end(), split(m[0].lower())) for m in _SENTENCE.finditer(text)]
+    if not sentences:
+        return []
     counts = [len(s[2]) for s in sentences]
     ends = _runs(counts)
     runs = {(first, end) for first, end in enumerate(ends) if end}
     runs |= {(len(counts) - end, len(counts) - last) for last, end in enumerate(_runs(counts[::-1])) if end}
-    lines, spans = [" ".join(s[2]) for s in sentences], []
-    for first, end in runs:
-        key = hashlib.blake2b("\n".join(lines[first:end]).encode("utf-8", "replace"), digest_size=8).digest()
-        spans.append((int.from_bytes(key, "little", signed=True), sentences[first][0], sentences[end - 1][1]))
-
-    begin = [0, *accumulate(counts)]
-    passages, edges = [], []
-    for k, own in enumerate(counts):
-        # a passage that begins in this sentence holds a whole span if the next sentence's span ends inside it
-        after = ends[k + 1] if k + 1 < len(counts) else None
-        last = min(begin[k + 1] - 1, begin[-1] - PASSAGE_WORDS, begin[after] - PASSAGE_WORDS if after else begin[-1])
-        passages.extend(range(begin[k], last + 1))
-        if own >= PASSAGE_WORDS:
-            edges += [begin[k], begin[k + 1] - PART_WORDS]
-    if passages:
-        hashes = shingle_hashes(word_hashes([" ".join(lines)])[0], PART_WORDS)
-        parts = np.unique([*_parts(hashes, np.array(passages)), *edges])
+    begin = np.array([0, *accumulate(counts)])
+    words = word_hashes([" ".join([" ".join(s[2]) for s in sentences])])[0]
+    first, end = np.array(sorted(runs), dtype=np.int64).reshape(-1, 2).T
+    found = run_hashes(words, begin[first], begin[end]).view(np.int64).tolist()
+    spans = [(key, sentences[a][0], sentences[b - 1][1]) for key, a, b in zip(found, first.tolist(), end.tolist())]
+
+    # a passage that begins in a sentence holds a whole span if the next sentence's span ends inside it
+    after = np.array([begin[-1] if e is None else begin[e] - PASSAGE_WORDS for e in [*ends[1:], None]])
+    last = np.minimum(np.minimum(begin[1:] - 1, begin[-1] - PASSAGE_WORDS), after)
+    size = np.maximum(last - begin[:-1] + 1, 0)
+    if size.any():
+        passages = np.arange(size.sum()) + np.repeat(begin[:-1] - (np.cumsum(size) - size), size)
+        long = np.flatnonzero(np.diff(begin) >= PASSAGE_WORDS)
+        places = np.arange(len(words) - PART_WORDS + 1)
+        hashes = run_hashes(words, places, places + PART_WORDS)
+        parts = np.unique([*_parts(hashes, passages), *begin[long], *(begin[long + 1] - PART_WORDS)])
         starts, stops = _word_places(text, [s[0] for s in sentences])
         spans += zip(hashes[parts].view(np.int64).tolist(), starts[parts].tolist(), stops[parts + PART_WORDS - 1].tolist())
     return spans
@@ -128,12 +129,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     spans = (docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.col("text").cast("string"))
              .mapInArrow(find, "span long, doc_id long, text_key long, start int, end int"))
-    place = F.struct("doc_id", "text_key", "start")
-    # written before the join: Spark splits the tasks of a very common span only if both sides are shuffled for the join
+    # kept on the executors' disks while it is read twice; what a lost executor had is computed again
+    spans = spans.persist(StorageLevel.DISK_ONLY)
+    # tables are written before a join: Spark splits the tasks of a very common span only if both sides are shuffled for it
     shared_root(docs.sparkSession)
-    first = (spans.groupBy("span").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-             .filter("times > 1").select("span", "first").checkpoint())
-    return spans.join(first, "span").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "start", "end")
+    repeated = spans.groupBy("span").count().filter("count > 1").select("span").checkpoint()
+    found = spans.join(repeated, "span").checkpoint()
+    spans.unpersist()
+    place = F.struct("doc_id", "text_key", "start")
+    first = found.groupBy("span").agg(F.min(place).alias("first")).checkpoint()
+    return found.join(first, "span").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "start", "end")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -97,6 +97,14 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(shingles)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run ``words[start:end]`` of word hashes, wherever it stands."""
+    room = 1 << max(18, len(words).bit_length())
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(_BASE, room)[:len(words)], out=total[1:])
+    return mix((total[ends] - total[starts]) * _powers(_INVERSE, room)[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the ``width``-word shingles of each text.
 
