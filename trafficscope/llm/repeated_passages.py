@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficscope.llm.word_hashes import run_hashes, word_hashes
+from trafficscope.operators.membership import keep_likely_partners
 from trafficscope.session import shared_root
 
 #: A span is the shortest run from its first or up to its last sentence with at least so many sentences and words.
@@ -148,9 +149,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated passages, with null or with empty texts aren't returned, as nothing changes in them.
     """
     spans = (repeated_spans(docs).distinct().groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-             .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
-    keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = keyed.join(spans, keyed.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(keyed.text) == F.col("_key")))
+             .withColumnRenamed("doc_id", "_id"))
+    keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_key"))
+    # most texts repeat nothing and needn't be shuffled
+    changed = keep_likely_partners(keyed, spans, "text_key")
+    found = changed.join(spans, (changed.text_key == spans.text_key) & changed.doc_id.eqNullSafe(F.col("_id")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
