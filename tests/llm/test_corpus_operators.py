@@ -127,6 +127,12 @@ def test_languages(spark):
     assert {r.lang_pred for r in unknown} == {"und"}
 
 
+def test_ngrams_do_not_depend_on_the_place_in_a_batch():
+    texts = ["7 cats", "", None, "7 cats", "x" * 300_000, "7 cats"]
+    found = [sorted(b for owner, bucket in language.ngrams(texts) for b in bucket[owner == k].tolist()) for k in (0, 3, 5)]
+    assert found[0] == found[1] == found[2] != []
+
+
 def test_quality_scores_of_held_out_documents(spark, sf_dir):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf_dir}/labels.parquet").collect()}
     scored = [r for r in queries.quality_scores(spark, sf_dir).collect() if r.held_out and r.doc_id in labels]

@@ -23,7 +23,7 @@ def ngrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``(text number, bucket)`` of all n-grams; runs of other characters than letters count as one space."""
     for owner, codes in pieces([t.lower() if t else t for t in texts]):
         letter = (classes()[codes] & LETTER) > 0
-        keep = letter | np.concatenate([[True], letter[:-1]])
+        keep = letter | np.concatenate([[False], letter[:-1]])
         owner, codes = owner[keep], np.where(letter, codes, 32)[keep].astype(np.uint64)
         for order in ORDERS:
             n = max(0, len(codes) - order + 1)
