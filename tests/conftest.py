@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["traffic_log", "web_requests", "scan_targets", "predict_requests"]
+TABLES = ["traffic_log", "web_requests", "scan_targets", "predict_requests", "request_signals"]
 
 
 @pytest.fixture(scope="session")

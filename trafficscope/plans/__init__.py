@@ -10,3 +10,5 @@ from datetime import datetime, timezone
 
 # Reference instant of the example jobs: the end of the March 2026 reporting month.
 REPORT_AS_OF = datetime(2026, 3, 31, tzinfo=timezone.utc)
+# Start of its last week, from which forecasts and retrained classifiers look ahead.
+FORECAST_AS_OF = datetime(2026, 3, 24, tzinfo=timezone.utc)

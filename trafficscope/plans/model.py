@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from ..operators.sessions import session_features
 from ..session import input_tag, input_version, path_exists, shared_path
 from ..sources.schema import TRAFFIC_CLASSES
 from ..sources.traffic import load_table, load_traffic_log, table_path, write_table
+from . import FORECAST_AS_OF
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def classify_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def refresh_classifier_job(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2026, 3, 24, tzinfo=timezone.utc)) -> DataFrame:
+def refresh_classifier_job(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_AS_OF) -> DataFrame:
     """Weekly retraining: the new classifier takes over if it does at least as well as the current one."""
     folder = shared_path(spark, "models", f"in_service-{input_version(spark, table_path(data_dir, 'traffic_log'))}")
     return retraining.refresh_classifier(load_traffic_log(spark, data_dir), folder, as_of)

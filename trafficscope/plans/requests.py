@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import sessions
+from ..operators import erasure, pages, sessions
 from ..session import input_tag, shared_path
+from ..sources.releases import publish, read_release
 from ..sources.requests import distinct_requests, ingest_web_requests
-from ..sources.traffic import load_table, table_path, write_table
+from ..sources.traffic import load_table, load_traffic_log, table_path, write_table
+from .sql_helpers import LABEL, pct
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,22 @@ def referrer_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.referrer_sources(_requests(spark, data_dir))
 
 
+def converting_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors convert within a day of opening each page."""
+    return pages.converting_pages(load_traffic_log(spark, data_dir), _requests(spark, data_dir))
+
+
+def erase_visitors_job(spark: SparkSession, data_dir: str, asked: str = "scan_targets") -> DataFrame:
+    """Write the three logs without the addresses that the table ``asked`` lists, and account for the rows removed.
+
+    The cleaned tables are put in place together, so no reader sees one log cleaned and another not.
+    """
+    logs = {name: spark.read.parquet(table_path(data_dir, name)) for name in ("traffic_log", "web_requests", "request_signals")}
+    target = shared_path(spark, "erased", input_tag(data_dir))
+    publish(spark, target, erasure.erase_visitors(load_table(spark, data_dir, asked), *logs.values()))
+    return erasure.account_for_erasure(logs, read_release(spark, target))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 _ORDERED = """
@@ -164,3 +182,26 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(printf('%.1f', count(*) FILTER (WHERE status >= 400) / count(*) * 100.0) AS DOUBLE) AS error_percentage
 FROM h GROUP BY 1, 2
 """
+
+CONVERTING_PAGES_SQL = f"""
+WITH q AS (SELECT DISTINCT ip_address, split_part(path, '?', 1) AS page, ts FROM web_requests WHERE path IS NOT NULL),
+v AS (SELECT row_number() OVER () AS visit, ip_address, ts, coalesce(conversion_flag = 'yes', false) AS converted
+      FROM traffic_log WHERE coalesce(lower({LABEL}) <> 'bot', true)),
+led AS (SELECT DISTINCT visit, page, converted FROM v JOIN q USING (ip_address)
+        WHERE q.ts <= v.ts AND epoch_us(v.ts) - epoch_us(q.ts) <= 86400000000)
+SELECT page, count(*) AS visits, count(*) FILTER (WHERE converted) AS conversions,
+       {pct("count(*) FILTER (WHERE converted)", "count(*)")} AS conversion_rate
+FROM led GROUP BY page
+"""
+
+_ADDRESS = r"lower(regexp_replace(ip_address, '^\s+|\s+$', '', 'g'))"
+
+ERASE_VISITORS_SQL = f"""
+WITH a AS (SELECT DISTINCT {_ADDRESS} AS address FROM scan_targets WHERE {_ADDRESS} <> ''),
+t AS (SELECT 'traffic_log' AS table_name, coalesce({_ADDRESS} IN (FROM a), false) AS erased FROM traffic_log
+      UNION ALL SELECT 'web_requests', coalesce({_ADDRESS} IN (FROM a), false) FROM web_requests
+      UNION ALL SELECT 'request_signals', coalesce(request_id IN (
+          SELECT request_id FROM web_requests WHERE request_id IS NOT NULL AND {_ADDRESS} IN (FROM a)), false) FROM request_signals)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (WHERE erased) AS rows_erased, count(*) FILTER (WHERE NOT erased) AS rows_left
+FROM t GROUP BY table_name
+"""

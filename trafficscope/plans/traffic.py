@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import attribution
 from ..operators import campaigns as camp
-from ..operators import kpis, leads, regions, sampling
+from ..operators import forecasts, kpis, leads, regions, sampling
 from ..operators.filters import filter_segment, filter_time_range, open_leads
 from ..session import input_tag, shared_path
 from ..sources.traffic import (dataset_profile, ingest_traffic_log, load_traffic_log, table_path)
-from . import REPORT_AS_OF
+from . import FORECAST_AS_OF, REPORT_AS_OF
 from .sql_helpers import ANOMALY, HAS_COUNTRY, LABEL, LEAD, kpi_select, pct, r1
 
 
@@ -240,6 +240,16 @@ def country_call_lists_job(spark: SparkSession, data_dir: str, time_range: str =
     return leads.country_call_lists(load_traffic_log(spark, data_dir), time_range, as_of, k)
 
 
+def demand_forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_AS_OF) -> DataFrame:
+    """Visits to expect per country and day of the coming week, to plan the regional sales teams."""
+    return forecasts.demand_forecast(load_traffic_log(spark, data_dir), as_of)
+
+
+def conversion_odds_job(spark: SparkSession, data_dir: str, as_of: datetime = FORECAST_AS_OF) -> DataFrame:
+    """Chance to convert of each of the week's visits, so that the most promising leads are called first."""
+    return forecasts.conversion_odds(load_traffic_log(spark, data_dir), as_of)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------
 
 SUMMARY_KPIS_SQL = f"SELECT {kpi_select()} FROM traffic_log"
