@@ -63,6 +63,8 @@ CASES = [
     (requests.session_features_job, requests.SESSION_FEATURES_SQL),
     (requests.session_bot_share_job, requests.SESSION_BOT_SHARE_SQL),
     (requests.referrer_sources_job, requests.REFERRER_SOURCES_SQL),
+    (requests.converting_pages_job, requests.CONVERTING_PAGES_SQL),
+    (requests.erase_visitors_job, requests.ERASE_VISITORS_SQL),
 ]
 
 

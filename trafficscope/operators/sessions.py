@@ -58,7 +58,8 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
     # one row per task.
     bucket = F.coalesce(F.floor(_micros(F.col("ts")) / F.lit(bucket_seconds * 1_000_000)), F.lit(-1))
     rows = addressed.distinct().withColumn("_bucket", bucket)
-    # One shuffle on (address, bucket) serves the windows and the summary aggregation.
+    unordered = rows
+    # One shuffle on (address, bucket) serves the windows.
     # Its width is fixed to the session's shuffle partitions: the per-row window work is
     # CPU-heavy for its size, so adaptive coalescing into a few large tasks would idle cores.
     rows = rows.repartition(shuffle_width(requests.sparkSession), "ip_address", "_bucket")
@@ -75,13 +76,16 @@ def ordered_requests(requests: DataFrame, gap_seconds: float = 1800.0,
             .withColumn("_istarts_run", F.sum(F.col("_istart").cast("long")).over(running))
             .withColumn("_ilast_run", F.max(F.when(F.col("_istart"), F.col("_pos"))).over(running)))
 
-    buckets = rows.groupBy("ip_address", "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("ts").alias("_first_ts"),
-        F.max("ts").alias("_last_ts"),
-        F.sum(F.col("_istart").cast("long")).alias("_istarts"),
-        F.max(F.when(F.col("_istart"), F.col("_pos"))).alias("_ilast"),
-    )
+    extent = [F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts")]
+    if bucket_seconds * 1_000_000 <= gap_us:
+        # No gap inside a bucket is long enough to start a session, so the summary needs no order: it is
+        # counted where the rows are, and only its own rows are shuffled.
+        buckets = unordered.groupBy("ip_address", "_bucket").agg(
+            *extent, F.lit(0).cast("long").alias("_istarts"), F.lit(None).cast("int").alias("_ilast"))
+    else:
+        buckets = rows.groupBy("ip_address", "_bucket").agg(
+            *extent, F.sum(F.col("_istart").cast("long")).alias("_istarts"),
+            F.max(F.when(F.col("_istart"), F.col("_pos"))).alias("_ilast"))
     by_bucket = Window.partitionBy("ip_address").orderBy("_bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     buckets = (buckets

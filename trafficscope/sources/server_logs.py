@@ -26,11 +26,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """The request columns of each line, with ``line``, ``file`` and ``broken``.
 
     A line is broken if it has more or fewer values than its file has fields, lacks its id or time, or holds text
-    where a number belongs. So are all lines of a file that doesn't name its fields.
+    where a number belongs. So are all lines of a file that doesn't name its fields. Empty lines are left out.
     """
     fields = (lines.where(F.startswith("line", F.lit("#Fields:"))).groupBy("file")
               .agg(F.split(F.trim(F.substring(F.min("line"), 9, 1 << 30)), " +").alias("_fields")))
-    rows = lines.where(~F.rlike("line", F.lit(_DIRECTIVE))).join(fields, "file", "left").withColumn("_values", F.split("line", " "))
+    rows = lines.where((F.col("line") != "") & ~F.rlike("line", F.lit(_DIRECTIVE))).join(fields, "file", "left").withColumn("_values", F.split("line", " "))
 
     def text(field: str) -> Column:
         value = F.get("_values", F.array_position("_fields", field).cast("int") - 1)
