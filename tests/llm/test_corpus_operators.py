@@ -14,7 +14,7 @@ from trafficscope.llm.components import connected_components
 from trafficscope.llm.decontamination import find_leaks
 from trafficscope.llm.quality_rules import apply_rules
 from trafficscope.llm.repeated_passages import remove_repeats, sentence_spans
-from trafficscope.llm.similarity_join import similarity_join
+from trafficscope.llm.similarity_join import possible_links, shingle_classes, similarity_join
 from trafficscope.llm.url_filter import judge_urls
 from trafficscope.llm.web_archive import resolve_revisits
 
@@ -86,6 +86,20 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert len(set(group)) > 5
 
 
+def test_only_texts_that_can_have_a_link_are_compared_whole(spark):
+    passage = prose(9, 40)
+    texts = [" ".join(prose(100 + i, 200) + passage) for i in range(200)]
+    near = {i: texts[i].replace(" ", " changed ", 1) for i in range(0, 200, 20)}
+    docs = spark.createDataFrame([*enumerate(texts), *((1_000 + i, t) for i, t in near.items()), *((2_000 + i, texts[5]) for i in range(50)), (None, texts[0]), (None, "a text without an id")],
+                                 "doc_id long, text string")
+    firsts = shingle_classes(docs).groupBy("set_key").agg(F.min("doc_id").alias("lowest"), *(F.max(c).alias(c) for c in ("n_shingles", "n_part", "needed")))
+    possible = {r.lowest for r in possible_links(docs, firsts, 5, 0.75).collect()}
+    assert possible >= {*near, *(1_000 + i for i in near)}
+    assert len(possible) < 40
+    found = {r.doc_id: r.component_id for r in similarity_join(docs).collect() if r.doc_id is not None}
+    assert found == {i: i for i in range(200)} | {1_000 + i: i for i in near} | {2_000 + i: 5 for i in range(50)}
+
+
 def test_connected_components_of_a_hub(spark):
     edges = [(5_000, i) for i in range(1, 3_000)] + [(6_000 + i, 6_001 + i) for i in range(0, 3_000, 2)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

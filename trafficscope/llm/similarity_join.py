@@ -3,8 +3,11 @@
 Documents are linked when the Jaccard similarity of their shingle sets reaches a threshold. The
 join is exact and never forms all pairs:
 
-1. Every document is reduced to its shingle hashes; equal sets form one class.
-2. Shingles are dealt out by hash. Those that occur in a single class can't contribute to any
+1. Every document is reduced to its shingle hashes; equal sets form one class, and only the first
+   document of a class is read further. A fixed part of all hashes, in four bytes each, is enough to
+   tell most classes without a link: two similar sets differ in few shingles, so each class with a
+   link shares most of its part. Only the rest is compared by whole sets.
+2. Shingles of these classes are dealt out by hash. Those that occur in a single class can't contribute to any
    overlap, so they sort first in the global order and only shared shingles are kept. A class with
    too few shared shingles to reach the threshold needs no further work.
 3. With shingles in a global order, two similar sets share at least L shingles within prefixes
@@ -36,12 +39,14 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 #: Shingles that one task of the shared-shingle search holds, about.
 BUCKET_SHINGLES = 2_000_000
-#: A class of equal documents with over 1/COMMON of all rows is counted once, by a list of at most so many entries.
-COMMON = 10_000
+#: Shortened shingles that one task of the search for possible links holds, about.
+BUCKET_PARTS = 4_000_000
+#: Most bits that mark documents for the next step (8 MB). With more documents than bits, more are read than needed.
+MOST_MARKS = 1 << 26
 #: A shingle in so many sets of one batch is known to be shared; only a marker of it is dealt out.
 BATCH_SHARED = 64
-#: Shingles in so many sets come last in the global order, so that passages of many documents seldom reach a prefix.
-FREQUENT = 32
+#: Shingles in so many sets come later in the global order, so that passages of many documents seldom reach a prefix.
+FREQUENT = (4, 8, 16)
 #: Classes in a block.
 BLOCK = 1_000
 #: Classes of a large group that all of its blocks get, about.
@@ -63,21 +68,61 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(at, ROWS_AT_ONCE)
 
 
-def shingle_classes(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, set_key)`` for each row; equal sets have equal keys.
+def _compared_part(shingles: np.ndarray, threshold: float) -> np.ndarray:
+    """The shingles whose hashes are in the part that is compared first, larger than what similar sets can differ in."""
+    return shingles[(shingles & np.uint64(0xFFFF)) < np.uint64(min(1.0, 1.5 * (1 - threshold)) * 0x10000)]
 
-    Keys have 64 bits: among a billion different sets, two share a key with a chance of 3 %.
+
+def shingle_classes(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """``(doc_id, n_shingles, n_part, needed, set_key)`` for each row; equal sets have equal keys.
+
+    ``n_part`` is the number of shingles in the part that is compared first. A set with a link shares at least
+    ``needed`` of them. Keys have 64 bits: among a billion different sets, two share a key with a chance of 3 %.
     """
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _text_batches(batches):
             sets = shingle_sets(batch.column(1).to_pylist(), width)
+            parts = [len(_compared_part(s, threshold)) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(parts, pa.int32()),
+                 pa.array([n - len(s) + least_overlap(len(s), threshold) for n, s in zip(parts, sets)], pa.int32()),
                  pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "set_key"])
+                ["doc_id", "n_shingles", "n_part", "needed", "set_key"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(reduce, "doc_id long, n_shingles long, set_key long"))
+            .mapInArrow(reduce, "doc_id long, n_shingles long, n_part int, needed int, set_key long"))
+
+
+def _marks(firsts: DataFrame) -> np.ndarray:
+    """Bits that mark the first document of each class of ``firsts(set_key, lowest)``, for :func:`_marked_sets`."""
+    bits = min(MOST_MARKS, 1 << max(15, (16 * firsts.count()).bit_length()))
+    slot = F.col("set_key").bitwiseXOR(F.coalesce("lowest", F.lit(0))).bitwiseAND(F.lit(bits - 1))
+    rows = (firsts.select(F.shiftright(slot, 15).alias("block"), slot.bitwiseAND(F.lit(0x7FFF)).alias("bit"))
+            .repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    marks = np.zeros((bits >> 15, 4096), dtype=np.uint8)
+    for row in rows.toLocalIterator():
+        marks[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
+    return marks.ravel()
+
+
+def _marked_sets(batch: pa.RecordBatch, width: int, marks: np.ndarray) -> dict[int, np.ndarray]:
+    """Shingle sets by key, of all marked documents and a few others whose bit is set by chance."""
+    sets = {}
+    for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width)):
+        if len(found):
+            key = _set_key(found)
+            slot = (key ^ (doc_id or 0)) & (8 * len(marks) - 1)
+            if marks[slot >> 3] >> (slot & 7) & 1:
+                sets[key] = found
+    return sets
+
+
+def _crowded(shingles: np.ndarray) -> np.ndarray:
+    """Shingles that occur at least BATCH_SHARED times in a batch."""
+    slot = (shingles & np.uint64(0xFFFFF)).astype(np.int64)
+    often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= BATCH_SHARED)
+    values, counts = np.unique(shingles[often], return_counts=True)
+    return values[counts >= BATCH_SHARED]
 
 
 def _pack(bucket: np.ndarray, keys: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> Iterator[dict]:
@@ -107,34 +152,79 @@ def _range_of(values: np.ndarray, n: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int32)
 
 
-def shared_shingles(docs: DataFrame, classes: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``(set_key, n, shingles)``: the shared shingles of each class that can have a link, in the global order.
+def possible_links(docs: DataFrame, firsts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The rows of ``firsts``, one for each class, whose class can have a link.
+
+    None with a link is missing. Shingles and keys are shortened to four bytes, which can only add classes.
+    """
+    buckets = max(1, math.ceil((firsts.agg(F.sum("n_part")).first()[0] or 0) / BUCKET_PARTS))
+    marks = _marks(firsts)
+    read = lambda table, name: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=np.uint32)
 
-    Frequent shingles come last. Whether one is frequent is decided for all documents alike: where
-    all its occurrences meet, or by a marker from any batch that was full of it.
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _text_batches(batches):
+            sets = _marked_sets(batch, width, marks)
+            if not sets:
+                continue
+            parts = [_compared_part(s, threshold) for s in sets.values()]
+            shingles = np.concatenate(parts)
+            owners = np.repeat(np.array(list(sets), dtype=np.int64).astype(np.uint32), [len(p) for p in parts])
+            bucket = _range_of(shingles, buckets)
+            known = _crowded(shingles)
+            if len(known):
+                # they meet in any bucket, one for the batch; a marker tells the home bucket
+                bucket[np.isin(shingles, known)] = next(iter(sets)) % buckets
+                bucket = np.concatenate([bucket, _range_of(known, buckets)])
+                shingles, owners = np.concatenate([shingles, known]), np.concatenate([owners, np.zeros(len(known), np.uint32)])
+            order = np.argsort(bucket, kind="stable")
+            bucket, owners, short = bucket[order], owners[order], (shingles[order] >> np.uint64(16)).astype(np.uint32)
+            edges = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
+            runs = list(zip(edges, [*edges[1:], len(bucket)]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[edges], pa.int32()), *(pa.array([v[a:b].tobytes() for a, b in runs], pa.binary()) for v in (owners, short))],
+                ["bucket", "owners", "shingles"])
+
+    def count_shared(table: pa.Table) -> pa.Table:
+        owners, shingles = read(table, "owners"), read(table, "shingles")
+        _, group, times = np.unique(shingles, return_inverse=True, return_counts=True)
+        found, n = np.unique(owners[times[group] > 1], return_counts=True)
+        home = (found.astype(np.int64) * buckets >> 32).astype(np.int32)
+        edges = np.flatnonzero(np.diff(home, prepend=-1)).tolist()
+        runs = list(zip(edges, [*edges[1:], len(home)]))
+        return pa.table({"bucket": pa.array(home[edges], pa.int32()),
+                         **{c: pa.array([v[a:b].tobytes() for a, b in runs], pa.binary()) for c, v in (("owners", found), ("counts", n.astype(np.uint32)))}})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        owners, counts = read(table, "owners"), read(table, "counts")
+        found, place = np.unique(owners, return_inverse=True)
+        return pa.table({"owner": pa.array(found, pa.int64()), "n": pa.array(np.bincount(place, counts).astype(np.int64))})
+
+    shared = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+              .mapInArrow(deal, "bucket int, owners binary, shingles binary")
+              .groupBy("bucket").applyInArrow(count_shared, "bucket int, owners binary, counts binary")
+              .groupBy("bucket").applyInArrow(add_up, "owner long, n long"))
+    return (firsts.withColumn("owner", F.col("set_key").bitwiseAND(F.lit(0xFFFFFFFF))).join(shared, "owner", "left")
+            .filter("needed <= 0 or n >= needed").select(firsts.columns))
+
+
+def shared_shingles(docs: DataFrame, possible: DataFrame, width: int, threshold: float) -> DataFrame:
+    """``(set_key, n, shingles)``: the shared shingles of each ``possible`` class that still can have a link, in the global order.
+
+    Frequent shingles come last, by the steps of FREQUENT. How frequent one is is decided for all documents
+    alike: where all its occurrences meet, or by a marker from any batch that was full of it.
     """
-    total = classes.agg(F.sum("n_shingles"), F.count("*")).first()
-    buckets = max(1, math.ceil((total[0] or 0) / BUCKET_SHINGLES))
-    common = {r.set_key: r.doc_id for r in
-              classes.filter("set_key is not null").groupBy("set_key")
-              .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-              .filter((F.col("n") > 1) & (F.col("n") > total[1] / COMMON) & F.col("doc_id").isNotNull()).collect()}
+    buckets = max(1, math.ceil((possible.agg(F.sum("n_shingles")).first()[0] or 0) / BUCKET_SHINGLES))
+    marks = _marks(possible)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _text_batches(batches):
-            sets = {}
-            for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width)):
-                if len(found) and common.get(key := _set_key(found), doc_id) == doc_id:
-                    sets[key] = found
+            sets = _marked_sets(batch, width, marks)
             if not sets:
                 continue
             lengths = np.array([len(s) for s in sets.values()], dtype=np.int32)
             shingles = np.concatenate(list(sets.values()))
             keys, sizes = np.repeat(np.array(list(sets), dtype=np.int64), lengths), np.repeat(lengths, lengths)
-            slot = (shingles & np.uint64(0xFFFFF)).astype(np.int64)
-            often = np.flatnonzero(np.bincount(slot, minlength=1 << 20)[slot] >= BATCH_SHARED)
-            values, counts = np.unique(shingles[often], return_counts=True)
-            known = values[counts >= BATCH_SHARED]
+            known = _crowded(shingles)
             bucket = _range_of(shingles, buckets)
             if len(known):
                 # known shared shingles go to any bucket and pass through; a marker (size 0) tells the home bucket
@@ -156,14 +246,14 @@ def shared_shingles(docs: DataFrame, classes: DataFrame, width: int, threshold:
         group = np.cumsum(new) - 1
         shared = np.zeros(len(s), dtype=bool)
         shared[group[1:][~new[1:] & (k[1:] != k[:-1])]] = True
-        frequent = np.bincount(group, minlength=len(s)) >= FREQUENT
-        frequent[group[n == 0]] = True
-        shared |= frequent
+        level = np.searchsorted(FREQUENT, np.bincount(group, minlength=len(s)), side="right")
+        level[group[n == 0]] = len(FREQUENT)
+        shared |= level == len(FREQUENT)
         keep = shared[group] & (n > 0)
         keys = np.concatenate([k[keep], keys[~own]])
         sizes = np.concatenate([n[keep], -sizes[~own]])
-        last = np.concatenate([frequent[group][keep], np.ones((~own).sum(), dtype=bool)])
-        shingles = np.concatenate([s[keep], shingles[~own]]) >> np.uint64(2) | last.astype(np.uint64) << np.uint64(62)
+        level = np.concatenate([level[group][keep], np.full((~own).sum(), len(FREQUENT))])
+        shingles = np.concatenate([s[keep], shingles[~own]]) >> np.uint64(3) | level.astype(np.uint64) << np.uint64(61)
         order = np.argsort(keys, kind="stable")
         keys, sizes, shingles = keys[order], sizes[order], shingles[order]
         return _as_batch(list(_pack(_range_of(keys.view(np.uint64), buckets), keys, sizes, shingles)))
@@ -298,11 +388,13 @@ def similarity_join(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: floa
     gets the component of its text. Other columns are ignored. An empty table gives no rows.
     """
     shared_root(docs.sparkSession)
-    classes = shingle_classes(docs, width).checkpoint()
-    shared = shared_shingles(docs, classes, width, threshold).checkpoint()
+    classes = shingle_classes(docs, width, threshold).checkpoint()
+    firsts = (classes.filter("set_key is not null").groupBy("set_key")
+              .agg(F.min("doc_id").alias("lowest"), *(F.max(c).alias(c) for c in ("n_shingles", "n_part", "needed"))).checkpoint())
+    possible = possible_links(docs, firsts, width, threshold).checkpoint()
+    shared = shared_shingles(docs, possible, width, threshold).checkpoint()
     near = similar_components(shared, threshold)
-    lowest = classes.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("lowest"))
-    joined = lowest.join(near, lowest.set_key == near.node, "left").select("set_key", "lowest", F.coalesce("component", "set_key").alias("component"))
+    joined = firsts.join(near, firsts.set_key == near.node, "left").select("set_key", "lowest", F.coalesce("component", "set_key").alias("component"))
     least = joined.groupBy("component").agg(F.min("lowest").alias("component_id"))
     ids = joined.join(least, "component").select("set_key", "component_id")
     return (classes.join(ids, "set_key", "left")
