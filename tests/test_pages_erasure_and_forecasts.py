@@ -14,6 +14,7 @@ from trafficscope.operators.forecasts import conversion_odds, demand_forecast
 from trafficscope.operators.pages import converting_pages
 from trafficscope.sources.releases import read_release
 from trafficscope.sources.schema import WEB_REQUESTS_SCHEMA
+from trafficscope.sources.requests import distinct_requests
 from trafficscope.sources.server_logs import ingest_server_logs
 from trafficscope.streaming import floods
 
@@ -91,6 +92,16 @@ def test_server_logs_are_read_by_their_own_fields(spark):
         assert seconds == {"r1": 1_772_359_201, "r3": 1_772_495_999}
 
 
+def test_requests_are_shuffled_before_they_are_merged(spark):
+    """Tasks that read request lines don't gather them in memory first."""
+    line = lambda k: (f"r{k}", after(k), after(k), None, "GET", "/", 200, 1, None, None)
+    once = distinct_requests(spark.createDataFrame([line(k % 5) for k in range(20)], WEB_REQUESTS_SCHEMA))
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted(map(tuple, once.select("request_id", "status").collect())) == [(f"r{k}", 200) for k in range(5)]
+
+
 def test_floods_are_raised_once_the_limit_is_passed(spark):
     """Copies in later batches count once, late lines count, and the job is stopped after every batch."""
     run, schema = tempfile.mkdtemp(prefix="floods-"), WEB_REQUESTS_SCHEMA

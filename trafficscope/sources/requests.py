@@ -18,12 +18,14 @@ def distinct_requests(requests: DataFrame, columns: list[str] | None = None) ->
     """One row per ``request_id``, keeping ``columns`` (all by default, id always).
 
     A line delivered twice repeats its id and every column, so the distinct rows of any
-    column set that includes the id are exactly one row per request. ``distinct`` runs as
-    a hash aggregation merged map-side; keeping only the needed columns narrows it.
+    column set that includes the id are exactly one row per request. Lines are shuffled by
+    their id before they are merged: a task that reads a large, well compressed file
+    would otherwise hold all of its rows in memory. Keeping only the needed columns
+    narrows the shuffle.
     """
     if columns is not None:
         requests = requests.select("request_id", *[c for c in columns if c != "request_id"])
-    return requests.distinct()
+    return requests.repartition("request_id").distinct()
 
 
 def ingest_web_requests(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
