@@ -15,7 +15,7 @@ from trafficscope.operators.pages import converting_pages
 from trafficscope.sources.releases import read_release
 from trafficscope.sources.schema import WEB_REQUESTS_SCHEMA
 from trafficscope.sources.requests import distinct_requests
-from trafficscope.sources.server_logs import ingest_server_logs
+from trafficscope.sources.server_logs import ingest_server_logs, parse_lines, read_lines
 from trafficscope.streaming import floods
 
 START = datetime(2026, 3, 10, tzinfo=timezone.utc)
@@ -92,6 +92,17 @@ def test_server_logs_are_read_by_their_own_fields(spark):
         assert seconds == {"r1": 1_772_359_201, "r3": 1_772_495_999}
 
 
+def test_server_log_lines_are_split_once(spark):
+    """A filter on the parsed columns doesn't parse the line again, and lines aren't shuffled to be parsed."""
+    logs = tempfile.mkdtemp(prefix="logs-") + "/in"
+    write_logs(spark, logs, ["#Fields: date time x-request-id sc-status\n2026-03-01 10:00:01 r1 200"])
+    whole = parse_lines(read_lines(spark, logs)).where(~F.col("broken")).drop("broken", "file", "line")
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(line") == 1
+    assert "SortMergeJoin" not in plan
+    assert [(r.request_id, r.status) for r in whole.collect()] == [("r1", 200)]
+
+
 def test_requests_are_shuffled_before_they_are_merged(spark):
     """Tasks that read request lines don't gather them in memory first."""
     line = lambda k: (f"r{k}", after(k), after(k), None, "GET", "/", 200, 1, None, None)
