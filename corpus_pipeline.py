@@ -17,6 +17,7 @@ from trafficscope.llm import bpe, quality_model
 from trafficscope.llm.decontamination import find_leaks
 from trafficscope.llm.personal_data import sanitise
 from trafficscope.llm.queries import KEEP_SCORE, held_out, table
+from trafficscope.llm.removal import drop_documents, split_by_ids
 from trafficscope.llm.similarity_join import similarity_join
 from trafficscope.session import shared_path, shared_root
 
@@ -33,16 +34,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     statistics = quality_model.document_statistics(docs).checkpoint()
     model = quality_model.fit(statistics, table(spark, sf_dir, "labels").filter(~held_out()))
     rejected = quality_model.score_quality(statistics, model).filter(F.col("score") < KEEP_SCORE)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return drop_documents(docs, rejected)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates; a repeated row stays once.
 
     A document without an id can't be named as a copy, and stays unless its text is repeated exactly.
+    Only documents that are copies or share their id are shuffled with their texts.
     """
-    copies = similarity_join(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    found = (similarity_join(docs).groupBy("doc_id")
+             .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("is_copy"), F.count("*").alias("n"))
+             .filter("is_copy or n > 1").checkpoint())
+    single, others = split_by_ids(docs, found)
+    return single.unionByName(others.join(found.filter("is_copy"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     and no document is dropped for them. Null texts hold no passage.
     """
     leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).filter(F.col("n_words") >= LEAST_ITEM_WORDS)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return drop_documents(docs, leaks)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

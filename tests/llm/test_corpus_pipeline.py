@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-
+from trafficscope.llm import removal
 
 
 def prose(seed: int, n: int) -> list[str]:
@@ -46,6 +47,23 @@ def test_one_copy_stays(spark, corpus):
     assert kept == sorted([k for k in ids(corpus[1].dropDuplicates(["doc_id"])) if k not in (200, 201)], key=repr)
 
 
+@pytest.mark.parametrize("stage", ["keep_good_quality", "keep_one_of_each_group", "drop_benchmark_leaks"])
+def test_texts_that_stay_are_not_shuffled(spark, corpus, stage):
+    kept = getattr(corpus_pipeline, stage)(spark, corpus[1], corpus[0])
+    shuffled = kept.filter(F.input_file_name() == "")  # only a task that reads the table knows the file
+    assert set(ids(shuffled)) <= {7} and kept.count() > 60  # two rows have this id
+
+
+@pytest.mark.parametrize("most_bits", [1 << 26, 1 << 15])
+def test_just_the_named_documents_are_dropped(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(removal, "MOST_BITS", most_bits)
+    docs = spark.range(40_000).selectExpr("cast(nullif(id div 2, 3) as int) doc_id", "cast(id as string) text")
+    named = spark.range(0, 40_000, 3).selectExpr("nullif(id, 6) doc_id")
+    kept = removal.drop_documents(docs, named)
+    assert ids(kept) == sorted([None if k == 3 else k for k in range(20_000) if k == 3 or k % 3 or k == 6 for _ in "ab"], key=repr)
+    assert kept.columns == docs.columns and kept.distinct().count() == kept.count()
+
+
 def test_leaks_of_long_items_go(spark, corpus):
     docs = corpus[1].union(spark.createDataFrame([(300, "Yes yes", "en", "web", 7)], corpus[1].schema))
     assert ids(corpus_pipeline.drop_benchmark_leaks(spark, docs, corpus[0])) == [k for k in ids(docs) if k != 202]
