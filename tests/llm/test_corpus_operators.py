@@ -106,6 +106,21 @@ def test_connected_components_of_a_hub(spark):
     assert found == {i: 1 for i in (*range(1, 3_000), 5_000)} | {6_000 + i: 6_000 + i - i % 2 for i in range(3_000)}
 
 
+def test_rounds_of_connected_components_shuffle_little(spark):
+    context, group = spark.sparkContext, "components of a hub with near copies"
+    edges = spark.createDataFrame([(5_000, i) for i in range(1, 3_000)] + [(i, i + 1) for i in range(4_000, 4_100)] + [(4_000, 7)], "a long, b long")
+    context.setJobGroup(group, group)
+    try:
+        found = connected_components(edges).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 3_101 and {r.component for r in found} == {1}
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds}
+    ran = [s for s in map(tracker.getStageInfo, stages) if s and s.numCompletedTasks]
+    assert len(ran) <= 50
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 102), (102, 101), (7, 7), (None, 3), (100, 102)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

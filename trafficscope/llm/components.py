@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficscope.session import shared_root
@@ -22,34 +22,37 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, total: int) -> D
     return rows.join(hot, key).unionByName(rest.join(summary, key))
 
 
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """The distinct ``edges(a, b)`` with ``m``, the smallest ``b`` of their ``a``; they are shuffled once, by ``a``."""
+    return edges.repartition("a").distinct().withColumn("m", F.min("b").over(Window.partitionBy("a")))
+
+
+def _pairs(links: DataFrame, names: tuple[str, str], *ends: tuple[str, str]) -> DataFrame:
+    """A row with columns ``names`` for each of ``ends``, two columns of ``links``."""
+    return links.select(F.inline(F.array(*(F.struct(*(F.col(c).alias(n) for c, n in zip(end, names))) for end in ends))))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected edges ``(a, b)``.
 
     ``component`` is the smallest node reachable. Each round points the larger neighbours of a
     node at its smallest neighbour, then the node and its smaller neighbours at the smallest one;
-    the number of edges never grows and stars remain after a few rounds. Minima are merged in each
-    task before the shuffle; the join that sends them back reads all edges of a node in one task. Every round is written to the shared checkpoint folder. Nulls and self-loops are ignored
-    (an isolated node has no edge, so the caller keeps it as its own component).
+    the number of edges never grows and stars remain after a few rounds. A round shuffles the edges
+    twice and ends in the shared checkpoint folder; all edges of a node meet in one task, which sorts
+    them and spills what memory doesn't hold. No round follows once every node points at one component.
+    Nulls and self-loops are ignored (an isolated node has no edge, so the caller keeps it as its own component).
     """
     shared_root(edges.sparkSession)
     links = (edges.select("a", "b").filter("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct().checkpoint())
-    state = None
     while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m"))
-        large = (both.join(lowest, "a").filter("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b"))).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(lowest, "a")
-                 .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
-                                           F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-                 .select("e.a", "e.b").filter("a <> b").distinct())
-        links = small.checkpoint()
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            break
-        state = seen
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+        found = (_pairs(links, ("node", "component"), ("a", "b"), ("b", "b"))
+                 .groupBy("node").agg(F.min("component").alias("component"), F.max("component").alias("other")))
+        if found.filter("component <> other").isEmpty():
+            return found.select("node", "component")
+        large = (_with_lowest(_pairs(links, ("a", "b"), ("a", "b"), ("b", "a"))).filter("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")))
+        # the edge to the smallest neighbour stays, all others move to it
+        links = (_with_lowest(large)
+                 .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")).checkpoint())

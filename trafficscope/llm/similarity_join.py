@@ -100,7 +100,7 @@ def _marks(firsts: DataFrame) -> np.ndarray:
     rows = (firsts.select(F.shiftright(slot, 15).alias("block"), slot.bitwiseAND(F.lit(0x7FFF)).alias("bit"))
             .repartition("block").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
     marks = np.zeros((bits >> 15, 4096), dtype=np.uint8)
-    for row in rows.toLocalIterator():
+    for row in rows.collect():  # 8 MB at most
         marks[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
     return marks.ravel()
 
